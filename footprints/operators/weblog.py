@@ -211,8 +211,9 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
     rows = rows.withColumn("is_start", prev.isNull() | ((F.col("t") - prev) > F.lit(gap * 1_000_000)))
     rows = rows.withColumn(
         "start_in_bucket",
+        # a range frame includes rows with an equal time, so tied requests agree
         F.max(F.when(F.col("is_start"), F.col("t"))).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
 
