@@ -141,6 +141,8 @@ def popular_posts_table_report(
     if table is None:
         digest = hashlib.sha1(f"{data_dir}|{year}".encode()).hexdigest()[:12]
         table = f"popular_posts_{year}_{digest}"
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
     path = path or f"{shared_dir(spark)}/footprints/popular_posts/{table}"
     grid = ops.high_score_by_day_hour(comments(spark, data_dir), year).select("day", "hour", "score_gt_1k")
     return sinks.create_table_once(grid, table, path)

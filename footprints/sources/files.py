@@ -3,7 +3,9 @@
 ``binaryFile`` lists files in parallel and exposes ``path`` and ``length``; when
 ``content`` is not selected the files are never opened. Data files are those with
 no path segment starting with ``_`` or ``.``, which leaves out ``_SUCCESS``
-markers, ``.crc`` checksums and anything under ``_temporary``.
+markers, ``.crc`` checksums and anything under ``_temporary``. Spark's listing
+already skips such entries; ``is_data_file`` applies the same rule to listings
+that come from elsewhere.
 """
 
 from __future__ import annotations
