@@ -11,7 +11,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _LOG_TIME_SHAPE = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 
-_IPV4_SHAPE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+_IPV4_SHAPE = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
 
 
 def visitor_id(ip: Column, agent: Column) -> Column:
@@ -37,11 +37,12 @@ def parse_log_time(text: Column) -> Column:
 
 def ipv4_number(ip: Column) -> Column:
     """The 32-bit number of a dotted IPv4 address, NULL for anything else."""
-    parts = [F.regexp_extract(ip, _IPV4_SHAPE, i).try_cast("bigint") for i in range(1, 5)]
+    parts = F.split(ip, r"\.", -1)
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     valid = ip.rlike(_IPV4_SHAPE)
-    for part in parts:
-        valid = valid & (part <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
+    for octet in octets:
+        valid = valid & (octet <= 255)
+    number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(valid, number)
 
 

@@ -79,10 +79,14 @@ def visitor_ids(parsed: DataFrame) -> DataFrame:
 # --- the enriched request table ----------------------------------------------------
 
 def _resolved_requests(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> DataFrame:
-    """Parsed requests with a known agent and a client address in a known country."""
-    candidates = parsed.where(F.col("agent").isNotNull() & F.col("ip1").isNotNull())
-    located = lookup_range(candidates, F.col("ip1"), prefixes)
-    kept = located.where(F.col("geo.known_country"))
+    """Parsed requests with a known agent and a client address in a known country.
+
+    Lines that failed the grammar have no address and find no range, so the one
+    filter after the lookup drops them too; the agent test is kept for inputs that
+    come from elsewhere.
+    """
+    located = lookup_range(parsed, F.col("ip1"), prefixes)
+    kept = located.where(F.col("geo.known_country") & F.col("agent").isNotNull())
     return add_families(kept, F.col("agent"), rules)
 
 

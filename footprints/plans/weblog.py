@@ -13,6 +13,7 @@ Jobs that store tables write below ``footprints.session.shared_dir``.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,29 +24,51 @@ from footprints.functions.weblog import parse_log_time
 from footprints.operators import weblog as ops
 from footprints.operators.agents import load_rules
 from footprints.operators.geo import broadcast_if_bounded, prefix_table
-from footprints.session import ensure_utc, new_run_dir
+from footprints.session import ensure_utc, local_path, new_run_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
-from footprints.sources.tables import read_table
+from footprints.sources.tables import read_table, table_path
 
 
 def parsed_log(spark: SparkSession, data_dir: str, keep_rejected: bool = False) -> DataFrame:
     ensure_utc(spark)
-    return parse_access_log(read_table(spark, data_dir, "weblog_lines"), keep_rejected=keep_rejected)
+    lines = spread_small_input(read_table(spark, data_dir, "weblog_lines"))
+    return parse_access_log(lines, keep_rejected=keep_rejected)
 
 
 def country_codes(spark: SparkSession, data_dir: str):
     return parse_country_lines(read_table(spark, data_dir, "country_lines"))
 
 
+# Lookup tables are configuration-sized and reused by every report of a session:
+# they are built, size-checked and cached once per session and input version.
+_LOOKUPS: dict[tuple, object] = {}
+
+
+def _version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    stamps = []
+    for name in names:
+        path = table_path(data_dir, name)
+        local = local_path(path)
+        stamps.append(os.stat(local).st_mtime_ns if local and os.path.exists(local) else None)
+    return (spark.sparkContext.applicationId, data_dir, names, tuple(stamps))
+
+
 def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True) -> DataFrame:
     """The broadcastable prefix lookup built from the range and country tables."""
-    countries = first_country_per_code(country_codes(spark, data_dir).rows) if with_countries else None
-    return broadcast_if_bounded(prefix_table(read_table(spark, data_dir, "ip_ranges"), countries))
+    key = ("prefixes", with_countries) + _version(spark, data_dir, "ip_ranges", "country_lines")
+    if key not in _LOOKUPS:
+        countries = first_country_per_code(country_codes(spark, data_dir).rows) if with_countries else None
+        table = prefix_table(read_table(spark, data_dir, "ip_ranges"), countries).cache()
+        _LOOKUPS[key] = broadcast_if_bounded(table)
+    return _LOOKUPS[key]
 
 
 def agent_rules(spark: SparkSession, data_dir: str) -> dict:
-    return load_rules(read_table(spark, data_dir, "agent_rules"))
+    key = ("rules",) + _version(spark, data_dir, "agent_rules")
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = load_rules(read_table(spark, data_dir, "agent_rules"))
+    return _LOOKUPS[key]
 
 
 def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,18 @@ def ensure_utc(spark: SparkSession) -> None:
     explicit zones), but it makes displayed and collected timestamps read as UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots when it arrives in fewer partitions.
+
+    A large input already comes in many splits and is returned unchanged; a file
+    written as one row group would otherwise be parsed by a single task. Streaming
+    inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

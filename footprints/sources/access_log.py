@@ -10,8 +10,9 @@ The first field is the load balancer; ``ip1`` is the client. A line that does no
 match the whole grammar keeps its ``line_id`` but gets NULL in all sixteen fields,
 mirroring how a regex row format treats a mismatch, and ``parsed`` is false.
 
-Parsing is one ``rlike`` test and, for matching lines only, one ``regexp_extract``
-per field, all inside whole-stage code generation; no Python runs per line.
+Parsing costs one regex match per line: a ``regexp_replace`` rewrites a matching
+line into its groups joined by a separator, which ``split`` takes apart again, all
+inside whole-stage code generation; no Python runs per line.
 """
 
 from __future__ import annotations
@@ -65,25 +66,28 @@ def _typed(text: Column, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
-def parse_fields(line: Column, lenient: bool = False) -> list[Column]:
-    """Column expressions for ``parsed`` and the sixteen fields of ``line``."""
-    pattern = LENIENT_PATTERN if lenient else STRICT_PATTERN
-    matched = F.coalesce(line.rlike(pattern), F.lit(False))
+# Fields are joined with this separator by one regexp_replace and split apart again;
+# lines that already contain it take the per-field extraction path instead.
+_SEPARATOR = "\u0001"
+_JOINED = _SEPARATOR.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
+
+
+def _typed_fields(matched: Column, texts: dict[str, Column]) -> list[Column]:
+    return [F.when(matched, _typed(texts[name], type_name)).alias(name) for name, type_name in LOG_FIELDS]
+
+
+def _lenient_fields(line: Column) -> list[Column]:
+    matched = F.coalesce(line.rlike(LENIENT_PATTERN), F.lit(False))
     texts = {}
     for group, (name, _) in enumerate(LOG_FIELDS, start=1):
-        text = F.regexp_extract(line, pattern, group)
-        if lenient:
-            text = F.when(text != "", text)
-            if name == "contentsize":
-                text = F.when(text != "-", text)
+        text = F.regexp_extract(line, LENIENT_PATTERN, group)
+        text = F.when(text != "", text)
+        if name == "contentsize":
+            text = F.when(text != "-", text)
         texts[name] = text
-    if lenient:
-        # the short form has no forwarded addresses: the client is the first field
-        texts["ip1"] = F.coalesce(texts["ip1"], texts["ipaddress"])
-    columns = [
-        F.when(matched, _typed(texts[name], type_name)).alias(name) for name, type_name in LOG_FIELDS
-    ]
-    return columns + [matched.alias("parsed")]
+    # the short form has no forwarded addresses: the client is the first field
+    texts["ip1"] = F.coalesce(texts["ip1"], texts["ipaddress"])
+    return _typed_fields(matched, texts) + [matched.alias("parsed")]
 
 
 def parse_access_log(
@@ -97,10 +101,47 @@ def parse_access_log(
 
     With ``keep_rejected`` the raw text of lines that fail the grammar is kept in a
     ``rejected_line`` column beside their NULL fields (NULL for parsed lines).
+
+    The strict grammar costs one regex match per line: ``regexp_replace`` with the
+    anchored pattern rewrites a matching line into its sixteen groups joined by a
+    separator and leaves any other line unchanged. A changed text therefore means a
+    match (a matching line starts with a non-space field followed by a space, which
+    the rewritten text cannot reproduce). The rewrite is computed in its own step,
+    so Catalyst evaluates it once and keeps each step small enough for whole-stage
+    code generation.
     """
     line = F.col(line_col)
-    columns = [F.col(id_col).alias("line_id")] + parse_fields(line, lenient)
-    if not keep_rejected:
-        return lines.select(*columns)
-    parsed = lines.select(*columns, line.alias("_line"))
-    return parsed.withColumn("rejected_line", F.when(~F.col("parsed"), F.col("_line"))).drop("_line")
+    if lenient:
+        parsed = lines.select(F.col(id_col).alias("line_id"), *_lenient_fields(line), line.alias("_line"))
+    else:
+        # Emitted by a generator: filters on parsed fields cannot be pushed beneath
+        # it, so the rewrite runs once per line (never again inside a pushed-down
+        # filter) and after any spreading of the input across tasks.
+        joined = lines.select(
+            F.inline(
+                F.array(
+                    F.struct(
+                        F.col(id_col).alias("line_id"),
+                        line.alias("_line"),
+                        F.regexp_replace(line, STRICT_PATTERN, _JOINED).alias("_joined"),
+                    )
+                )
+            )
+        )
+        split = joined.select(
+            "line_id",
+            "_line",
+            F.coalesce(F.col("_joined") != F.col("_line"), F.lit(False)).alias("parsed"),
+            F.split("_joined", _SEPARATOR, -1).alias("_parts"),
+            (F.instr("_line", _SEPARATOR) == 0).alias("_plain"),
+        )
+        texts = {
+            name: F.when(F.col("_plain"), F.get("_parts", i)).otherwise(
+                F.regexp_extract("_line", STRICT_PATTERN, i + 1)
+            )
+            for i, (name, _) in enumerate(LOG_FIELDS)
+        }
+        parsed = split.select("line_id", *_typed_fields(F.col("parsed"), texts), "parsed", "_line")
+    if keep_rejected:
+        parsed = parsed.withColumn("rejected_line", F.when(~F.col("parsed"), F.col("_line")))
+    return parsed.drop("_line")
