@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footprints import sinks
 from footprints.operators import comments as ops
-from footprints.operators import reshape
+from footprints.operators import reshape, topics
 from footprints.session import ensure_utc, new_run_dir, shared_dir, spread_small_input
 from footprints.sources import partitioned
 from footprints.sources.comments import COMMENT_COLUMNS, COMMENT_SCHEMA_DDL, CommentScan, scan_comment_json
@@ -184,3 +184,18 @@ def approx_comment_length_quantiles_report(spark: SparkSession, data_dir: str) -
 def approx_community_authors_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_community_authors(comments(spark, data_dir))
 
+
+
+def community_topics_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Topic mixture of every community, from LDA over all comment bodies."""
+    return topics.community_topics(comments(spark, data_dir), k)
+
+
+def author_topics_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Topic mixture of every author, from LDA over all comment bodies."""
+    return topics.author_topics(comments(spark, data_dir), k)
+
+
+def community_recommendations_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top communities per author from implicit-feedback ALS over who commented where."""
+    return topics.community_recommendations(comments(spark, data_dir), k)

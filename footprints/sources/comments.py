@@ -75,10 +75,19 @@ class CommentScan:
 
 def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "record_id") -> CommentScan:
     """Parse ``raw`` JSON text into the typed comment columns (``COMMENT_COLUMNS``)."""
+    # Emitted by a generator so that filters on parsed fields (a year, a community)
+    # are evaluated on the parsed rows instead of being pushed beneath the parse,
+    # which would parse every line twice.
     parsed = records.select(
-        F.col(id_col).alias("record_id"),
-        F.col(raw_col).alias("raw"),
-        F.from_json(F.col(raw_col), _JSON_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}).alias("j"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(id_col).alias("record_id"),
+                    F.col(raw_col).alias("raw"),
+                    F.from_json(F.col(raw_col), _JSON_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}).alias("j"),
+                )
+            )
+        )
     )
     is_object = F.col("j").isNotNull() & F.col(f"j.{_MALFORMED}").isNull()
     good = parsed.where(is_object)
