@@ -91,3 +91,31 @@ def raw_store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_ingest_report(spark: SparkSession, data_dir: str, copier: Copier) -> DataFrame:
     """Copy the manifests' archives into the raw store described by the listing."""
     return ingest_archives(spark, distinct_archives(spark, data_dir), raw_store_listing(spark, data_dir), copier)
+
+
+# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+
+_DATA_FILE = "NOT regexp_matches(path, '(^|/)[_.]')"
+
+# Data files and bytes per dataset of the storage listing.
+DATASET_BYTES_SQL = (
+    f"SELECT dataset, count(*) FILTER (WHERE {_DATA_FILE}) AS files, "
+    f"CAST(coalesce(sum(size) FILTER (WHERE {_DATA_FILE}), 0) AS BIGINT) AS bytes FROM archive_listing GROUP BY dataset"
+)
+
+# Converted bytes over raw bytes.
+CONVERSION_RATIO_SQL = f"""
+SELECT raw_bytes, converted_bytes, CASE WHEN raw_bytes <> 0 THEN converted_bytes / raw_bytes END AS ratio
+FROM (SELECT CAST(coalesce(sum(size) FILTER (WHERE dataset = 'raw'), 0) AS BIGINT) AS raw_bytes,
+             CAST(coalesce(sum(size) FILTER (WHERE dataset = 'converted'), 0) AS BIGINT) AS converted_bytes
+      FROM archive_listing WHERE {_DATA_FILE})
+"""
+
+# Years of the converted dataset from exact year=YYYY directories.
+CONVERTED_YEARS_SQL = f"""
+SELECT CAST(regexp_extract(path, '(^|/)year=([0-9]{{4}})(/|$)', 2) AS INTEGER) AS year, count(*) AS files,
+       CAST(sum(size) AS BIGINT) AS bytes
+FROM archive_listing
+WHERE dataset = 'converted' AND {_DATA_FILE} AND regexp_matches(path, '(^|/)year=[0-9]{{4}}(/|$)')
+GROUP BY 1
+"""

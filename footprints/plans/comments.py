@@ -199,3 +199,97 @@ def author_topics_report(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def community_recommendations_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top communities per author from implicit-feedback ALS over who commented where."""
     return topics.community_recommendations(comments(spark, data_dir), k)
+
+
+# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+
+# Typed comments: JSON types are checked with json_type, so '12' is not a score.
+COMMENT_JSON_SCAN_SQL = """
+SELECT record_id, id, author, subreddit, body, score, created_utc, parent_id, link_id, controversiality,
+       retrieved_on,
+       CASE WHEN created_utc BETWEEN -62135596800 AND 253402300799
+            THEN year(make_timestamp(created_utc * 1000000)) END AS year
+FROM (
+  SELECT record_id,
+    CASE WHEN json_type(raw, '$.id') = 'VARCHAR' THEN raw ->> '$.id' END AS id,
+    CASE WHEN json_type(raw, '$.author') = 'VARCHAR' THEN raw ->> '$.author' END AS author,
+    CASE WHEN json_type(raw, '$.subreddit') = 'VARCHAR' THEN raw ->> '$.subreddit' END AS subreddit,
+    CASE WHEN json_type(raw, '$.body') = 'VARCHAR' THEN raw ->> '$.body' END AS body,
+    CASE WHEN json_type(raw, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(raw ->> '$.score' AS BIGINT) END AS score,
+    CASE WHEN json_type(raw, '$.created_utc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(raw ->> '$.created_utc' AS BIGINT)
+         WHEN json_type(raw, '$.created_utc') = 'VARCHAR' AND regexp_full_match(raw ->> '$.created_utc', '[0-9]+')
+         THEN TRY_CAST(raw ->> '$.created_utc' AS BIGINT) END AS created_utc,
+    CASE WHEN json_type(raw, '$.parent_id') = 'VARCHAR' THEN raw ->> '$.parent_id' END AS parent_id,
+    CASE WHEN json_type(raw, '$.link_id') = 'VARCHAR' THEN raw ->> '$.link_id' END AS link_id,
+    CASE WHEN json_type(raw, '$.controversiality') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(raw ->> '$.controversiality' AS INTEGER) END AS controversiality,
+    CASE WHEN json_type(raw, '$.retrieved_on') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(raw ->> '$.retrieved_on' AS BIGINT) END AS retrieved_on
+  FROM comment_records
+  WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
+)
+"""
+
+# Comments per UTC year.
+COMMENTS_PER_YEAR_SQL = f"SELECT year, count(*) AS comments FROM ({COMMENT_JSON_SCAN_SQL}) GROUP BY year"
+
+# Comments per UTC weekday of 2014 (DuckDB numbers Sunday 0).
+COMMENTS_PER_WEEKDAY_SQL = f"""
+SELECT dayname(make_timestamp(created_utc * 1000000)) AS day,
+       CAST(dayofweek(make_timestamp(created_utc * 1000000)) + 1 AS INTEGER) AS day_no, count(*) AS comments
+FROM ({COMMENT_JSON_SCAN_SQL}) WHERE year = 2014 GROUP BY ALL
+"""
+
+_PACIFIC_CELLS = f"""
+SELECT strftime(t, '%A') AS day, strftime(t, '%-I %p') AS hour, CAST(dayofweek(t) + 1 AS INTEGER) AS day_no,
+       CAST(hour(t) AS INTEGER) AS hour_no, score
+FROM (SELECT timezone('America/Los_Angeles', to_timestamp(created_utc)) AS t, score
+      FROM ({COMMENT_JSON_SCAN_SQL}) WHERE year = 2014)
+"""
+
+# Comments of 2014 scoring at least 1000 per Pacific weekday and hour (zero cells kept).
+HIGH_SCORE_BY_DAY_HOUR_SQL = (
+    f"SELECT day, hour, day_no, hour_no, count(*) FILTER (WHERE score >= 1000) AS score_gt_1k "
+    f"FROM ({_PACIFIC_CELLS}) GROUP BY ALL"
+)
+
+# All comments of 2014 per Pacific weekday and hour.
+ACTIVITY_BY_DAY_HOUR_SQL = f"SELECT day, hour, day_no, hour_no, count(*) AS comments FROM ({_PACIFIC_CELLS}) GROUP BY ALL"
+
+# Mean length, standard error and count per score, 2010 to 2012, scores -200 to 2000.
+LENGTH_BY_SCORE_SQL = f"""
+SELECT score, avg(length(body)) AS avg_comment_length,
+       stddev_samp(length(body)) / sqrt(count(score)) AS se_comment_length, count(score) AS num_comments
+FROM ({COMMENT_JSON_SCAN_SQL})
+WHERE year IN (2010, 2011, 2012) AND score BETWEEN -200 AND 2000 GROUP BY score
+"""
+
+# The 20 most active communities of 2014.
+TOP_COMMUNITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY num_comments DESC, subreddit ASC NULLS FIRST) AS INTEGER) AS rank,
+       subreddit, num_comments
+FROM (SELECT subreddit, count(*) AS num_comments FROM ({COMMENT_JSON_SCAN_SQL}) WHERE year = 2014 GROUP BY subreddit)
+QUALIFY rank <= 20
+"""
+
+# The 20 most active communities of every year.
+TOP_COMMUNITIES_BY_YEAR_SQL = f"""
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY num_comments DESC, subreddit ASC NULLS FIRST) AS INTEGER)
+       AS rank, subreddit, num_comments
+FROM (SELECT year, subreddit, count(*) AS num_comments FROM ({COMMENT_JSON_SCAN_SQL})
+      WHERE year IS NOT NULL GROUP BY year, subreddit)
+QUALIFY rank <= 20
+"""
+
+# Reply rates by controversiality over the newest copy of each comment id.
+REPLY_RATE_BY_CONTROVERSY_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({COMMENT_JSON_SCAN_SQL}) WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, record_id DESC) = 1),
+replies AS (
+  SELECT substr(parent_id, 4) AS id, count(*) AS replies FROM latest WHERE parent_id LIKE 't1\\_%' ESCAPE '\\'
+  GROUP BY 1)
+SELECT controversiality, count(*) AS comments, count(*) FILTER (WHERE replies > 0) AS replied,
+       count(*) FILTER (WHERE replies > 0) / count(*) AS reply_rate, coalesce(sum(replies), 0) / count(*) AS avg_replies
+FROM latest LEFT JOIN replies USING (id) GROUP BY controversiality
+"""

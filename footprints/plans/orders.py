@@ -17,3 +17,10 @@ def order_status_enrichment_report(spark: SparkSession, data_dir: str) -> DataFr
         "order_status_label(o_orderstatus) AS status_label",
         "constant_flag() AS flag",
     )
+
+
+# Order-status labels and the constant flag (DuckDB over the same table).
+ORDER_STATUS_ENRICHMENT_SQL = """
+SELECT o_orderkey, CASE WHEN o_orderstatus = 'O' THEN 'OPEN' ELSE 'FULFILLED' END AS status_label, true AS flag
+FROM orders
+"""

@@ -68,3 +68,18 @@ def stream_hourly_requests_report(spark: SparkSession, data_dir: str) -> DataFra
     )
     query.awaitTermination()
     return log.current(spark, weblog.HOURLY_SCHEMA).select("window_start", F.col("requests").cast("bigint"))
+
+
+# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+
+# Feed messages the relay does not forward, with the reason.
+DROPPED_MESSAGES_SQL = """
+SELECT msg_id, channel, received_at, reason FROM (
+  SELECT m.msg_id, m.channel, m.received_at,
+    CASE WHEN t.channel IS NULL THEN 'unknown_channel'
+         WHEN m.payload IS NOT NULL AND NOT json_valid(m.payload) THEN 'invalid_json'
+         WHEN m.payload IS NULL OR try(json(m.payload))::VARCHAR IN ('null', '{}', '[]', '""', '0', 'false') THEN 'empty'
+    END AS reason
+  FROM feed_messages m LEFT JOIN channel_topics t ON t.channel = m.channel)
+WHERE reason IS NOT NULL
+"""

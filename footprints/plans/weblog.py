@@ -23,9 +23,9 @@ from footprints import sinks
 from footprints.functions.weblog import parse_log_time
 from footprints.operators import weblog as ops
 from footprints.operators.agents import load_rules
-from footprints.operators.geo import broadcast_if_bounded, prefix_table
+from footprints.operators.geo import broadcast_if_bounded, lookup_range, prefix_table
 from footprints.session import ensure_utc, local_path, new_run_dir, spread_small_input
-from footprints.sources.access_log import LOG_COLUMNS, parse_access_log
+from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
 from footprints.sources.tables import read_table, table_path
 
@@ -137,29 +137,20 @@ def access_log_enrich_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- one function per report ------------------------------------------------------------
 
 def access_log_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line counts at each stage, from raw lines to enriched requests, as one row."""
-    parsed = parsed_log(spark, data_dir)
-    prefixes = ip_prefixes(spark, data_dir)
-    line_counts = parsed.agg(
+    """Line counts at each stage, from raw lines to enriched requests, as one row.
+
+    One scan and one aggregate: every line is looked up once, and the distinct
+    address counts are distinct aggregates over the same rows.
+    """
+    located = lookup_range(parsed_log(spark, data_dir), F.col("ip1"), ip_prefixes(spark, data_dir))
+    known = F.coalesce(F.col("geo.known_country"), F.lit(False))
+    return located.agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("parsed")).alias("parsed_lines"),
         F.count_if(F.col("ip1").isNotNull()).alias("client_lines"),
-    )
-    ips = ops.distinct_client_ips(parsed)
-    ip_counts = ips.agg(F.count(F.lit(1)).alias("distinct_ips"))
-    mapped = ops.ip_country_names(ips, prefixes).agg(F.count(F.lit(1)).alias("mapped_ips"))
-    enriched = ops.enrich_requests(parsed, prefixes, agent_rules(spark, data_dir)).agg(
-        F.count(F.lit(1)).alias("enriched_requests")
-    )
-    return (
-        line_counts.select(
-            "total_lines",
-            "parsed_lines",
-            "client_lines",
-            ip_counts.scalar().alias("distinct_ips"),
-            mapped.scalar().alias("mapped_ips"),
-            enriched.scalar().alias("enriched_requests"),
-        )
+        F.count_distinct(F.col("ip1")).alias("distinct_ips"),
+        F.count_distinct(F.when(known, F.col("ip1"))).alias("mapped_ips"),
+        F.count_if(known & F.col("agent").isNotNull()).alias("enriched_requests"),
     )
 
 
@@ -241,3 +232,64 @@ def preview_requests_report(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def visitor_sessions_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     return ops.visitor_sessions(enriched_requests(spark, data_dir), gap_minutes)
+
+
+# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+
+def _sql_fields() -> str:
+    pattern = STRICT_PATTERN.replace("'", "''")
+    casts = {"int": "INTEGER", "bigint": "BIGINT"}
+    names = ", ".join(f"'{name}'" for name, _ in LOG_FIELDS)
+    columns = []
+    for name, type_name in LOG_FIELDS:
+        text = f"g.{name}"
+        if type_name in casts:
+            text = f"TRY_CAST({text} AS {casts[type_name]})"
+        columns.append(f"CASE WHEN ok THEN {text} END AS {name}")
+    return (
+        "SELECT line_id, " + ", ".join(columns) + ", ok AS parsed FROM ("
+        f"SELECT line_id, coalesce(regexp_full_match(line, '{pattern}'), false) AS ok, "
+        f"regexp_extract(line, '{pattern}', [{names}]) AS g FROM weblog_lines)"
+    )
+
+
+# Every log line parsed with the strict grammar.
+PARSED_LOG_SQL = _sql_fields()
+
+# Each distinct client address of a parsed line.
+DISTINCT_CLIENT_IPS_SQL = f"SELECT DISTINCT ip1 AS ip FROM ({PARSED_LOG_SQL}) WHERE ip1 IS NOT NULL"
+
+# Each distinct agent string, NULL included.
+DISTINCT_AGENTS_SQL = f"SELECT DISTINCT agent FROM ({PARSED_LOG_SQL})"
+
+# Visitor ids and request counts per (address, agent) pair.
+VISITOR_IDS_SQL = (
+    "SELECT ip1, agent, ('0x' || substr(md5(ip1 || '|' || agent), 1, 15))::BIGINT AS visitor_id, "
+    f"count(*) AS requests FROM ({PARSED_LOG_SQL}) WHERE ip1 IS NOT NULL AND agent IS NOT NULL GROUP BY ip1, agent"
+)
+
+# UTC instants of the log times (the month spelling is checked before parsing).
+LOG_TIME_PARSE_SQL = (
+    "SELECT line_id, CASE WHEN regexp_full_match(datetime, "
+    "'[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}') "
+    "THEN try_strptime(datetime, '%d/%b/%Y:%H:%M:%S %z') END AS event_time "
+    f"FROM ({PARSED_LOG_SQL})"
+)
+
+# Narrowest usable range per distinct client address, by a brute-force BETWEEN join.
+GEOLOCATE_IPS_SQL = f"""
+WITH ips AS ({DISTINCT_CLIENT_IPS_SQL}),
+num AS (
+  SELECT ip, CASE WHEN regexp_full_match(ip, '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}')
+      AND TRY_CAST(split_part(ip, '.', 1) AS BIGINT) <= 255 AND TRY_CAST(split_part(ip, '.', 2) AS BIGINT) <= 255
+      AND TRY_CAST(split_part(ip, '.', 3) AS BIGINT) <= 255 AND TRY_CAST(split_part(ip, '.', 4) AS BIGINT) <= 255
+    THEN TRY_CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + TRY_CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+      + TRY_CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + TRY_CAST(split_part(ip, '.', 4) AS BIGINT) END AS n
+  FROM ips),
+hits AS (
+  SELECT num.ip, r.cca2,
+         row_number() OVER (PARTITION BY num.ip ORDER BY r.ip_end - r.ip_start, r.range_id) AS pick
+  FROM num JOIN ip_ranges r ON num.n BETWEEN r.ip_start AND r.ip_end
+  WHERE r.cca2 IS NOT NULL AND r.ip_start <= r.ip_end)
+SELECT num.ip, hits.cca2 FROM num LEFT JOIN hits ON hits.ip = num.ip AND hits.pick = 1
+"""
