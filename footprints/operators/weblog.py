@@ -189,47 +189,45 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
     """Split each visitor's requests into sessions at gaps longer than ``gap_minutes``.
 
     A plain window over each visitor would sort a crawler's whole history in one
-    task. Instead requests are ordered within (visitor, time bucket) partitions; the
-    only per-visitor windows run over one summary row per non-empty bucket. A
-    request starts a session when the previous request of its visitor (in its bucket,
-    or the last one of an earlier bucket) is more than the gap before it; its session
-    start is the latest start at or before it, found the same two-level way. A gap of
-    exactly ``gap_minutes`` stays inside the session and equal times share one.
+    task. Instead requests are shuffled once by (visitor, time bucket) and ordered
+    inside those partitions; only one summary row per non-empty bucket crosses to a
+    per-visitor window. A request starts a session when the previous request of
+    its visitor is more than the gap before it (a gap of exactly ``gap_minutes``
+    stays inside, equal times share a session). Its session is the latest start at
+    or before it, which is the greatest of: the latest start inside its bucket so
+    far, the bucket's first request if that one starts a session, and the latest
+    start carried from earlier buckets.
     """
-    gap = gap_minutes * 60
-    bucket = bucket_minutes * 60
+    gap = gap_minutes * 60 * 1_000_000
+    bucket = bucket_minutes * 60 * 1_000_000
     rows = enriched.where(F.col("event_time").isNotNull()).select(
-        "visitor_id",
-        F.unix_micros("event_time").alias("t"),
-    ).withColumn("b", F.floor(F.col("t") / F.lit(bucket * 1_000_000)))
+        "visitor_id", F.unix_micros("event_time").alias("t")
+    ).withColumn("b", F.floor(F.col("t") / F.lit(bucket)))
 
     in_bucket = Window.partitionBy("visitor_id", "b").orderBy("t")
-    rows = rows.withColumn("prev_in_bucket", F.lag("t").over(in_bucket))
-
-    buckets = rows.groupBy("visitor_id", "b").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    per_visitor = Window.partitionBy("visitor_id").orderBy("b")
-    buckets = buckets.withColumn("prev_bucket_last", F.lag("last_t").over(per_visitor))
-
-    rows = rows.join(buckets.select("visitor_id", "b", "prev_bucket_last"), ["visitor_id", "b"])
-    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"))
-    rows = rows.withColumn("is_start", prev.isNull() | ((F.col("t") - prev) > F.lit(gap * 1_000_000)))
+    prev = F.lag("t").over(in_bucket)
+    rows = rows.withColumn("inner_start", F.when(prev.isNotNull() & ((F.col("t") - prev) > gap), F.col("t")))
+    # a range frame includes rows with an equal time, so tied requests agree
     rows = rows.withColumn(
-        "start_in_bucket",
-        # a range frame includes rows with an equal time, so tied requests agree
-        F.max(F.when(F.col("is_start"), F.col("t"))).over(
-            in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+        "latest_inner",
+        F.max("inner_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
 
-    bucket_starts = rows.groupBy("visitor_id", "b").agg(
-        F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_start")
+    per_visitor = Window.partitionBy("visitor_id").orderBy("b")
+    buckets = rows.groupBy("visitor_id", "b").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner")
+    )
+    prev_last = F.lag("last_t").over(per_visitor)
+    buckets = buckets.withColumn(
+        "first_start", F.when(prev_last.isNull() | ((F.col("first_t") - prev_last) > gap), F.col("first_t"))
     )
-    bucket_starts = bucket_starts.withColumn(
-        "carried_start",
-        F.max("last_start").over(per_visitor.rowsBetween(Window.unboundedPreceding, -1)),
+    buckets = buckets.withColumn(
+        "carried",
+        F.max(F.coalesce("last_inner", "first_start")).over(per_visitor.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    rows = rows.join(bucket_starts.select("visitor_id", "b", "carried_start"), ["visitor_id", "b"])
-    rows = rows.withColumn("session", F.coalesce(F.col("start_in_bucket"), F.col("carried_start")))
+
+    rows = rows.join(buckets.select("visitor_id", "b", "first_start", "carried"), ["visitor_id", "b"])
+    rows = rows.withColumn("session", F.greatest("latest_inner", "first_start", "carried"))
 
     sessions = rows.groupBy("visitor_id", "session").agg(
         F.min("t").alias("start_us"), F.max("t").alias("end_us"), F.count(F.lit(1)).alias("requests")
