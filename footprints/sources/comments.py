@@ -103,3 +103,18 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
     ).withColumn("year", utc_year(F.col("created_utc")))
     quarantine = parsed.where(~is_object).select("record_id", "raw")
     return CommentScan(rows=rows.select(*COMMENT_COLUMNS), quarantine=quarantine)
+
+
+def comment_lines_from_files(spark, path: str) -> DataFrame:
+    """``record_id, archive, raw`` for every line of the JSON files below ``path``.
+
+    Plain and bzip2-compressed files are both read by Spark's text source (bzip2 is
+    splittable, so one large archive still spreads over many tasks). ``record_id``
+    is unique within one read; ``archive`` is the file name.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("archive"),
+        F.col("value").alias("raw"),
+    )

@@ -27,6 +27,14 @@ def read_year(spark: SparkSession, root: str, year: int, schema: str | None = No
     return read_partitioned(spark, root, schema).where(F.col("year") == F.lit(year))
 
 
+def read_year_sql(spark: SparkSession, view: str, year: int) -> DataFrame:
+    """One year from a registered view, with the year bound as a SQL parameter.
+
+    The bound value reaches the scan as a partition filter, exactly like a literal.
+    """
+    return spark.sql(f"SELECT * FROM {view} WHERE year = :year", args={"year": year})
+
+
 def read_years(spark: SparkSession, root: str, years: list[int], schema: str | None = None) -> DataFrame:
     """Stack the single-year reads of ``years``; each year is read once."""
     frames = [read_year(spark, root, y, schema) for y in dict.fromkeys(years)]

@@ -300,3 +300,29 @@ def test_popular_posts_created_once(spark, odd_dir, scratch):
     again = jobs.popular_posts_table_report(spark, "/nonexistent-input", table="pp_test", path=f"{scratch}/pp")
     assert rows_of(again) == rows
     assert rows == rows_of(jobs.high_score_by_day_hour_report(spark, odd_dir), ["day", "hour", "score_gt_1k"])
+
+
+def test_bzip2_json_files_round_trip(spark, scratch):
+    import bz2
+
+    # made-up archive lines written as a bzip2 file and a plain file
+    lines = ['{"id":"a","created_utc":1420070400,"score":3,"subreddit":"s","body":"x"}', '{"id":"b","body":', '[1]']
+    os.makedirs(f"{scratch}/archives", exist_ok=True)
+    with bz2.open(f"{scratch}/archives/cm_2015-01.bz2", "wt") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(f"{scratch}/archives/cm_2015-02.json", "w") as fh:
+        fh.write(lines[0].replace('"a"', '"c"') + "\n")
+    from footprints.sources.comments import comment_lines_from_files
+
+    scan = scan_comment_json(comment_lines_from_files(spark, f"{scratch}/archives"))
+    assert sorted(r["id"] for r in scan.rows.collect()) == ["a", "c"]
+    assert scan.quarantine.count() == 2
+
+
+def test_year_bound_as_sql_parameter(spark, odd_dir, odd_comments, scratch):
+    root = f"{scratch}/by_year"
+    jobs.write_by_year(spark, odd_dir, root)
+    partitioned.read_partitioned(spark, root, COMMENT_SCHEMA_DDL).createOrReplaceTempView("param_comments")
+    one = partitioned.read_year_sql(spark, "param_comments", 2013)
+    assert one.count() == sum(c["year"] == 2013 for c in odd_comments)
+    assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = 2013\)\]", plan_text(one))
