@@ -21,6 +21,7 @@ from footprints.functions.calendar import (
     local_epoch_seconds,
 )
 from footprints.operators.weblog import ranked_top
+from footprints.session import shared_dir
 
 PACIFIC = "America/Los_Angeles"
 
@@ -199,6 +200,8 @@ def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int =
     running into a loop, gives NULL. Each round is checkpointed to the shared
     checkpoint folder so the plan never grows with the number of rounds.
     """
+    if checkpoint:
+        shared_dir(comments.sparkSession)  # make sure the shared checkpoint folder is set
     unique = latest_copy_per_id(comments).select("id", "parent_id")
     parent = _parent_comment_id(F.col("parent_id"))
     known = unique.select(F.col("id").alias("anc"), F.lit(True).alias("anc_exists"))

@@ -62,20 +62,20 @@ def register_year_views(
 ) -> DataFrame:
     """Register ``<prefix>_YYYY`` per year and ``<prefix>_all``; return their row counts.
 
-    Rows are counted per partition directory in one pass over the dataset.
+    Rows are counted per partition directory in one pass over the dataset: a rollup
+    gives each year directory's count and the grand total together. Directories
+    that are not ``year=YYYY`` (such as the null partition) count only in the total.
     """
     whole = read_partitioned(spark, root, schema)
     whole.createOrReplaceTempView(f"{prefix}_all")
     for year in partition_years(spark, root, schema):
         read_year(spark, root, year, schema).createOrReplaceTempView(f"{prefix}_{year}")
     tagged = whole.select(F.regexp_extract(F.col("_metadata.file_path"), _YEAR_DIR, 1).alias("y"))
-    per_year = (
-        tagged.where(F.col("y") != "")
-        .groupBy("y")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.concat(F.lit(f"{prefix}_"), F.col("y")).alias("view_name"), F.col("y").cast("int").alias("year"), "rows")
+    counted = tagged.rollup("y").agg(F.count(F.lit(1)).alias("rows"), F.grouping("y").alias("is_total"))
+    return counted.where((F.col("is_total") == 1) | (F.col("y") != "")).select(
+        F.when(F.col("is_total") == 1, F.lit(f"{prefix}_all"))
+        .otherwise(F.concat(F.lit(f"{prefix}_"), F.col("y")))
+        .alias("view_name"),
+        F.when(F.col("is_total") == 0, F.col("y").cast("int")).alias("year"),
+        "rows",
     )
-    total = whole.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(f"{prefix}_all").alias("view_name"), F.lit(None).cast("int").alias("year"), "rows"
-    )
-    return per_year.unionByName(total)
