@@ -127,3 +127,29 @@ def run_ingest(plan: DataFrame, copier: Copier, large_tasks: int | None = None)
     copied_small = small.mapInPandas(_copy_batches(copier), RECEIPT_SCHEMA)
     copied_large = large.repartition(large_tasks, "fname").mapInPandas(_copy_batches(copier), RECEIPT_SCHEMA)
     return decided.unionByName(copied_small).unionByName(copied_large)
+
+
+def copy_backlog(archives: DataFrame, store: DataFrame, threshold_mb: float = LARGE_FILE_MB) -> DataFrame:
+    """``fname, target, fsize, route, state, stored_size`` for every distinct archive.
+
+    ``state`` is ``complete`` when the store holds the target with the known size,
+    ``incomplete`` when it holds a file of another size (an interrupted copy),
+    ``missing`` when it holds none, and ``unknown_size`` when the manifests give no
+    size to check against. Only the store's files whose names are targets take
+    part in the join.
+    """
+    stored = store.groupBy(F.col("name").alias("file_name")).agg(F.max("size").alias("stored_size"))
+    large = F.col("fsize").isNull() | (F.col("fsize") >= F.lit(int(threshold_mb * BYTES_PER_MB)))
+    joined = archives.join(stored, "file_name", "left")
+    return joined.select(
+        "fname",
+        "target",
+        "fsize",
+        F.when(large, F.lit("large")).otherwise(F.lit("small")).alias("route"),
+        F.when(F.col("stored_size").isNull(), F.lit("missing"))
+        .when(F.col("fsize").isNull(), F.lit("unknown_size"))
+        .when(F.col("stored_size") == F.col("fsize"), F.lit("complete"))
+        .otherwise(F.lit("incomplete"))
+        .alias("state"),
+        "stored_size",
+    )

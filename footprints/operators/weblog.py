@@ -238,3 +238,24 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
         F.timestamp_micros("end_us").alias("session_end"),
         "requests",
     )
+
+
+def session_summary(sessions: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Sessions per browser family: count, mean requests and duration, single-request share.
+
+    A visitor id is one (address, agent) pair, so each visitor has one browser
+    family; the family is attached by joining the sessions to one row per visitor.
+    """
+    families = enriched.select("visitor_id", "browser_family").dropDuplicates(["visitor_id"])
+    durations = sessions.join(families, "visitor_id").select(
+        "browser_family",
+        "requests",
+        (F.unix_micros("session_end") - F.unix_micros("session_start")).cast("double").alias("_us"),
+    )
+    stats = durations.groupBy("browser_family").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("requests").alias("avg_requests"),
+        (F.avg("_us") / 1_000_000).alias("avg_duration_seconds"),
+        F.avg(F.when(F.col("requests") == 1, 1.0).otherwise(0.0)).alias("single_request_share"),
+    )
+    return stats

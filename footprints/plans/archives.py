@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footprints.operators import archives as ops
-from footprints.operators.ingest import RECEIPT_SCHEMA, Copier, ingest_plan, run_ingest
+from footprints.operators.ingest import RECEIPT_SCHEMA, Copier, copy_backlog, ingest_plan, run_ingest
 from footprints.session import new_run_dir
 from footprints.sources.manifests import scan_manifests
 from footprints.sources.tables import read_table
@@ -88,6 +88,11 @@ def raw_store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(spark, data_dir).where(F.col("dataset") == "raw").select("name", "size")
 
 
+def archive_copy_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed archives the raw store still lacks or holds incompletely."""
+    return copy_backlog(distinct_archives(spark, data_dir), raw_store_listing(spark, data_dir))
+
+
 def archive_ingest_report(spark: SparkSession, data_dir: str, copier: Copier) -> DataFrame:
     """Copy the manifests' archives into the raw store described by the listing."""
     return ingest_archives(spark, distinct_archives(spark, data_dir), raw_store_listing(spark, data_dir), copier)

@@ -196,6 +196,11 @@ def author_topics_report(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return topics.author_topics(comments(spark, data_dir), k)
 
 
+def topic_terms_report(spark: SparkSession, data_dir: str, k: int = 10, terms: int = 10) -> DataFrame:
+    """The strongest vocabulary terms of each topic learned from all comment bodies."""
+    return topics.fit_topics(comments(spark, data_dir), k).topic_terms(terms)
+
+
 def community_recommendations_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top communities per author from implicit-feedback ALS over who commented where."""
     return topics.community_recommendations(comments(spark, data_dir), k)

@@ -189,3 +189,22 @@ def test_ingest_plan_routes_threshold(spark):
     )
     empty = spark.createDataFrame([], "name string, size bigint")
     assert dict(rows_of(ingest_plan(archives, empty), ["fname", "route"])) == {"a": "small", "b": "large", "c": "large"}
+
+
+def test_copy_backlog_states(spark, odd_dir, odd_entries):
+    best = {}
+    for c in _classified(odd_entries):
+        size = best.get(c["fname"])
+        if c["fsize"] is not None and (size is None or c["fsize"] > size):
+            size = c["fsize"]
+        best[c["fname"]] = size
+    stored = {}
+    for r in oracles.table(odd_dir, "archive_listing"):
+        if r["dataset"] == "raw":
+            stored[r["name"]] = max(stored.get(r["name"], r["size"]), r["size"])
+    got = {r["fname"]: r["state"] for r in jobs.archive_copy_backlog_report(spark, odd_dir).collect()}
+    assert set(got) == set(best)
+    for fname, size in best.items():
+        have = stored.get(fname.split("/")[-1])
+        want = "missing" if have is None else "unknown_size" if size is None else "complete" if have == size else "incomplete"
+        assert got[fname] == want

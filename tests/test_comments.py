@@ -326,3 +326,30 @@ def test_year_bound_as_sql_parameter(spark, odd_dir, odd_comments, scratch):
     one = partitioned.read_year_sql(spark, "param_comments", 2013)
     assert one.count() == sum(c["year"] == 2013 for c in odd_comments)
     assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = 2013\)\]", plan_text(one))
+
+
+def test_topic_mixtures_and_terms(spark, odd_dir, odd_comments):
+    from footprints.operators import topics
+
+    model = topics.fit_topics(jobs.comments(spark, odd_dir), k=4, max_iter=3)
+    mixture = topics.topic_mixture(model.scored, "subreddit").collect()
+    per = defaultdict(list)
+    for r in mixture:
+        per[r["subreddit"]].append(r["weight"])
+    assert all(len(w) == 4 and math.isclose(sum(w), 1.0, rel_tol=1e-6) for w in per.values())
+    with_text = {c["subreddit"] for c in odd_comments if c["body"] not in (None, "[deleted]", "[removed]")}
+    assert set(per) == with_text - {None}
+    terms = model.topic_terms(5).collect()
+    assert len(terms) == 20 and all(isinstance(t["term"], str) for t in terms)
+
+
+def test_recommendations_cover_active_authors(spark, odd_dir, odd_comments):
+    from footprints.operators import topics
+
+    recs = topics.community_recommendations(jobs.comments(spark, odd_dir), k=3, max_iter=3).collect()
+    authors = {c["author"] for c in odd_comments if c["author"] not in (None, "[deleted]") and c["subreddit"]}
+    by_author = defaultdict(list)
+    for r in recs:
+        by_author[r["author"]].append(r["rank"])
+    assert set(by_author) == authors
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in by_author.values())

@@ -337,3 +337,19 @@ def test_request_dimensions_keep_logged_user(spark, odd_dir, expected_enriched):
     df = jobs.request_dimensions_report(spark, odd_dir)
     assert sorted(r["line_id"] for r in df.collect()) == sorted(e["line_id"] for e in expected_enriched)
     assert "userid" in df.columns and "visitor_id" not in df.columns
+
+
+def test_session_summary(spark, odd_dir, expected_enriched):
+    sessions = _sessions(expected_enriched, timedelta(minutes=30))
+    family = {e["visitor_id"]: e["browser_family"] for e in expected_enriched}
+    per = defaultdict(list)
+    for v, start, end, n in sessions:
+        per[family[v]].append((n, (end - start).total_seconds()))
+    got = {r["browser_family"]: r for r in jobs.session_summary_report(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for f, items in per.items():
+        r = got[f]
+        assert r["sessions"] == len(items)
+        assert r["avg_requests"] == pytest.approx(sum(n for n, _ in items) / len(items))
+        assert r["avg_duration_seconds"] == pytest.approx(sum(d for _, d in items) / len(items))
+        assert r["single_request_share"] == pytest.approx(sum(n == 1 for n, _ in items) / len(items))
