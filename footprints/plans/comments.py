@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from footprints import sinks
@@ -53,11 +54,17 @@ def convert_to_parquet(
     Reports the input and output byte totals.
     """
     scan = comment_scan(spark, data_dir)
-    sinks.write_new_parquet(scan.rows, target, compression="gzip")
     quarantined = 0
+    # decompressing and parsing the archive is the expensive part: do it once for both outputs
     if quarantine_path:
-        scan.quarantine.write.mode("overwrite").parquet(quarantine_path)
-        quarantined = spark.read.parquet(quarantine_path).count()
+        scan.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_new_parquet(scan.rows, target, compression="gzip")
+        if quarantine_path:
+            scan.quarantine.write.mode("overwrite").parquet(quarantine_path)
+            quarantined = spark.read.parquet(quarantine_path).count()
+    finally:
+        scan.parsed.unpersist()
     return Conversion(
         path=target,
         input_bytes=dataset_bytes_at(spark, table_path(data_dir, "comment_records")),

@@ -67,10 +67,16 @@ def _epoch_seconds(value: Column) -> Column:
 
 @dataclass
 class CommentScan:
-    """Typed comments and the quarantined lines that were not JSON objects."""
+    """Typed comments and the quarantined lines that were not JSON objects.
+
+    Both come from ``parsed``: every line, typed, with the raw text kept only for
+    lines that are not JSON objects. Persisting it lets a job write both outputs
+    while reading and parsing the archive once.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    parsed: DataFrame
 
 
 def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "record_id") -> CommentScan:
@@ -90,9 +96,8 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
         )
     )
     is_object = F.col("j").isNotNull() & F.col(f"j.{_MALFORMED}").isNull()
-    good = parsed.where(is_object)
     created = _epoch_seconds(F.col("j.created_utc"))
-    rows = good.select(
+    typed = parsed.select(
         "record_id",
         *[_text(F.col(f"j.{name}")).alias(name) for name in ["id", "author", "subreddit", "body"]],
         _integer(F.col("j.score"), "bigint").alias("score"),
@@ -100,9 +105,12 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
         *[_text(F.col(f"j.{name}")).alias(name) for name in ["parent_id", "link_id"]],
         _integer(F.col("j.controversiality"), "int").alias("controversiality"),
         _integer(F.col("j.retrieved_on"), "bigint").alias("retrieved_on"),
+        is_object.alias("_is_object"),
+        F.when(~is_object, F.col("raw")).alias("_rejected_raw"),
     ).withColumn("year", utc_year(F.col("created_utc")))
-    quarantine = parsed.where(~is_object).select("record_id", "raw")
-    return CommentScan(rows=rows.select(*COMMENT_COLUMNS), quarantine=quarantine)
+    rows = typed.where(F.col("_is_object")).select(*COMMENT_COLUMNS)
+    quarantine = typed.where(~F.col("_is_object")).select("record_id", F.col("_rejected_raw").alias("raw"))
+    return CommentScan(rows=rows, quarantine=quarantine, parsed=typed)
 
 
 def comment_lines_from_files(spark, path: str) -> DataFrame:
