@@ -89,3 +89,28 @@ def lookup_range(df: DataFrame, ip: Column, prefixes: DataFrame, out: str = "geo
         "_ranges", lambda r: (r["ip_start"] <= F.col("_ipnum")) & (F.col("_ipnum") <= r["ip_end"])
     )
     return joined.withColumn(out, F.get(containing, 0)).drop("_ipnum", "_prefix", "_ranges")
+
+
+def geolocate_with_resolver(ips: DataFrame, resolver, ip_col: str = "ip", field: str = "country") -> DataFrame:
+    """``ip, cca2`` from an injected lookup service instead of a range table.
+
+    ``resolver(ip) -> str | None`` returns the service's JSON reply for one address
+    (for example an HTTP client with its own timeout and retries). It runs on the
+    executors over distinct addresses in Arrow batches; ``field`` is read from each
+    reply with ``get_json_object``. A failed or empty reply gives NULL. Use it on the
+    distinct addresses and join the result back, so each address is asked once.
+    """
+    import pandas as pd
+
+    def ask(batches):
+        for batch in batches:
+            replies = []
+            for ip in batch[ip_col]:
+                try:
+                    replies.append(resolver(ip) if ip is not None else None)
+                except Exception:  # an unreachable service leaves the address unresolved
+                    replies.append(None)
+            yield pd.DataFrame({"ip": batch[ip_col], "reply": replies})
+
+    answered = ips.select(ip_col).mapInPandas(ask, "ip string, reply string")
+    return answered.select("ip", F.get_json_object("reply", f"$.{field}").alias("cca2"))

@@ -93,7 +93,7 @@ def start_relay(
     kafka_servers: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Publish relay records to the chosen sink: ``kafka``, ``console`` or ``parquet``.
+    """Publish relay records to the chosen sink: ``kafka``, ``console``, ``kafka+console`` or ``parquet``.
 
     Kafka receives keyless records on each row's topic. All sinks keep a checkpoint,
     so a restarted relay resumes after the last committed batch.
@@ -107,11 +107,20 @@ def start_relay(
         return writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers).start()
     if sink == "console":
         return writer.format("console").start()
+    if sink == "kafka+console":
+        if not kafka_servers:
+            raise ValueError("kafka sink needs kafka_servers")
+
+        def both(batch: DataFrame, batch_id: int) -> None:
+            batch.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+            batch.show(truncate=False)
+
+        return writer.foreachBatch(both).start()
     if sink == "parquet":
         if not path:
             raise ValueError("parquet sink needs a path")
         return writer.format("parquet").start(path)
-    raise ValueError(f"unknown sink {sink!r}; choose kafka, console or parquet")
+    raise ValueError(f"unknown sink {sink!r}; choose kafka, console, kafka+console or parquet")
 
 
 def topic_volume(records_with_time: DataFrame, lateness: str = "3 hours") -> DataFrame:
