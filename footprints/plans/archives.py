@@ -98,7 +98,7 @@ def archive_ingest_report(spark: SparkSession, data_dir: str, copier: Copier) ->
     return ingest_archives(spark, distinct_archives(spark, data_dir), raw_store_listing(spark, data_dir), copier)
 
 
-# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+# --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 _DATA_FILE = "NOT regexp_matches(path, '(^|/)[_.]')"
 

@@ -213,7 +213,7 @@ def community_recommendations_report(spark: SparkSession, data_dir: str, k: int
     return topics.community_recommendations(comments(spark, data_dir), k)
 
 
-# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+# --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 # Typed comments: JSON types are checked with json_type, so '12' is not a score.
 COMMENT_JSON_SCAN_SQL = """

@@ -70,7 +70,7 @@ def stream_hourly_requests_report(spark: SparkSession, data_dir: str) -> DataFra
     return log.current(spark, weblog.HOURLY_SCHEMA).select("window_start", F.col("requests").cast("bigint"))
 
 
-# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+# --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 # Feed messages the relay does not forward, with the reason.
 DROPPED_MESSAGES_SQL = """

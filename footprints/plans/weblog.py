@@ -240,7 +240,7 @@ def session_summary_report(spark: SparkSession, data_dir: str, gap_minutes: int
     return ops.session_summary(ops.visitor_sessions(enriched, gap_minutes), enriched)
 
 
-# --- reference SQL (DuckDB) over the same tables, registered as views by name -----------
+# --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 def _sql_fields() -> str:
     pattern = STRICT_PATTERN.replace("'", "''")

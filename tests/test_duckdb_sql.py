@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run by DuckDB over the same tables."""
+"""Each query against its cross-check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
+def test_query_matches_duckdb_sql(spark, sf001, duck, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     rel = duck.sql(sql)
