@@ -189,6 +189,39 @@ def reply_rate_by_controversy(comments: DataFrame) -> DataFrame:
     )
 
 
+def reply_latency(comments: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from a comment to its first reply, per community and year of the comment.
+
+    Over the newest copy of each comment id, the earliest reply time is computed per
+    parent first (map-side combined, so a hot thread is one value per task) and then
+    joined to the parents. Replies timed before their parent count with latency 0.
+    """
+    unique = latest_copy_per_id_with_time(comments)
+    first_reply = (
+        unique.select(_parent_comment_id(F.col("parent_id")).alias("id"), "created_utc")
+        .where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
+        .groupBy("id")
+        .agg(F.min("created_utc").alias("first_reply_utc"))
+    )
+    answered = unique.where(F.col("created_utc").isNotNull()).join(first_reply, "id")
+    latency = F.greatest(F.col("first_reply_utc") - F.col("created_utc"), F.lit(0))
+    return answered.groupBy("subreddit", "year").agg(
+        F.count(F.lit(1)).alias("answered_comments"),
+        F.avg(latency).alias("mean_seconds"),
+        F.percentile_approx(latency, 0.5, accuracy).alias("median_seconds"),
+    )
+
+
+def latest_copy_per_id_with_time(comments: DataFrame) -> DataFrame:
+    """Like ``latest_copy_per_id`` with the comment's time, year and community."""
+    best = (
+        comments.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max(F.struct("retrieved_on", "record_id", "parent_id", "created_utc", "year", "subreddit")).alias("c"))
+    )
+    return best.select("id", *[F.col(f"c.{n}").alias(n) for n in ["parent_id", "created_utc", "year", "subreddit"]])
+
+
 def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> DataFrame:
     """Depth in its reply thread and top-level ancestor of every comment.
 

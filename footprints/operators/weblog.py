@@ -180,6 +180,16 @@ def requests_per_hour(enriched: DataFrame) -> DataFrame:
     )
 
 
+def error_rate_by_hour(enriched: DataFrame) -> DataFrame:
+    """Share of client (4xx) and server (5xx) errors per UTC hour and browser family."""
+    code = F.col("response_code")
+    return enriched.groupBy(hour_of_instant(F.col("event_time")).alias("hour"), "browser_family").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg(F.when(code.between(400, 499), 1.0).otherwise(0.0)).alias("client_error_share"),
+        F.avg(F.when(code.between(500, 599), 1.0).otherwise(0.0)).alias("server_error_share"),
+    )
+
+
 def preview(enriched: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows, for inspection."""
     return enriched.limit(n)

@@ -180,6 +180,11 @@ def reply_rate_by_controversy_report(spark: SparkSession, data_dir: str) -> Data
     return ops.reply_rate_by_controversy(comments(spark, data_dir))
 
 
+def reply_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a comment to its first reply, per community and year."""
+    return ops.reply_latency(comments(spark, data_dir))
+
+
 def comment_thread_depth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.thread_depth(comments(spark, data_dir))
 

@@ -226,6 +226,11 @@ def requests_per_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.requests_per_hour(enriched_requests(spark, data_dir))
 
 
+def error_rate_by_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """4xx and 5xx shares of the enriched requests per UTC hour and browser family."""
+    return ops.error_rate_by_hour(enriched_requests(spark, data_dir))
+
+
 def preview_requests_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return ops.preview(enriched_requests(spark, data_dir), n)
 

@@ -353,3 +353,24 @@ def test_recommendations_cover_active_authors(spark, odd_dir, odd_comments):
         by_author[r["author"]].append(r["rank"])
     assert set(by_author) == authors
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in by_author.values())
+
+
+def test_reply_latency(spark, odd_dir, odd_comments):
+    unique = _latest(odd_comments)
+    first = {}
+    for c in unique.values():
+        p = c["parent_id"]
+        if p and p.startswith("t1_") and c["created_utc"] is not None:
+            first[p[3:]] = min(first.get(p[3:], c["created_utc"]), c["created_utc"])
+    groups = defaultdict(list)
+    for i, c in unique.items():
+        if i in first and c["created_utc"] is not None:
+            groups[(c["subreddit"], c["year"])].append(max(first[i] - c["created_utc"], 0))
+    got = {(r["subreddit"], r["year"]): r for r in jobs.reply_latency_report(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for key, lat in groups.items():
+        r = got[key]
+        assert r["answered_comments"] == len(lat)
+        assert r["mean_seconds"] == pytest.approx(sum(lat) / len(lat))
+        lat.sort()
+        assert r["median_seconds"] in lat

@@ -353,3 +353,16 @@ def test_session_summary(spark, odd_dir, expected_enriched):
         assert r["avg_requests"] == pytest.approx(sum(n for n, _ in items) / len(items))
         assert r["avg_duration_seconds"] == pytest.approx(sum(d for _, d in items) / len(items))
         assert r["single_request_share"] == pytest.approx(sum(n == 1 for n, _ in items) / len(items))
+
+
+def test_error_rate_by_hour(spark, odd_dir, expected_enriched):
+    groups = defaultdict(list)
+    for e in expected_enriched:
+        groups[(e["event_time"].hour if e["event_time"] else None, e["browser_family"])].append(e["response_code"])
+    got = {(r["hour"], r["browser_family"]): r for r in jobs.error_rate_by_hour_report(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for key, codes in groups.items():
+        r = got[key]
+        assert r["requests"] == len(codes)
+        assert r["client_error_share"] == pytest.approx(sum(400 <= c <= 499 for c in codes) / len(codes))
+        assert r["server_error_share"] == pytest.approx(sum(500 <= c <= 599 for c in codes) / len(codes))
