@@ -1,29 +1,51 @@
 """Resolve IPv4 addresses to countries through an IP range table.
 
 A range join written as ``ip BETWEEN start AND end`` plans as a nested loop. Here
-each usable range is copied onto every /16 prefix it covers, and the copies of one
-prefix are gathered into one array sorted by (width, range_id). An address then
-needs one equi-join on its prefix and a scan of that prefix's short array: the
+each usable range is copied onto the address blocks it covers and the copies of
+one block are gathered into one array sorted by (width, range_id). An address
+then needs an equi-join on its block and a scan of that block's short array: the
 first range that contains it is the narrowest one, ties going to the smallest
-range_id. The prefix table has at most 65,536 rows, so it is broadcast once its
-total number of entries has been checked; the fact rows are never shuffled for the
-lookup and never multiplied.
+range_id.
+
+Two block sizes keep every array short. Ranges narrower than a /16 are keyed by
+the /24 blocks they touch (at most 257 copies each; a /24 block rarely meets more
+than a few ranges). Wider ranges are keyed by /16 block (at most 65,536 keys; such
+ranges are few). Every narrow range is narrower than every wide one, so a match
+at the /24 level always wins. Each table is broadcast once its size is checked;
+otherwise the lookup is an ordinary equi-join with adaptive skew handling. The
+fact rows are never multiplied.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprints.functions.weblog import ipv4_number
 from footprints.session import row_count_at_most
 
-# Largest prefix table (in range entries, summed over prefixes) that is broadcast.
+# Largest lookup table (in range entries, summed over blocks) that is broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
 
+# Ranges at least this wide are keyed by /16 block, narrower ones by /24 block.
+WIDE_RANGE = 1 << 16
+
 RANGE_FIELDS = ["width", "range_id", "ip_start", "ip_end", "cca2", "cca3", "cn", "known_country"]
 
 
+@dataclass
+class RangeLookup:
+    """Block-keyed range arrays: ``narrow`` by /24 block, ``wide`` by /16 block."""
+
+    narrow: DataFrame
+    wide: DataFrame
+
+    def cache(self) -> RangeLookup:
+        return RangeLookup(self.narrow.cache(), self.wide.cache())
+
+
 def usable_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges with a code and ``ip_start <= ip_end``; both ends are inclusive."""
     return ranges.where(
@@ -34,8 +56,16 @@ def usable_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """One row per /16 prefix with the sorted array of the ranges covering it.
+def _blocks(ranges: DataFrame, shift: int) -> DataFrame:
+    exploded = ranges.select(
+        F.explode(F.sequence(F.shiftright("ip_start", shift), F.shiftright("ip_end", shift))).alias("block"),
+        F.struct(*RANGE_FIELDS).alias("r"),
+    )
+    return exploded.groupBy("block").agg(F.array_sort(F.collect_list("r")).alias("ranges"))
+
+
+def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> RangeLookup:
+    """Block-keyed arrays of the usable ranges, each with its country attached.
 
     ``countries`` (one row per ``cca2`` with ``cca3`` and ``cn``) is attached to each
     range so that one lookup yields the code and the country together.
@@ -56,39 +86,50 @@ def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> DataF
             .withColumn("cn", F.lit(None).cast("string"))
             .withColumn("known_country", F.lit(None).cast("boolean"))
         )
-    exploded = ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_start", 16), F.shiftright("ip_end", 16))).alias("prefix"),
-        F.struct(*RANGE_FIELDS).alias("r"),
-    )
-    return exploded.groupBy("prefix").agg(F.array_sort(F.collect_list("r")).alias("ranges"))
+    narrow = _blocks(ranges.where(F.col("width") < WIDE_RANGE), 8)
+    wide = _blocks(ranges.where(F.col("width") >= WIDE_RANGE), 16)
+    return RangeLookup(narrow=narrow, wide=wide)
+
+
+def _bounded(table: DataFrame, max_entries: int, max_rows: int) -> DataFrame:
+    entries = table.select(F.coalesce(F.sum(F.size("ranges")), F.lit(0)).alias("n")).first()["n"]
+    if entries <= max_entries and row_count_at_most(table, max_rows):
+        return F.broadcast(table)
+    return table
 
 
-def broadcast_if_bounded(prefixes: DataFrame, max_entries: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
-    """Broadcast the prefix table when its entry count is within ``max_entries``."""
-    entries = prefixes.select(F.coalesce(F.sum(F.size("ranges")), F.lit(0)).alias("n")).first()["n"]
-    if entries <= max_entries and row_count_at_most(prefixes, 65536):
-        return F.broadcast(prefixes)
-    return prefixes
+def broadcast_if_bounded(lookup: RangeLookup, max_entries: int = MAX_BROADCAST_ENTRIES) -> RangeLookup:
+    """Mark each table for broadcast when its entry count is within ``max_entries``."""
+    return RangeLookup(
+        narrow=_bounded(lookup.narrow, max_entries, max_entries),
+        wide=_bounded(lookup.wide, max_entries, 65536),
+    )
 
 
-def lookup_range(df: DataFrame, ip: Column, prefixes: DataFrame, out: str = "geo") -> DataFrame:
+def lookup_range(df: DataFrame, ip: Column, lookup: RangeLookup, out: str = "geo") -> DataFrame:
     """Add struct column ``out`` with the narrowest range containing ``ip`` (or NULL).
 
     The struct carries ``width, range_id, ip_start, ip_end, cca2, cca3, cn`` and
     ``known_country`` (true when the code has a row in the country table). Rows whose
     address is not dotted IPv4 or lies in no usable range get NULL. Row count and
-    partitioning of ``df`` are unchanged when ``prefixes`` is broadcast.
+    partitioning of ``df`` are unchanged when the tables are broadcast.
     """
-    keyed = df.withColumn("_ipnum", ipv4_number(ip)).withColumn("_prefix", F.shiftright("_ipnum", 16))
-    joined = keyed.join(
-        prefixes.withColumnRenamed("prefix", "_prefix").withColumnRenamed("ranges", "_ranges"),
-        "_prefix",
-        "left",
+    keyed = (
+        df.withColumn("_ipnum", ipv4_number(ip))
+        .withColumn("_b24", F.shiftright("_ipnum", 8))
+        .withColumn("_b16", F.shiftright("_ipnum", 16))
     )
-    containing = F.filter(
-        "_ranges", lambda r: (r["ip_start"] <= F.col("_ipnum")) & (F.col("_ipnum") <= r["ip_end"])
+    joined = keyed.join(
+        lookup.narrow.select(F.col("block").alias("_b24"), F.col("ranges").alias("_narrow")), "_b24", "left"
+    ).join(lookup.wide.select(F.col("block").alias("_b16"), F.col("ranges").alias("_wide")), "_b16", "left")
+
+    def first_containing(arrays: str) -> Column:
+        hits = F.filter(arrays, lambda r: (r["ip_start"] <= F.col("_ipnum")) & (F.col("_ipnum") <= r["ip_end"]))
+        return F.get(hits, 0)
+
+    return joined.withColumn(out, F.coalesce(first_containing("_narrow"), first_containing("_wide"))).drop(
+        "_ipnum", "_b24", "_b16", "_narrow", "_wide"
     )
-    return joined.withColumn(out, F.get(containing, 0)).drop("_ipnum", "_prefix", "_ranges")
 
 
 def geolocate_with_resolver(ips: DataFrame, resolver, ip_col: str = "ip", field: str = "country") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footprints.functions.weblog import hour_of_instant, parse_log_time, visitor_id
 from footprints.operators.agents import add_families
-from footprints.operators.geo import lookup_range
+from footprints.operators.geo import RangeLookup, lookup_range
 
 ENRICHED_COLUMNS = [
     "line_id", "visitor_id", "cca3", "event_time", "browser_family", "os_family",
@@ -42,13 +42,13 @@ def distinct_agents(parsed: DataFrame) -> DataFrame:
 
 # --- lookups ---------------------------------------------------------------------
 
-def geolocate(ips: DataFrame, prefixes: DataFrame, ip_col: str = "ip") -> DataFrame:
+def geolocate(ips: DataFrame, prefixes: RangeLookup, ip_col: str = "ip") -> DataFrame:
     """``ip, cca2``: the code of the narrowest usable range holding each address."""
     located = lookup_range(ips, F.col(ip_col), prefixes)
     return located.select(F.col(ip_col).alias("ip"), F.col("geo.cca2").alias("cca2"))
 
 
-def ip_country_names(ips: DataFrame, prefixes: DataFrame, ip_col: str = "ip") -> DataFrame:
+def ip_country_names(ips: DataFrame, prefixes: RangeLookup, ip_col: str = "ip") -> DataFrame:
     """``ip, cca2, cca3, cn`` for addresses whose resolved code is in the country file."""
     located = lookup_range(ips, F.col(ip_col), prefixes)
     return located.where(F.col("geo.known_country")).select(
@@ -78,7 +78,7 @@ def visitor_ids(parsed: DataFrame) -> DataFrame:
 
 # --- the enriched request table ----------------------------------------------------
 
-def _resolved_requests(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> DataFrame:
+def _resolved_requests(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
     """Parsed requests with a known agent and a client address in a known country.
 
     Lines that failed the grammar have no address and find no range, so the one
@@ -90,7 +90,7 @@ def _resolved_requests(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> D
     return add_families(kept, F.col("agent"), rules)
 
 
-def request_dimensions(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> DataFrame:
+def request_dimensions(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
     """Requests joined to their agent labels and country, keeping the logged user."""
     return _resolved_requests(parsed, prefixes, rules).select(
         "line_id",
@@ -107,7 +107,7 @@ def request_dimensions(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> D
     )
 
 
-def enrich_requests(parsed: DataFrame, prefixes: DataFrame, rules: dict) -> DataFrame:
+def enrich_requests(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
     """The enriched request table (``ENRICHED_COLUMNS``), one row per kept line."""
     return _resolved_requests(parsed, prefixes, rules).select(
         "line_id",

@@ -23,7 +23,7 @@ from footprints import sinks
 from footprints.functions.weblog import parse_log_time
 from footprints.operators import weblog as ops
 from footprints.operators.agents import load_rules
-from footprints.operators.geo import broadcast_if_bounded, lookup_range, prefix_table
+from footprints.operators.geo import RangeLookup, broadcast_if_bounded, lookup_range, prefix_table
 from footprints.session import ensure_utc, local_path, new_run_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
@@ -54,13 +54,13 @@ def _version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir, names, tuple(stamps))
 
 
-def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True) -> DataFrame:
-    """The broadcastable prefix lookup built from the range and country tables."""
+def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True) -> RangeLookup:
+    """The broadcastable block lookup built from the range and country tables."""
     key = ("prefixes", with_countries) + _version(spark, data_dir, "ip_ranges", "country_lines")
     if key not in _LOOKUPS:
         countries = first_country_per_code(country_codes(spark, data_dir).rows) if with_countries else None
-        table = prefix_table(read_table(spark, data_dir, "ip_ranges"), countries).cache()
-        _LOOKUPS[key] = broadcast_if_bounded(table)
+        tables = prefix_table(read_table(spark, data_dir, "ip_ranges"), countries).cache()
+        _LOOKUPS[key] = broadcast_if_bounded(tables)
     return _LOOKUPS[key]
 
 

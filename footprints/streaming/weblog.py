@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footprints.operators.geo import RangeLookup
 from footprints.operators.weblog import enrich_requests
 from footprints.sources.access_log import parse_access_log
 from footprints.streaming.sinks import UpdateLog
@@ -41,7 +42,7 @@ def start_log_load(lines: DataFrame, path: str, checkpoint: str, available_now:
     return writer.start(path)
 
 
-def hourly_requests(lines: DataFrame, prefixes: DataFrame, rules: dict) -> DataFrame:
+def hourly_requests(lines: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
     """Enriched requests per one-hour window of UTC event time (stream or batch)."""
     enriched = enrich_requests(parse_access_log(lines), prefixes, rules).where(F.col("event_time").isNotNull())
     counted = enriched.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
@@ -49,7 +50,7 @@ def hourly_requests(lines: DataFrame, prefixes: DataFrame, rules: dict) -> DataF
 
 
 def start_hourly_requests(
-    lines: DataFrame, prefixes: DataFrame, rules: dict, path: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, prefixes: RangeLookup, rules: dict, path: str, checkpoint: str, available_now: bool = True
 ) -> tuple[StreamingQuery, UpdateLog]:
     """Keep hourly counts up to date as lines arrive; late lines still count.
 

@@ -112,16 +112,22 @@ def test_range_lookup_picks_narrowest(spark):
             (4, 167772800, 167772700, "DD"),  # start > end: unusable
             (5, 167772160, 167772160, None),  # no code: unusable
             (6, 167837696, 168034303, "EE"),  # 10.1.0.0 - 10.3.255.255, several /16 prefixes
+            (7, 167772417, 167772417, "FF"),  # 10.0.1.1 alone, inside ranges 1 to 3
+            (8, 167903232, 167969023, "GG"),  # 10.2.0.0 - 10.2.255.255, nested in range 6, exactly /16 wide
+            (9, 167772672, 167838207, "HH"),  # 10.0.2.0 - 10.1.1.255, as wide as range 1, crosses a /16 edge
         ],
         "range_id bigint, ip_start bigint, ip_end bigint, cca2 string",
     )
     ips = spark.createDataFrame(
-        [("10.0.0.0",), ("10.0.1.7",), ("10.0.1.255",), ("10.0.2.0",), ("10.3.255.255",), ("10.4.0.0",), ("::1",)],
+        [("10.0.0.0",), ("10.0.1.7",), ("10.0.1.255",), ("10.0.2.0",), ("10.3.255.255",), ("10.4.0.0",), ("::1",),
+         ("10.0.1.1",), ("10.2.3.4",), ("10.1.0.200",), ("10.1.1.0",), ("10.1.2.0",)],
         "ip string",
     )
     got = dict(rows_of(ops.geolocate(ips, prefix_table(ranges))))
+    # 10.0.2.0 lies in ranges 1 and 9 of equal width: the smaller range_id wins
     assert got == {"10.0.0.0": "AA", "10.0.1.7": "BB", "10.0.1.255": "BB", "10.0.2.0": "AA",
-                   "10.3.255.255": "EE", "10.4.0.0": None, "::1": None}
+                   "10.3.255.255": "EE", "10.4.0.0": None, "::1": None, "10.0.1.1": "FF",
+                   "10.2.3.4": "GG", "10.1.0.200": "HH", "10.1.1.0": "HH", "10.1.2.0": "EE"}
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd_dir"])
