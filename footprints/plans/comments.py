@@ -142,15 +142,18 @@ def popular_posts_table_report(
     """Store the high-score weekday-by-hour counts once as a Parquet table at a path.
 
     When the table exists it is left untouched and its rows are returned. Without an
-    explicit name, the name and path are derived from the input folder, so reruns over
-    the same input find the table they created.
+    explicit name, the name is derived from the input folder and the path from the
+    name and the application, so reruns over the same input in one application find
+    the table they created.
     """
     if table is None:
         digest = hashlib.sha1(f"{data_dir}|{year}".encode()).hexdigest()[:12]
         table = f"popular_posts_{year}_{digest}"
     if spark.catalog.tableExists(table):
         return spark.table(table)
-    path = path or f"{shared_dir(spark)}/footprints/popular_posts/{table}"
+    if path is None:
+        app = spark.sparkContext.applicationId
+        path = f"{shared_dir(spark)}/footprints/popular_posts/{app}/{table}"
     grid = ops.high_score_by_day_hour(comments(spark, data_dir), year).select("day", "hour", "score_gt_1k")
     return sinks.create_table_once(grid, table, path)
 
