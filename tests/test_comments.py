@@ -374,3 +374,27 @@ def test_reply_latency(spark, odd_dir, odd_comments):
         assert r["mean_seconds"] == pytest.approx(sum(lat) / len(lat))
         lat.sort()
         assert r["median_seconds"] in lat
+
+
+def test_recommendations_beat_random_on_held_out_communities(spark, sf001):
+    import zlib
+
+    from footprints.operators import topics
+
+    comments = jobs.comments(spark, sf001)
+    active = comments.where(F.col("author").isNotNull() & (F.col("author") != "[deleted]") & F.col("subreddit").isNotNull())
+    pairs = sorted({(r["author"], r["subreddit"]) for r in active.select("author", "subreddit").collect()})
+    by_author = defaultdict(list)
+    for a, s in pairs:
+        by_author[a].append(s)
+    # hold out one community (chosen by a stable hash) of every author active in at least three
+    held = {a: sorted(c, key=lambda s: zlib.crc32(f"{a}|{s}".encode()))[0] for a, c in by_author.items() if len(c) >= 3}
+    assert len(held) >= 20
+    held_df = spark.createDataFrame(list(held.items()), "author string, subreddit string")
+    training = comments.join(held_df, ["author", "subreddit"], "left_anti")
+    k = 10
+    recs = topics.community_recommendations(training, k=k, max_iter=5).where(~F.col("already_active")).collect()
+    hits = sum(1 for r in recs if held.get(r["author"]) == r["subreddit"])
+    communities = len({s for _, s in pairs})
+    random_rate = sum(min(1.0, k / max(1, communities - (len(by_author[a]) - 1))) for a in held) / len(held)
+    assert hits / len(held) > 2 * random_rate
