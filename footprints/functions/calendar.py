@@ -63,7 +63,3 @@ def hour_label(hour_no: Column) -> Column:
 def local_epoch_seconds(epoch_seconds: Column, zone: str) -> Column:
     """Wall-clock seconds in ``zone`` for a UTC epoch (daylight saving included)."""
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone))
-
-
-def timestamp_epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)

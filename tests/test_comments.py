@@ -398,3 +398,15 @@ def test_recommendations_beat_random_on_held_out_communities(spark, sf001):
     communities = len({s for _, s in pairs})
     random_rate = sum(min(1.0, k / max(1, communities - (len(by_author[a]) - 1))) for a in held) / len(held)
     assert hits / len(held) > 2 * random_rate
+
+
+def test_calendar_order_and_labels(spark, odd_dir):
+    from footprints.operators.reshape import calendar_order
+
+    grid = jobs.high_score_by_day_hour_report(spark, odd_dir)
+    forward = [(r["day_no"], r["hour_no"]) for r in calendar_order(grid).collect()]
+    assert forward == sorted(forward)
+    backward = [(r["day_no"], r["hour_no"]) for r in calendar_order(grid, reverse_hours=True).collect()]
+    assert backward == sorted(backward, key=lambda x: (x[0], -x[1]))
+    labels = {r["hour_no"]: r["hour"] for r in grid.collect()}
+    assert all(labels[h] == f"{h % 12 or 12} {'AM' if h < 12 else 'PM'}" for h in labels)

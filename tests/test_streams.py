@@ -155,3 +155,10 @@ def test_order_status_label_cases(spark, status, label):
     register_sql_functions(spark)
     df = spark.createDataFrame([(status,)], "s string")
     assert df.selectExpr("order_status_label(s) AS l", "constant_flag() AS f").first().asDict() == {"l": label, "f": True}
+
+
+def test_null_to_empty(spark):
+    from footprints.functions.enrichment import null_to_empty
+
+    df = spark.createDataFrame([("x",), (None,), ("",)], "s string")
+    assert [r["v"] for r in df.select(null_to_empty(F.col("s")).alias("v")).collect()] == ["x", "", ""]
