@@ -372,3 +372,21 @@ def test_error_rate_by_hour(spark, odd_dir, expected_enriched):
         assert r["requests"] == len(codes)
         assert r["client_error_share"] == pytest.approx(sum(400 <= c <= 499 for c in codes) / len(codes))
         assert r["server_error_share"] == pytest.approx(sum(500 <= c <= 599 for c in codes) / len(codes))
+
+
+def test_lines_containing_the_field_separator(spark):
+    # made-up line whose agent carries a control character (as in binary junk)
+    odd_agent = "curl/8.5.0 \u0001 x"
+    line = GOOD.replace('"curl/8.5.0"', f'"{odd_agent}"')
+    df = spark.createDataFrame([(1, line), (2, None)], "line_id bigint, line string")
+    got = {r["line_id"]: r for r in parse_access_log(df).collect()}
+    assert got[1]["parsed"] and got[1]["agent"] == odd_agent and got[1]["ip4"] == "245.93.216.114"
+    assert not got[2]["parsed"] and got[2]["agent"] is None
+
+
+def test_cached_audience_reports_match_individual_reports(spark, odd_dir):
+    reports = jobs.audience_reports(spark, odd_dir, k=10)
+    assert rows_of(reports["browser_audience"]) == rows_of(jobs.browser_audience_report(spark, odd_dir))
+    assert rows_of(reports["os_audience"]) == rows_of(jobs.os_audience_report(spark, odd_dir))
+    assert rows_of(reports["country_audience"]) == rows_of(jobs.country_audience_report(spark, odd_dir))
+    assert rows_of(reports["requests_per_hour"]) == rows_of(jobs.requests_per_hour_report(spark, odd_dir))
