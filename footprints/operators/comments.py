@@ -21,7 +21,7 @@ from footprints.functions.calendar import (
     local_epoch_seconds,
 )
 from footprints.operators.weblog import ranked_top
-from footprints.session import shared_dir
+from footprints.session import new_run_dir
 
 PACIFIC = "America/Los_Angeles"
 
@@ -222,7 +222,7 @@ def latest_copy_per_id_with_time(comments: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"c.{n}").alias(n) for n in ["parent_id", "created_utc", "year", "subreddit"]])
 
 
-def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> DataFrame:
+def thread_depth(comments: DataFrame, work_dir: str | None = None, max_rounds: int = 64) -> DataFrame:
     """Depth in its reply thread and top-level ancestor of every comment.
 
     Pointer jumping: every unresolved comment keeps a pointer to an ancestor and the
@@ -230,11 +230,13 @@ def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int =
     pointer, doubling the distance covered. A chain of length L resolves in about
     log2(L) rounds of one join each. A comment on a post (``t3_`` parent) has depth 1
     and is its own root; a chain ending at a missing, NULL or foreign parent, or
-    running into a loop, gives NULL. Each round is checkpointed to the shared
-    checkpoint folder so the plan never grows with the number of rounds.
+    running into a loop, gives NULL. Each round's state is written as a Parquet
+    table below ``work_dir`` (default: a fresh folder in the shared checkpoint
+    folder) and read back, so the plan never grows with the number of rounds and a
+    lost executor only costs the current round.
     """
-    if checkpoint:
-        shared_dir(comments.sparkSession)  # make sure the shared checkpoint folder is set
+    spark = comments.sparkSession
+    work_dir = work_dir or new_run_dir(spark, "thread_depth")
     unique = latest_copy_per_id(comments).select("id", "parent_id")
     parent = _parent_comment_id(F.col("parent_id"))
     known = unique.select(F.col("id").alias("anc"), F.lit(True).alias("anc_exists"))
@@ -253,9 +255,9 @@ def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int =
             F.when(F.col("parent_id").startswith("t3_"), F.lit(1)).alias("depth"),
         )
     )
-    state = _materialize(state, checkpoint)
+    state = _materialize(state, f"{work_dir}/step-0")
     open_count = state.where(F.col("status") == "open").count()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         if open_count == 0:
             break
         settled = state.where(F.col("status") != "open")
@@ -275,7 +277,7 @@ def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int =
             F.when(F.col("a_status") == "done", F.col("a_root")).alias("root_id"),
             F.when(F.col("a_status") == "done", F.col("dist") + F.col("a_depth")).alias("depth"),
         )
-        state = _materialize(settled.unionByName(moved), checkpoint)
+        state = _materialize(settled.unionByName(moved), f"{work_dir}/step-{round_no}")
         still_open = state.where(F.col("status") == "open").count()
         if still_open == open_count:
             break  # no comment resolved this round: the rest lead into loops
@@ -288,8 +290,13 @@ def thread_depth(comments: DataFrame, checkpoint: bool = True, max_rounds: int =
     )
 
 
-def _materialize(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df
+_STATE_SCHEMA = "id string, status string, anc string, dist int, root_id string, depth int"
+
+
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write one round's state and read it back, cutting the lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(_STATE_SCHEMA).parquet(path)
 
 
 def approx_length_quantiles(comments: DataFrame, accuracy: int = 10000) -> DataFrame:
