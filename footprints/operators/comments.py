@@ -234,6 +234,11 @@ def thread_depth(comments: DataFrame, work_dir: str | None = None, max_rounds: i
     table below ``work_dir`` (default: a fresh folder in the shared checkpoint
     folder) and read back, so the plan never grows with the number of rounds and a
     lost executor only costs the current round.
+
+    The join side keyed by ancestor has one row per comment, so a comment with
+    millions of direct replies is one hot key only on the pointer side; adaptive
+    execution's skew join splits that partition and replicates the single matching
+    ancestor row.
     """
     spark = comments.sparkSession
     work_dir = work_dir or new_run_dir(spark, "thread_depth")
