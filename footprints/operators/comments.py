@@ -21,6 +21,7 @@ from footprints.functions.calendar import (
     local_epoch_seconds,
 )
 from footprints.operators.weblog import ranked_top
+from footprints.operators.skew import join_splitting_hot_keys
 from footprints.session import new_run_dir
 
 PACIFIC = "America/Los_Angeles"
@@ -222,7 +223,9 @@ def latest_copy_per_id_with_time(comments: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"c.{n}").alias(n) for n in ["parent_id", "created_utc", "year", "subreddit"]])
 
 
-def thread_depth(comments: DataFrame, work_dir: str | None = None, max_rounds: int = 64) -> DataFrame:
+def thread_depth(
+    comments: DataFrame, work_dir: str | None = None, max_rounds: int = 64, hot_rows: int = 1_000_000
+) -> DataFrame:
     """Depth in its reply thread and top-level ancestor of every comment.
 
     Pointer jumping: every unresolved comment keeps a pointer to an ancestor and the
@@ -235,10 +238,9 @@ def thread_depth(comments: DataFrame, work_dir: str | None = None, max_rounds: i
     folder) and read back, so the plan never grows with the number of rounds and a
     lost executor only costs the current round.
 
-    The join side keyed by ancestor has one row per comment, so a comment with
-    millions of direct replies is one hot key only on the pointer side; adaptive
-    execution's skew join splits that partition and replicates the single matching
-    ancestor row.
+    A comment with millions of direct replies is a hot key on the pointer side of
+    the join. Ancestors pointed at by at least ``hot_rows`` comments are joined by
+    broadcasting their single state row, so no task receives a whole hot thread.
     """
     spark = comments.sparkSession
     work_dir = work_dir or new_run_dir(spark, "thread_depth")
@@ -274,7 +276,8 @@ def thread_depth(comments: DataFrame, work_dir: str | None = None, max_rounds: i
             F.col("root_id").alias("a_root"),
             F.col("depth").alias("a_depth"),
         )
-        moved = state.where(F.col("status") == "open").join(ahead, "anc").select(
+        pointers = state.where(F.col("status") == "open")
+        moved = join_splitting_hot_keys(pointers, ahead, "anc", hot_rows).select(
             "id",
             F.col("a_status").alias("status"),
             F.when(F.col("a_status") == "open", F.col("a_anc")).alias("anc"),

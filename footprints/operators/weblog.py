@@ -195,7 +195,7 @@ def preview(enriched: DataFrame, n: int = 10) -> DataFrame:
     return enriched.limit(n)
 
 
-def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10) -> DataFrame:
     """Split each visitor's requests into sessions at gaps longer than ``gap_minutes``.
 
     A plain window over each visitor would sort a crawler's whole history in one
@@ -207,6 +207,10 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
     or before it, which is the greatest of: the latest start inside its bucket so
     far, the bucket's first request if that one starts a session, and the latest
     start carried from earlier buckets.
+
+    ``bucket_minutes`` bounds the work per task: a crawler sending a third of all
+    requests is split into one partition per ten minutes of its traffic, while the
+    per-visitor step sees at most one row per non-empty bucket.
     """
     gap = gap_minutes * 60 * 1_000_000
     bucket = bucket_minutes * 60 * 1_000_000

@@ -410,3 +410,22 @@ def test_calendar_order_and_labels(spark, odd_dir):
     assert backward == sorted(backward, key=lambda x: (x[0], -x[1]))
     labels = {r["hour_no"]: r["hour"] for r in grid.collect()}
     assert all(labels[h] == f"{h % 12 or 12} {'AM' if h < 12 else 'PM'}" for h in labels)
+
+
+def test_thread_depth_with_hot_ancestors_split(spark, odd_dir, odd_comments):
+    want = _depths(_latest(odd_comments))
+    got = {r["id"]: (r["depth"], r["root_id"]) for r in ops.thread_depth(jobs.comments(spark, odd_dir), hot_rows=2).collect()}
+    assert got == want
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from footprints.operators.skew import hot_keys, join_splitting_hot_keys
+
+    # made-up rows: key "a" holds most of them, one NULL key, one key without a match
+    big = spark.createDataFrame([(i, "a") for i in range(50)] + [(100, "b"), (101, None), (102, "z")], "n int, k string")
+    lookup = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    assert hot_keys(big, "k", 10) == ["a"]
+    for how in ("inner", "left"):
+        plain = rows_of(big.join(lookup, "k", how), ["n", "k", "v"])
+        split = rows_of(join_splitting_hot_keys(big, lookup, "k", 10, how), ["n", "k", "v"])
+        assert split == plain
