@@ -277,7 +277,12 @@ def thread_depth(
             F.col("depth").alias("a_depth"),
         )
         pointers = state.where(F.col("status") == "open")
-        moved = join_splitting_hot_keys(pointers, ahead, "anc", hot_rows).select(
+        # no ancestor can be hot while fewer than hot_rows pointers remain
+        if open_count >= hot_rows:
+            linked = join_splitting_hot_keys(pointers, ahead, "anc", hot_rows)
+        else:
+            linked = pointers.join(ahead, "anc")
+        moved = linked.select(
             "id",
             F.col("a_status").alias("status"),
             F.when(F.col("a_status") == "open", F.col("a_anc")).alias("anc"),
