@@ -11,9 +11,10 @@ Two block sizes keep every array short. Ranges narrower than a /16 are keyed by
 the /24 blocks they touch (at most 257 copies each; a /24 block rarely meets more
 than a few ranges). Wider ranges are keyed by /16 block (at most 65,536 keys; such
 ranges are few). Every narrow range is narrower than every wide one, so a match
-at the /24 level always wins. Each table is broadcast once its size is checked;
-otherwise the lookup is an ordinary equi-join with adaptive skew handling. The
-fact rows are never multiplied.
+at the /24 level always wins. The tables are broadcast once their size is
+checked, and the lookup is then map-side. Beyond the bound, distinct addresses are
+looked up with shuffle joins and the answers joined back with hot addresses split
+into a broadcast join. The fact rows are never multiplied.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprints.functions.weblog import ipv4_number
+from footprints.operators.skew import join_splitting_hot_keys
 from footprints.session import row_count_at_most
 
 # Largest lookup table (in range entries, summed over blocks) that is broadcast.
@@ -37,13 +39,18 @@ RANGE_FIELDS = ["width", "range_id", "ip_start", "ip_end", "cca2", "cca3", "cn",
 
 @dataclass
 class RangeLookup:
-    """Block-keyed range arrays: ``narrow`` by /24 block, ``wide`` by /16 block."""
+    """Block-keyed range arrays: ``narrow`` by /24 block, ``wide`` by /16 block.
+
+    ``broadcast`` is true when both tables passed the size check and are marked for
+    broadcast.
+    """
 
     narrow: DataFrame
     wide: DataFrame
+    broadcast: bool = False
 
     def cache(self) -> RangeLookup:
-        return RangeLookup(self.narrow.cache(), self.wide.cache())
+        return RangeLookup(self.narrow.cache(), self.wide.cache(), self.broadcast)
 
 
 def usable_ranges(ranges: DataFrame) -> DataFrame:
@@ -91,29 +98,42 @@ def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> Range
     return RangeLookup(narrow=narrow, wide=wide)
 
 
-def _bounded(table: DataFrame, max_entries: int, max_rows: int) -> DataFrame:
+def _fits(table: DataFrame, max_entries: int, max_rows: int) -> bool:
     entries = table.select(F.coalesce(F.sum(F.size("ranges")), F.lit(0)).alias("n")).first()["n"]
-    if entries <= max_entries and row_count_at_most(table, max_rows):
-        return F.broadcast(table)
-    return table
+    return entries <= max_entries and row_count_at_most(table, max_rows)
 
 
 def broadcast_if_bounded(lookup: RangeLookup, max_entries: int = MAX_BROADCAST_ENTRIES) -> RangeLookup:
-    """Mark each table for broadcast when its entry count is within ``max_entries``."""
-    return RangeLookup(
-        narrow=_bounded(lookup.narrow, max_entries, max_entries),
-        wide=_bounded(lookup.wide, max_entries, 65536),
-    )
+    """Mark both tables for broadcast when each holds at most ``max_entries`` entries."""
+    if _fits(lookup.narrow, max_entries, max_entries) and _fits(lookup.wide, max_entries, 65536):
+        return RangeLookup(F.broadcast(lookup.narrow), F.broadcast(lookup.wide), broadcast=True)
+    return RangeLookup(lookup.narrow, lookup.wide, broadcast=False)
 
 
-def lookup_range(df: DataFrame, ip: Column, lookup: RangeLookup, out: str = "geo") -> DataFrame:
+def lookup_range(
+    df: DataFrame, ip: Column, lookup: RangeLookup, out: str = "geo", hot_rows: int = 1_000_000
+) -> DataFrame:
     """Add struct column ``out`` with the narrowest range containing ``ip`` (or NULL).
 
     The struct carries ``width, range_id, ip_start, ip_end, cca2, cca3, cn`` and
     ``known_country`` (true when the code has a row in the country table). Rows whose
-    address is not dotted IPv4 or lies in no usable range get NULL. Row count and
-    partitioning of ``df`` are unchanged when the tables are broadcast.
+    address is not dotted IPv4 or lies in no usable range get NULL.
+
+    With broadcast tables the lookup is map-side: row count and partitioning of
+    ``df`` are unchanged. Otherwise each distinct address is looked up once with
+    shuffle joins (a /24 block holds at most 256 addresses, so no key is hot) and
+    the answers are joined back to the rows by address, with addresses of at least
+    ``hot_rows`` rows joined by broadcast.
     """
+    if lookup.broadcast:
+        return _lookup_rows(df, ip, lookup, out)
+    with_ip = df.withColumn("_ip", ip)
+    addresses = with_ip.select("_ip").where(F.col("_ip").isNotNull()).distinct()
+    answers = _lookup_rows(addresses, F.col("_ip"), lookup, out)
+    return join_splitting_hot_keys(with_ip, answers, "_ip", hot_rows, "left").drop("_ip")
+
+
+def _lookup_rows(df: DataFrame, ip: Column, lookup: RangeLookup, out: str) -> DataFrame:
     keyed = (
         df.withColumn("_ipnum", ipv4_number(ip))
         .withColumn("_b24", F.shiftright("_ipnum", 8))

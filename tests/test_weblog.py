@@ -390,3 +390,20 @@ def test_cached_audience_reports_match_individual_reports(spark, odd_dir):
     assert rows_of(reports["os_audience"]) == rows_of(jobs.os_audience_report(spark, odd_dir))
     assert rows_of(reports["country_audience"]) == rows_of(jobs.country_audience_report(spark, odd_dir))
     assert rows_of(reports["requests_per_hour"]) == rows_of(jobs.requests_per_hour_report(spark, odd_dir))
+
+
+def test_lookup_without_broadcast_matches_broadcast(spark, odd_dir, expected_enriched):
+    from footprints.operators.geo import broadcast_if_bounded, prefix_table
+    from footprints.sources.country_file import first_country_per_code
+
+    countries = first_country_per_code(jobs.country_codes(spark, odd_dir).rows)
+    tables = prefix_table(jobs.read_table(spark, odd_dir, "ip_ranges"), countries)
+    shuffled = broadcast_if_bounded(tables, max_entries=0)
+    assert not shuffled.broadcast
+    parsed = jobs.parsed_log(spark, odd_dir)
+    assert_same_rows(ops.enrich_requests(parsed, shuffled, jobs.agent_rules(spark, odd_dir)), expected_enriched,
+                     ops.ENRICHED_COLUMNS)
+    broadcast = rows_of(lookup_range(parsed, F.col("ip1"), jobs.ip_prefixes(spark, odd_dir)).select("line_id", "geo"))
+    for hot_rows in (1_000_000, 5):
+        split = lookup_range(parsed, F.col("ip1"), shuffled, hot_rows=hot_rows).select("line_id", "geo")
+        assert rows_of(split) == broadcast
