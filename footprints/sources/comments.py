@@ -41,6 +41,8 @@ COMMENT_SCHEMA_DDL = (
 _MALFORMED = "__malformed_json__"
 _READ_FIELDS = TEXT_FIELDS + list(INTEGER_FIELDS) + ["created_utc"]
 _JSON_SCHEMA = ", ".join(f"`{name}` variant" for name in _READ_FIELDS) + f", `{_MALFORMED}` string"
+# strict JSON: single-quoted strings (accepted by Spark's reader by default) are malformed
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _MALFORMED, "allowSingleQuotes": "false"}
 
 
 def _json_type(value: Column) -> Column:
@@ -90,7 +92,7 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
                 F.struct(
                     F.col(id_col).alias("record_id"),
                     F.col(raw_col).alias("raw"),
-                    F.from_json(F.col(raw_col), _JSON_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}).alias("j"),
+                    F.from_json(F.col(raw_col), _JSON_SCHEMA, _JSON_OPTIONS).alias("j"),
                 )
             )
         )

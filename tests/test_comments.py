@@ -44,6 +44,7 @@ def test_scan_types_and_quarantine(spark):
         (7, '[1, 2]'),
         (8, '"just text"'),
         (9, ''),
+        (10, "{'id':'q'}"),
     ]
     scan = scan_comment_json(spark.createDataFrame(raw, "record_id bigint, raw string"))
     got = {r["record_id"]: r.asDict() for r in scan.rows.collect()}
@@ -53,7 +54,7 @@ def test_scan_types_and_quarantine(spark):
     assert (got[3]["id"], got[3]["created_utc"], got[3]["score"], got[3]["author"]) == (None, None, None, None)
     assert (got[4]["created_utc"], got[4]["year"], got[4]["score"]) == (-5, 1969, None)
     assert got[5]["body"] == "café \U0001F600" and got[5]["created_utc"] == 12
-    assert sorted(r["record_id"] for r in scan.quarantine.collect()) == [6, 7, 8, 9]
+    assert sorted(r["record_id"] for r in scan.quarantine.collect()) == [6, 7, 8, 9, 10]
 
 
 def test_comments_per_year(spark, odd_dir, odd_comments):
