@@ -50,6 +50,16 @@ def payload_state(payload: Column) -> Column:
     )
 
 
+def accept_duplicate_keys(df: DataFrame) -> DataFrame:
+    """Let payload parsing accept objects that repeat a key (the last value wins).
+
+    Such payloads are valid JSON; the setting is read when the parse expression is
+    planned, so it is set before any relay plan is built.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def topic_table(topics: DataFrame) -> DataFrame:
     if not row_count_at_most(topics, MAX_TOPICS):
         raise ValueError(f"channel-topic table holds more than {MAX_TOPICS} rows")
@@ -58,7 +68,7 @@ def topic_table(topics: DataFrame) -> DataFrame:
 
 def relay_records(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """``msg_id, topic, value`` for every relayed message (batch or stream)."""
-    routed = messages.join(topic_table(topics), "channel")
+    routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
     kept = routed.where(payload_state(F.col("payload")) == "ok")
     return kept.select("msg_id", "topic", F.encode(F.col("payload"), "UTF-8").alias("value"))
 
@@ -66,7 +76,7 @@ def relay_records(messages: DataFrame, topics: DataFrame) -> DataFrame:
 def dropped_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Messages the relay does not forward, with the reason."""
     known = topic_table(topics).select("channel", F.lit(True).alias("_known"))
-    tagged = messages.join(known, "channel", "left").select(
+    tagged = accept_duplicate_keys(messages).join(known, "channel", "left").select(
         "msg_id",
         "channel",
         "received_at",
@@ -134,7 +144,7 @@ def topic_volume(records_with_time: DataFrame, lateness: str = "3 hours") -> Dat
 
 
 def relayed_with_time(messages: DataFrame, topics: DataFrame) -> DataFrame:
-    routed = messages.join(topic_table(topics), "channel")
+    routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
     return routed.where(payload_state(F.col("payload")) == "ok").select("topic", "published_at")
 
 

@@ -78,7 +78,8 @@ def test_payload_states(spark):
     payloads = {None: "empty", "null": "empty", "{}": "empty", "[]": "empty", '""': "empty", "0": "empty",
                 "false": "empty", " { } ": "empty", '{"a":': "invalid_json", "not json": "invalid_json",
                 '{"a":1}': "ok", "[0]": "ok", '"x"': "ok", "1": "ok", "true": "ok", '{"t":"é ✓"}': "ok"}
-    df = spark.createDataFrame([(k,) for k in payloads], "payload string")
+    payloads['{"a":1,"a":2}'] = "ok"  # repeated keys are valid JSON
+    df = relay.accept_duplicate_keys(spark.createDataFrame([(k,) for k in payloads], "payload string"))
     got = {r["payload"]: r["s"] for r in df.select("payload", relay.payload_state(F.col("payload")).alias("s")).collect()}
     assert got == payloads
 
