@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 
 from footprints.functions.weblog import ipv4_number
 from footprints.operators.skew import join_splitting_hot_keys
-from footprints.session import row_count_at_most
+from footprints.session import bounded_broadcast, row_count_at_most
 
 # Largest lookup table (in range entries, summed over blocks) that is broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
 
+# Largest country table (one row per code) that is broadcast to the range rows.
+MAX_COUNTRY_ROWS = 100_000
+
 # Ranges at least this wide are keyed by /16 block, narrower ones by /24 block.
 WIDE_RANGE = 1 << 16
 
@@ -86,7 +89,8 @@ def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> Range
     )
     if countries is not None:
         known = countries.select("cca2", "cca3", "cn", F.lit(True).alias("known_country"))
-        ranges = ranges.join(F.broadcast(known), "cca2", "left")
+        # one row per code: broadcast once the row count is proven small
+        ranges = ranges.join(bounded_broadcast(known, MAX_COUNTRY_ROWS), "cca2", "left")
     else:
         ranges = (
             ranges.withColumn("cca3", F.lit(None).cast("string"))
