@@ -195,7 +195,9 @@ def preview(enriched: DataFrame, n: int = 10) -> DataFrame:
     return enriched.limit(n)
 
 
-def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10) -> DataFrame:
+def visitor_sessions(
+    enriched: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Split each visitor's requests into sessions at gaps longer than ``gap_minutes``.
 
     A plain window over each visitor would sort a crawler's whole history in one
@@ -210,12 +212,14 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
 
     ``bucket_minutes`` bounds the work per task: a crawler sending a third of all
     requests is split into one partition per ten minutes of its traffic, while the
-    per-visitor step sees at most one row per non-empty bucket.
+    per-visitor step sees at most one row per non-empty bucket. ``carry`` names
+    columns that are constant per visitor (such as its browser family); they are
+    kept in the output.
     """
     gap = gap_minutes * 60 * 1_000_000
     bucket = bucket_minutes * 60 * 1_000_000
     rows = enriched.where(F.col("event_time").isNotNull()).select(
-        "visitor_id", F.unix_micros("event_time").alias("t")
+        "visitor_id", *carry, F.unix_micros("event_time").alias("t")
     ).withColumn("b", F.floor(F.col("t") / F.lit(bucket)))
 
     in_bucket = Window.partitionBy("visitor_id", "b").orderBy("t")
@@ -243,7 +247,7 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
     rows = rows.join(buckets.select("visitor_id", "b", "first_start", "carried"), ["visitor_id", "b"])
     rows = rows.withColumn("session", F.greatest("latest_inner", "first_start", "carried"))
 
-    sessions = rows.groupBy("visitor_id", "session").agg(
+    sessions = rows.groupBy("visitor_id", *carry, "session").agg(
         F.min("t").alias("start_us"), F.max("t").alias("end_us"), F.count(F.lit(1)).alias("requests")
     )
     return sessions.select(
@@ -251,25 +255,25 @@ def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, bucket_minutes:
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
         "requests",
+        *carry,
     )
 
 
-def session_summary(sessions: DataFrame, enriched: DataFrame) -> DataFrame:
+def session_summary(enriched: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per browser family: count, mean requests and duration, single-request share.
 
     A visitor id is one (address, agent) pair, so each visitor has one browser
-    family; the family is attached by joining the sessions to one row per visitor.
+    family; it is carried through the session computation, with no join back.
     """
-    families = enriched.select("visitor_id", "browser_family").dropDuplicates(["visitor_id"])
-    durations = sessions.join(families, "visitor_id").select(
+    sessions = visitor_sessions(enriched, gap_minutes, carry=("browser_family",))
+    durations = sessions.select(
         "browser_family",
         "requests",
         (F.unix_micros("session_end") - F.unix_micros("session_start")).cast("double").alias("_us"),
     )
-    stats = durations.groupBy("browser_family").agg(
+    return durations.groupBy("browser_family").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("requests").alias("avg_requests"),
         (F.avg("_us") / 1_000_000).alias("avg_duration_seconds"),
         F.avg(F.when(F.col("requests") == 1, 1.0).otherwise(0.0)).alias("single_request_share"),
     )
-    return stats

@@ -241,8 +241,7 @@ def visitor_sessions_report(spark: SparkSession, data_dir: str, gap_minutes: int
 
 def session_summary_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Per browser family: sessions, mean requests and duration, share of one-request sessions."""
-    enriched = enriched_requests(spark, data_dir)
-    return ops.session_summary(ops.visitor_sessions(enriched, gap_minutes), enriched)
+    return ops.session_summary(enriched_requests(spark, data_dir), gap_minutes)
 
 
 # --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
