@@ -179,3 +179,33 @@ def geolocate_with_resolver(ips: DataFrame, resolver, ip_col: str = "ip", field:
 
     answered = ips.select(ip_col).mapInPandas(ask, "ip string, reply string")
     return answered.select("ip", F.get_json_object("reply", f"$.{field}").alias("cca2"))
+
+
+def register_resolver(spark, resolver, name: str = "country_of_address", field: str = "country") -> str:
+    """Make an injected lookup service callable by name from SQL: ``name(ip) -> cca2``.
+
+    The function is an Arrow-batched pandas UDF; ``resolver(ip)`` returns the
+    service's JSON reply and ``field`` is read from it. Apply it to distinct
+    addresses and join back, so each address is asked once.
+    """
+    import json
+
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    def answer(ip):
+        if ip is None:
+            return None
+        try:
+            reply = resolver(ip)
+            value = json.loads(reply).get(field) if reply else None
+        except Exception:  # an unreachable service or an unreadable reply leaves it unresolved
+            return None
+        return value if isinstance(value, str) else None
+
+    @pandas_udf("string")
+    def country_of(ips: pd.Series) -> pd.Series:
+        return ips.map(answer)
+
+    spark.udf.register(name, country_of)
+    return name
