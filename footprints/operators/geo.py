@@ -19,8 +19,10 @@ into a broadcast join. The fact rows are never multiplied.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,8 +167,6 @@ def geolocate_with_resolver(ips: DataFrame, resolver, ip_col: str = "ip", field:
     reply with ``get_json_object``. A failed or empty reply gives NULL. Use it on the
     distinct addresses and join the result back, so each address is asked once.
     """
-    import pandas as pd
-
     def ask(batches):
         for batch in batches:
             replies = []
@@ -188,11 +188,6 @@ def register_resolver(spark, resolver, name: str = "country_of_address", field:
     service's JSON reply and ``field`` is read from it. Apply it to distinct
     addresses and join back, so each address is asked once.
     """
-    import json
-
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     def answer(ip):
         if ip is None:
             return None
@@ -203,7 +198,7 @@ def register_resolver(spark, resolver, name: str = "country_of_address", field:
             return None
         return value if isinstance(value, str) else None
 
-    @pandas_udf("string")
+    @F.pandas_udf("string")
     def country_of(ips: pd.Series) -> pd.Series:
         return ips.map(answer)
 
