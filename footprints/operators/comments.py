@@ -9,7 +9,7 @@ turns into a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from footprints.functions.calendar import (
@@ -262,8 +262,7 @@ def thread_depth(
             F.when(F.col("parent_id").startswith("t3_"), F.lit(1)).alias("depth"),
         )
     )
-    state = _materialize(state, f"{work_dir}/step-0")
-    open_count = state.where(F.col("status") == "open").count()
+    state, open_count = _materialize(state, f"{work_dir}/step-0")
     for round_no in range(1, max_rounds + 1):
         if open_count == 0:
             break
@@ -290,8 +289,7 @@ def thread_depth(
             F.when(F.col("a_status") == "done", F.col("a_root")).alias("root_id"),
             F.when(F.col("a_status") == "done", F.col("dist") + F.col("a_depth")).alias("depth"),
         )
-        state = _materialize(settled.unionByName(moved), f"{work_dir}/step-{round_no}")
-        still_open = state.where(F.col("status") == "open").count()
+        state, still_open = _materialize(settled.unionByName(moved), f"{work_dir}/step-{round_no}")
         if still_open == open_count:
             break  # no comment resolved this round: the rest lead into loops
         open_count = still_open
@@ -306,10 +304,15 @@ def thread_depth(
 _STATE_SCHEMA = "id string, status string, anc string, dist int, root_id string, depth int"
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write one round's state and read it back, cutting the lineage."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(_STATE_SCHEMA).parquet(path)
+def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write one round's state and read it back, cutting the lineage.
+
+    The number of unresolved comments is observed while writing, so it costs no
+    extra pass over the state.
+    """
+    observed = Observation()
+    df.observe(observed, F.count_if(F.col("status") == "open").alias("open")).write.parquet(path)
+    return df.sparkSession.read.schema(_STATE_SCHEMA).parquet(path), int(observed.get["open"])
 
 
 def approx_length_quantiles(comments: DataFrame, accuracy: int = 10000) -> DataFrame:

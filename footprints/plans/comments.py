@@ -12,7 +12,8 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from footprints import sinks
 from footprints.operators import comments as ops
@@ -61,8 +62,11 @@ def convert_to_parquet(
     try:
         sinks.write_new_parquet(scan.rows, target, compression="gzip")
         if quarantine_path:
-            scan.quarantine.write.mode("overwrite").parquet(quarantine_path)
-            quarantined = spark.read.parquet(quarantine_path).count()
+            observed = Observation()
+            scan.quarantine.observe(observed, F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(
+                quarantine_path
+            )
+            quarantined = int(observed.get["lines"])
     finally:
         scan.parsed.unpersist()
     return Conversion(

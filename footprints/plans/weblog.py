@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footprints import sinks
@@ -91,12 +91,16 @@ def load_access_log(spark: SparkSession, data_dir: str, table: str = "access_log
     """Parse every line with the strict grammar and store the result as a table.
 
     Failed lines stay as all-NULL rows with their raw text in ``rejected_line``.
-    Returns the stored table and the counts of all lines and of failed lines.
+    Returns the stored table and the counts of all lines and of failed lines, which
+    are observed while the table is written (no second pass).
     """
     path = path or new_run_dir(spark, "access_log")
-    stored = sinks.replace_table(parsed_log(spark, data_dir, keep_rejected=True), table, path)
-    counts = stored.agg(F.count(F.lit(1)).alias("total"), F.count_if(~F.col("parsed")).alias("failed")).first()
-    return LoadedLog(stored, counts["total"], counts["failed"])
+    counts = Observation()
+    parsed = parsed_log(spark, data_dir, keep_rejected=True).observe(
+        counts, F.count(F.lit(1)).alias("total"), F.count_if(~F.col("parsed")).alias("failed")
+    )
+    stored = sinks.replace_table(parsed, table, path)
+    return LoadedLog(stored, int(counts.get["total"]), int(counts.get["failed"]))
 
 
 def access_log_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
