@@ -131,7 +131,8 @@ def lookup_range(
     the answers are joined back to the rows by address, with addresses of at least
     ``hot_rows`` rows joined by broadcast.
     """
-    if lookup.broadcast:
+    if lookup.broadcast or df.isStreaming:
+        # a stream joins each micro-batch to the static tables directly
         return _lookup_rows(df, ip, lookup, out)
     with_ip = df.withColumn("_ip", ip)
     addresses = with_ip.select("_ip").where(F.col("_ip").isNotNull()).distinct()

@@ -163,3 +163,18 @@ def test_null_to_empty(spark):
 
     df = spark.createDataFrame([("x",), (None,), ("",)], "s string")
     assert [r["v"] for r in df.select(null_to_empty(F.col("s")).alias("v")).collect()] == ["x", "", ""]
+
+
+def test_hourly_stream_with_unbroadcast_lookup(spark, odd_dir, scratch):
+    from footprints.operators.geo import broadcast_if_bounded, prefix_table
+    from footprints.sources.country_file import first_country_per_code
+
+    countries = first_country_per_code(log_jobs.country_codes(spark, odd_dir).rows)
+    tables = broadcast_if_bounded(prefix_table(read_table(spark, odd_dir, "ip_ranges"), countries), max_entries=0)
+    enriched = log_jobs.enriched_requests(spark, odd_dir).where(F.col("event_time").isNotNull())
+    expected = rows_of(enriched.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).count())
+    query, log = weblog.start_hourly_requests(
+        weblog.log_line_stream(spark, odd_dir, "weblog_lines.parquet"), tables, log_jobs.agent_rules(spark, odd_dir),
+        f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert rows_of(log.current(spark, weblog.HOURLY_SCHEMA), ["window_start", "requests"]) == expected
