@@ -20,47 +20,58 @@ from footprints.sources.tables import read_table
 
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per file element of the XML manifests."""
     return scan_manifests(read_table(spark, data_dir, "archive_manifests"))
 
 
 def manifest_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed file: manifest, position, name and its own size."""
     return manifest_entries(spark, data_dir)
 
 
 def manifest_size_classes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bzip2 archives with size in MB and size class at 3000 MB."""
     return ops.size_classes(manifest_entries(spark, data_dir))
 
 
 def archive_paths_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, flat file name and raw-store target of every listed archive."""
     return ops.archive_paths(manifest_size_classes_report(spark, data_dir))
 
 
 def distinct_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct archive name with its largest known size."""
     classified = manifest_size_classes_report(spark, data_dir)
     return ops.distinct_archives(ops.archive_paths(classified), classified)
 
 
 def manifest_by_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct archives, total MB, large and unknown-size counts per year."""
     return ops.manifest_by_year(distinct_archives(spark, data_dir))
 
 
 def large_archive_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries at or above 3000 MB, and entries without a size."""
     return ops.large_archive_count(manifest_size_classes_report(spark, data_dir))
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage listing table."""
     return read_table(spark, data_dir, "archive_listing")
 
 
 def dataset_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files and bytes per dataset of the storage listing."""
     return ops.dataset_bytes(listing(spark, data_dir))
 
 
 def conversion_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted bytes over raw archive bytes."""
     return ops.conversion_ratio(listing(spark, data_dir))
 
 
 def converted_years_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years of the converted dataset with file and byte counts."""
     return ops.converted_years(listing(spark, data_dir))
 
 

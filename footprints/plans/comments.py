@@ -26,11 +26,13 @@ from footprints.sources.tables import read_table, table_path
 
 
 def comment_scan(spark: SparkSession, data_dir: str) -> CommentScan:
+    """The comment archive scanned with the fixed schema, with its quarantine."""
     ensure_utc(spark)
     return scan_comment_json(spread_small_input(read_table(spark, data_dir, "comment_records")))
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed comments of the archive (lazy)."""
     return comment_scan(spark, data_dir).rows
 
 
@@ -91,22 +93,26 @@ def write_by_year(spark: SparkSession, data_dir: str, root: str) -> None:
 
 
 def partitioned_copy(spark: SparkSession, data_dir: str) -> str:
+    """Write the comments to a fresh year-partitioned dataset and return its root."""
     root = f"{new_run_dir(spark, 'comments_by_year')}/data"
     write_by_year(spark, data_dir, root)
     return root
 
 
 def comment_year_partitioning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one directory per UTC year and return the dataset read back."""
     root = partitioned_copy(spark, data_dir)
     return partitioned.read_partitioned(spark, root, COMMENT_SCHEMA_DDL).select(*COMMENT_COLUMNS)
 
 
 def comment_year_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a view per year and one for all years; return their row counts."""
     root = partitioned_copy(spark, data_dir)
     return partitioned.register_year_views(spark, root, "comments", COMMENT_SCHEMA_DDL)
 
 
 def read_one_year_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """The comments of one year, read from its partition only."""
     root = partitioned_copy(spark, data_dir)
     return partitioned.read_year(spark, root, year, COMMENT_SCHEMA_DDL).select(*COMMENT_COLUMNS)
 
@@ -114,6 +120,7 @@ def read_one_year_report(spark: SparkSession, data_dir: str, year: int = 2014) -
 def comment_years_union_report(
     spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2010, 2011, 2012)
 ) -> DataFrame:
+    """The comments of the listed years, stacked from single-year reads."""
     root = partitioned_copy(spark, data_dir)
     return partitioned.read_years(spark, root, list(years), COMMENT_SCHEMA_DDL).select(*COMMENT_COLUMNS)
 
@@ -121,22 +128,27 @@ def comment_years_union_report(
 # --- reports ----------------------------------------------------------------------------
 
 def comment_json_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed comments of the archive, one row per JSON object line."""
     return comments(spark, data_dir)
 
 
 def comments_per_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per UTC year."""
     return ops.comments_per_year(comments(spark, data_dir))
 
 
 def comments_per_weekday_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """Comments per UTC weekday of one year."""
     return ops.comments_per_weekday(comments(spark, data_dir), year)
 
 
 def high_score_by_day_hour_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """Comments scoring at least 1000 per Pacific weekday and hour of one year."""
     return ops.high_score_by_day_hour(comments(spark, data_dir), year)
 
 
 def activity_by_day_hour_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """All comments of one year per Pacific weekday and hour."""
     return ops.activity_by_day_hour(comments(spark, data_dir), year)
 
 
@@ -163,27 +175,33 @@ def popular_posts_table_report(
 
 
 def high_score_matrix_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """The high-score counts as a 7 x 24 weekday-by-hour matrix."""
     return reshape.day_hour_matrix(ops.high_score_by_day_hour(comments(spark, data_dir), year), "score_gt_1k")
 
 
 def unpivot_measures_report(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """The weekday-by-hour table melted into one row per measure."""
     grid = ops.high_score_by_day_hour(comments(spark, data_dir), year)
     return reshape.unpivot_measures(grid, ["day", "hour"], ["score_gt_1k"])
 
 
 def length_by_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean body length, its standard error and the count per score, 2010 to 2012."""
     return ops.length_by_score(comments(spark, data_dir))
 
 
 def top_communities_report(spark: SparkSession, data_dir: str, year: int = 2014, k: int = 20) -> DataFrame:
+    """The 20 communities with the most comments in one year."""
     return ops.top_communities(comments(spark, data_dir), year, k)
 
 
 def top_communities_by_year_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 most active communities of every year."""
     return ops.top_communities_by_year(comments(spark, data_dir), k)
 
 
 def reply_rate_by_controversy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply rates of controversial and other comments."""
     return ops.reply_rate_by_controversy(comments(spark, data_dir))
 
 
@@ -193,14 +211,17 @@ def reply_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_thread_depth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and top-level ancestor of every comment."""
     return ops.thread_depth(comments(spark, data_dir))
 
 
 def approx_comment_length_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile body length per community."""
     return ops.approx_length_quantiles(comments(spark, data_dir))
 
 
 def approx_community_authors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct authors per community."""
     return ops.approx_community_authors(comments(spark, data_dir))
 
 

@@ -36,11 +36,13 @@ def message_relay_report(spark: SparkSession, data_dir: str, sink: str = "parque
 
 
 def dropped_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages the relay does not forward, with the reason (unknown channel, invalid JSON, empty)."""
     ensure_utc(spark)
     return relay.dropped_messages(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "channel_topics"))
 
 
 def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str = "3 hours") -> DataFrame:
+    """Relayed messages per topic and minute of publication, counted by a watermarked stream."""
     ensure_utc(spark)
     run = new_run_dir(spark, "relay_topic_volume")
     messages = relay.feed_stream(spark, data_dir, "feed_messages.parquet")
@@ -52,6 +54,7 @@ def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str
 
 
 def stream_access_log_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the log lines as a stream into a Parquet log table, exactly once; returns the table."""
     ensure_utc(spark)
     run = new_run_dir(spark, "stream_access_log")
     lines = weblog.log_line_stream(spark, data_dir, "weblog_lines.parquet")
@@ -60,6 +63,7 @@ def stream_access_log_load_report(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_hourly_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched requests per UTC hour kept up to date by a stream; returns the final counts."""
     ensure_utc(spark)
     run = new_run_dir(spark, "stream_hourly_requests")
     lines = weblog.log_line_stream(spark, data_dir, "weblog_lines.parquet")

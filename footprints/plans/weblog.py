@@ -31,12 +31,14 @@ from footprints.sources.tables import read_table, table_path
 
 
 def parsed_log(spark: SparkSession, data_dir: str, keep_rejected: bool = False) -> DataFrame:
+    """Every raw log line parsed with the strict grammar (lazy)."""
     ensure_utc(spark)
     lines = spread_small_input(read_table(spark, data_dir, "weblog_lines"))
     return parse_access_log(lines, keep_rejected=keep_rejected)
 
 
 def country_codes(spark: SparkSession, data_dir: str):
+    """The country file parsed into rows, with the skipped lines."""
     return parse_country_lines(read_table(spark, data_dir, "country_lines"))
 
 
@@ -46,6 +48,7 @@ _LOOKUPS: dict[tuple, object] = {}
 
 
 def _version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """A cache key for input tables: application, folder, names and local file times."""
     stamps = []
     for name in names:
         path = table_path(data_dir, name)
@@ -65,6 +68,7 @@ def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True)
 
 
 def agent_rules(spark: SparkSession, data_dir: str) -> dict:
+    """The agent rule table loaded once per session and input version."""
     key = ("rules",) + _version(spark, data_dir, "agent_rules")
     if key not in _LOOKUPS:
         _LOOKUPS[key] = load_rules(read_table(spark, data_dir, "agent_rules"))
@@ -135,6 +139,7 @@ def audience_reports(spark: SparkSession, data_dir: str, k: int = 10) -> dict[st
 
 
 def access_log_enrich_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched request table and return it read back."""
     return build_request_table(spark, data_dir).select(*ops.ENRICHED_COLUMNS)
 
 
@@ -159,44 +164,54 @@ def access_log_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_time_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC instant of every line's log time; NULL for failed lines and bad times."""
     return parsed_log(spark, data_dir).select("line_id", parse_log_time(F.col("datetime")).alias("event_time"))
 
 
 def distinct_client_ips_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client address of a parsed line once."""
     return ops.distinct_client_ips(parsed_log(spark, data_dir))
 
 
 def country_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country rows (line number, name, alpha-2, alpha-3) from the country file."""
     return country_codes(spark, data_dir).rows
 
 
 def geolocate_ips_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alpha-2 code of each distinct client address from the range table, or NULL."""
     ips = ops.distinct_client_ips(parsed_log(spark, data_dir))
     return ops.geolocate(ips, ip_prefixes(spark, data_dir, with_countries=False))
 
 
 def ip_country_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses with a code present in the country file, with alpha-3 code and name."""
     ips = ops.distinct_client_ips(parsed_log(spark, data_dir))
     return ops.ip_country_names(ips, ip_prefixes(spark, data_dir))
 
 
 def distinct_agents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent string of the log once, NULL included."""
     return ops.distinct_agents(parsed_log(spark, data_dir))
 
 
 def classify_agents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser and OS family of each distinct agent string."""
     return ops.classify_agents(ops.distinct_agents(parsed_log(spark, data_dir)), agent_rules(spark, data_dir))
 
 
 def agents_per_browser_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct agent strings per browser family."""
     return ops.agents_per_browser(classify_agents_report(spark, data_dir))
 
 
 def request_dimensions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed requests with their agent labels and country, keeping the logged user field."""
     return ops.request_dimensions(parsed_log(spark, data_dir), ip_prefixes(spark, data_dir), agent_rules(spark, data_dir))
 
 
 def visitor_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor id and request count of each (address, agent) pair."""
     return ops.visitor_ids(parsed_log(spark, data_dir))
 
 
@@ -206,6 +221,7 @@ def browser_audience_report(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def os_audience_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top operating-system families by distinct visitors."""
     return ops.os_audience(enriched_requests(spark, data_dir), k)
 
 
@@ -219,14 +235,17 @@ def os_audience_export_report(
 
 
 def country_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per alpha-3 country code."""
     return ops.country_audience(enriched_requests(spark, data_dir))
 
 
 def approx_country_visitors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per country (HyperLogLog)."""
     return ops.approx_country_visitors(enriched_requests(spark, data_dir))
 
 
 def requests_per_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched requests per UTC hour of day."""
     return ops.requests_per_hour(enriched_requests(spark, data_dir))
 
 
@@ -236,10 +255,12 @@ def error_rate_by_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_requests_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any n rows of the enriched request table."""
     return ops.preview(enriched_requests(spark, data_dir), n)
 
 
 def visitor_sessions_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of every visitor, split at gaps longer than the given minutes."""
     return ops.visitor_sessions(enriched_requests(spark, data_dir), gap_minutes)
 
 
@@ -251,6 +272,7 @@ def session_summary_report(spark: SparkSession, data_dir: str, gap_minutes: int
 # --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 def _sql_fields() -> str:
+    """DuckDB SQL that parses every line with the same strict grammar."""
     pattern = STRICT_PATTERN.replace("'", "''")
     casts = {"int": "INTEGER", "bigint": "BIGINT"}
     names = ", ".join(f"'{name}'" for name, _ in LOG_FIELDS)
