@@ -21,6 +21,7 @@ _MAX_EPOCH = 253402300799
 
 
 def in_calendar_range(epoch_seconds: Column) -> Column:
+    """True for epoch seconds within years 1 to 9999."""
     return epoch_seconds.between(_MIN_EPOCH, _MAX_EPOCH)
 
 

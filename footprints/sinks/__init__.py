@@ -56,4 +56,5 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read headerless comma-separated files with a given schema."""
     return spark.read.schema(schema).option("header", "false").csv(path)

@@ -18,6 +18,7 @@ _HIDDEN_SEGMENT = r"(^|/)[_.]"
 
 
 def is_data_file(path: Column) -> Column:
+    """True for paths with no segment starting with '_' or '.'."""
     return ~path.rlike(_HIDDEN_SEGMENT)
 
 

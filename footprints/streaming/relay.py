@@ -61,6 +61,7 @@ def accept_duplicate_keys(df: DataFrame) -> DataFrame:
 
 
 def topic_table(topics: DataFrame) -> DataFrame:
+    """The channel-to-topic table, size-checked and marked for broadcast."""
     if not row_count_at_most(topics, MAX_TOPICS):
         raise ValueError(f"channel-topic table holds more than {MAX_TOPICS} rows")
     return F.broadcast(topics.select("channel", "topic").dropDuplicates(["channel"]))
@@ -144,6 +145,7 @@ def topic_volume(records_with_time: DataFrame, lateness: str = "3 hours") -> Dat
 
 
 def relayed_with_time(messages: DataFrame, topics: DataFrame) -> DataFrame:
+    """Topic and publication time of every relayed message (batch or stream)."""
     routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
     return routed.where(payload_state(F.col("payload")) == "ok").select("topic", "published_at")
 

@@ -23,6 +23,7 @@ HOURLY_SCHEMA = "window_start timestamp, requests bigint"
 
 
 def log_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``folder`` matching ``file_glob`` as log lines."""
     reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
