@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from footprints import sinks
 from footprints.operators import comments as ops
 from footprints.operators import reshape, topics
-from footprints.session import ensure_utc, new_run_dir, shared_dir, spread_small_input
+from footprints.session import new_run_dir, shared_dir, spread_small_input
 from footprints.sources import partitioned
 from footprints.sources.comments import COMMENT_COLUMNS, COMMENT_SCHEMA_DDL, CommentScan, scan_comment_json
 from footprints.sources.files import dataset_bytes_at
@@ -27,7 +27,6 @@ from footprints.sources.tables import read_table, table_path
 
 def comment_scan(spark: SparkSession, data_dir: str) -> CommentScan:
     """The comment archive scanned with the fixed schema, with its quarantine."""
-    ensure_utc(spark)
     return scan_comment_json(spread_small_input(read_table(spark, data_dir, "comment_records")))
 
 

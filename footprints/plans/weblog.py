@@ -24,7 +24,7 @@ from footprints.functions.weblog import parse_log_time
 from footprints.operators import weblog as ops
 from footprints.operators.agents import load_rules
 from footprints.operators.geo import RangeLookup, broadcast_if_bounded, lookup_range, prefix_table
-from footprints.session import ensure_utc, local_path, new_run_dir, spread_small_input
+from footprints.session import local_path, new_run_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
 from footprints.sources.tables import read_table, table_path
@@ -32,7 +32,6 @@ from footprints.sources.tables import read_table, table_path
 
 def parsed_log(spark: SparkSession, data_dir: str, keep_rejected: bool = False) -> DataFrame:
     """Every raw log line parsed with the strict grammar (lazy)."""
-    ensure_utc(spark)
     lines = spread_small_input(read_table(spark, data_dir, "weblog_lines"))
     return parse_access_log(lines, keep_rejected=keep_rejected)
 

@@ -82,15 +82,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
-
-    Results never depend on it (all time arithmetic here is on instants and
-    explicit zones), but it makes displayed and collected timestamps read as UTC.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a batch input over all task slots when it arrives in fewer partitions.
 
