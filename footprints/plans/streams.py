@@ -39,7 +39,7 @@ def dropped_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return relay.dropped_messages(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "channel_topics"))
 
 
-def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str = "3 hours") -> DataFrame:
+def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str = relay.ALLOWED_LATENESS) -> DataFrame:
     """Relayed messages per topic and minute of publication, counted by a watermarked stream."""
     run = new_run_dir(spark, "relay_topic_volume")
     messages = relay.feed_stream(spark, data_dir, "feed_messages.parquet")

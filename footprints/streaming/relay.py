@@ -134,8 +134,17 @@ def start_relay(
     raise ValueError(f"unknown sink {sink!r}; choose kafka, console, kafka+console or parquet")
 
 
-def topic_volume(records_with_time: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Relayed messages per topic per minute of publication, tolerating late arrivals."""
+# Messages may arrive up to three hours after publication; the watermark keeps a
+# margin over that so a message exactly three hours late is never dropped.
+ALLOWED_LATENESS = "4 hours"
+
+
+def topic_volume(records_with_time: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Relayed messages per topic per minute of publication, tolerating late arrivals.
+
+    State for a minute is dropped once the watermark (latest publication time seen
+    minus ``lateness``) passes it, so memory stays bounded on an endless feed.
+    """
     return (
         records_with_time.withWatermark("published_at", lateness)
         .groupBy("topic", F.window("published_at", "1 minute"))
@@ -151,7 +160,7 @@ def relayed_with_time(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def start_topic_volume(
-    messages: DataFrame, topics: DataFrame, path: str, checkpoint: str, lateness: str = "3 hours",
+    messages: DataFrame, topics: DataFrame, path: str, checkpoint: str, lateness: str = ALLOWED_LATENESS,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, UpdateLog]:
     """Maintain per-topic minute counts in an update log at ``path``."""

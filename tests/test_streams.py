@@ -178,3 +178,28 @@ def test_hourly_stream_with_unbroadcast_lookup(spark, odd_dir, scratch):
         f"{scratch}/out", f"{scratch}/ckpt")
     query.awaitTermination()
     assert rows_of(log.current(spark, weblog.HOURLY_SCHEMA), ["window_start", "requests"]) == expected
+
+
+def test_topic_volume_counts_messages_three_hours_late(spark, scratch):
+    import datetime as dt
+
+    topics = spark.createDataFrame([("geo-web-hits", "web_traffic")], "channel string, topic string")
+    noon = dt.datetime(2024, 4, 1, 12, 0, 30)
+    late = noon - dt.timedelta(hours=2, minutes=55)
+    landing = f"{scratch}/landing"
+    # made-up feed: the first file advances event time to noon, the second brings a late message
+    first = [(1, "geo-web-hits", '{"a":1}', noon, noon)]
+    second = [(2, "geo-web-hits", '{"a":2}', late, noon + dt.timedelta(minutes=1))]
+    spark.createDataFrame(first, relay.FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    spark.createDataFrame(second, relay.FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
+    stream = (
+        spark.readStream.schema(relay.FEED_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing)
+    )
+    query, log = relay.start_topic_volume(stream, topics, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    got = rows_of(log.current(spark, relay.VOLUME_SCHEMA), ["topic", "window_start", "messages"])
+    want = [("web_traffic", late.replace(second=0), 1), ("web_traffic", noon.replace(second=0), 1)]
+    assert got == sorted(want, key=repr)
