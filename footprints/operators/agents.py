@@ -9,21 +9,27 @@ agents contain ``Safari/``, Android agents contain ``Linux``).
 The rule table is configuration, so it is read once (after a size check) and
 compiled into one CASE expression per kind. The labels are then plain column
 expressions: they run inside whole-stage code generation on every row, with no
-join, no shuffle and no Python.
+join, no shuffle and no Python. Rule tables too large for a CASE chain are matched
+with an Aho-Corasick automaton per kind in Arrow batches, with the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footprints.session import row_count_at_most
 
 OTHER = "Other"
 KINDS = ("browser", "os")
 
-# A CASE chain stays fast to compile and evaluate well beyond real rule tables.
-MAX_RULES = 5000
+# Rule tables up to this size compile into CASE chains; larger ones are matched with
+# an Aho-Corasick automaton in Arrow batches, which gives the same labels.
+MAX_CASE_RULES = 5000
+
+# Rules are configuration read to the driver; beyond this size the table is not one.
+MAX_RULES = 1_000_000
 
 
 def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
@@ -50,6 +56,47 @@ def family_column(agent: Column, rules: list[tuple[str, str]]) -> Column:
 
 def add_families(df: DataFrame, agent: Column, rules: dict[str, list[tuple[str, str]]]) -> DataFrame:
     """Add ``browser_family`` and ``os_family`` columns labelling ``agent``."""
+    if max(len(rules.get(kind, [])) for kind in KINDS) > MAX_CASE_RULES:
+        return _families_by_automaton(df, agent, rules)
     return df.withColumn("browser_family", family_column(agent, rules.get("browser", []))).withColumn(
         "os_family", family_column(agent, rules.get("os", []))
     )
+
+
+def _families_by_automaton(df: DataFrame, agent: Column, rules: dict[str, list[tuple[str, str]]]) -> DataFrame:
+    """The same labels for very large rule tables, from one automaton per kind.
+
+    Each automaton finds every rule token occurring in an agent in one pass over
+    the text; the matching rule tried first (smallest priority) gives the family.
+    """
+    import pandas as pd
+
+    ordered = {kind: rules.get(kind, []) for kind in KINDS}
+    keyed = df.withColumn("_agent", agent)
+    schema = StructType(keyed.schema.fields + [StructField(f"{k}_family", StringType()) for k in KINDS])
+
+    def label(batches):
+        import ahocorasick
+
+        automata = {}
+        for kind, kind_rules in ordered.items():
+            automaton = ahocorasick.Automaton()
+            for order, (token, _) in enumerate(kind_rules):
+                if token and token not in automaton:
+                    automaton.add_word(token, order)
+            if len(automaton):
+                automaton.make_automaton()
+            automata[kind] = automaton
+
+        def family(text, kind):
+            if text is None or text in ("", "-") or not len(automata[kind]):
+                return OTHER
+            first = min((order for _, order in automata[kind].iter(text)), default=None)
+            return OTHER if first is None else ordered[kind][first][1]
+
+        for batch in batches:
+            for kind in KINDS:
+                batch[f"{kind}_family"] = [family(None if pd.isna(t) else t, kind) for t in batch["_agent"]]
+            yield batch
+
+    return keyed.mapInPandas(label, schema).drop("_agent")

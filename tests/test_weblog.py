@@ -407,3 +407,15 @@ def test_lookup_without_broadcast_matches_broadcast(spark, odd_dir, expected_enr
     for hot_rows in (1_000_000, 5):
         split = lookup_range(parsed, F.col("ip1"), shuffled, hot_rows=hot_rows).select("line_id", "geo")
         assert rows_of(split) == broadcast
+
+
+def test_large_rule_tables_use_the_automaton_with_the_same_labels(spark, odd_dir, monkeypatch):
+    from footprints.operators import agents
+
+    rules = jobs.agent_rules(spark, odd_dir)
+    agents_df = ops.distinct_agents(jobs.parsed_log(spark, odd_dir))
+    by_case = rows_of(ops.classify_agents(agents_df, rules))
+    monkeypatch.setattr(agents, "MAX_CASE_RULES", 0)
+    by_automaton = ops.classify_agents(agents_df, rules)
+    assert "MapInPandas" in plan_text(by_automaton)
+    assert rows_of(by_automaton) == by_case
