@@ -20,9 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Stored tables, stream checkpoints and lineage cuts go below it, so every
     executor can reach them and they survive the loss of any one machine. When the
-    setting is missing, a local session gets a fresh temporary folder (this is what
-    tests rely on); a cluster session must name one, since a machine-local folder
-    would not be visible to the other executors.
+    setting is missing, a local session gets a fresh temporary folder; a cluster
+    session must name one, since a machine-local folder would not be visible to the
+    other executors.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
@@ -37,7 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "object store) before running jobs that store tables or checkpoints."
             )
         configured = tempfile.mkdtemp(prefix="footprints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
@@ -48,6 +47,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/footprints/{label}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the path as Hadoop names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def store_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared folder and return it read back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation. The
+    folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    fs, hpath = _file_system(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):
@@ -59,9 +78,7 @@ def local_path(path: str) -> str | None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system of that path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
