@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footprints.llm import bpe, fingerprints, neardup, quality, secrets, sharding, toxicity
+from footprints.llm import bpe, fingerprints, neardup, quality, repeats, secrets, sharding, toxicity
 from footprints.llm.mixing import mix_sources
 from footprints.sources.tables import read_table
 
@@ -50,6 +50,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).drop("kept")
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, on which what was learned from the others is tested."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
