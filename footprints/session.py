@@ -53,18 +53,29 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+_stored: dict[DataFrame, str] = {}
+
+
 def store_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared folder and return it read back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation. The
-    folder is removed when the application ends.
+    folder is removed by ``drop_stored`` or when the application ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     fs, hpath = _file_system(spark, path)
     fs.deleteOnExit(hpath)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def drop_stored(table: DataFrame) -> None:
+    """Remove the folder of a table that ``store_table`` returned and nothing reads any more."""
+    fs, hpath = _file_system(table.sparkSession, _stored.pop(table))
+    fs.delete(hpath, True)
 
 
 def local_path(path: str) -> str | None:
