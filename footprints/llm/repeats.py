@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprints.llm.shingles import INVERSES, POWERS, scramble, text_slices
-from footprints.session import store_table
+from footprints.session import drop_stored, store_table
 
 LENGTH = 200
 ANCHOR = 50
@@ -142,13 +142,22 @@ def maximal_repeats(parts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.nd
 
 
 def compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among stretches (``anchor, content, bytes``) that come ordered by anchor."""
+    """What repeats cover of stretches (``anchor, content, bytes``) that come ordered by anchor."""
 
     def compared(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        found = [np.stack([part, start, start + size]) for size, part, start in maximal_repeats([r[1] for r in rows])]
-        part, start, stop = np.concatenate(found, axis=1) if found else np.zeros((3, 0), "i8")
-        names = np.array([r[0] for r in rows], "i8")[part]
-        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], names=["content", "first", "last"])
+        covered = [np.zeros(len(data) + 1, "i4") for _, data in rows]
+        for size, parts, starts in maximal_repeats([data for _, data in rows]):
+            for part, start in zip(parts.tolist(), starts.tolist(), strict=True):
+                covered[part][start] += 1
+                covered[part][start + size] -= 1
+        names, first, last = [], [], []
+        for (content, _), changes in zip(rows, covered, strict=True):
+            inside = np.cumsum(changes) > 0
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], inside)).astype("i1")))
+            names += [content] * (len(edges) // 2)
+            first += edges[::2].tolist()
+            last += edges[1::2].tolist()
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["content", "first", "last"])
 
     rows, size, last = [], 0, None
     for batch in batches:
@@ -175,12 +184,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 )
 
     found = store_table(docs.select("row_key", "text").mapInArrow(find, "row_key long, start int, size smallint, anchor long, content long"), "repeats-stretches")
-    met = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
-    shared = store_table(found.join(met.select("anchor", "differ"), "anchor"), "repeats-shared")
-    equal = shared.groupBy("content").agg(
-        F.count(F.lit(1)).alias("n"), F.max("differ").alias("differ"), F.min(F.struct("row_key", "start", "size", "anchor")).alias("one")
-    )
-    equal = store_table(equal, "repeats-contents")
+    met = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    shared = store_table(found.join(met, "anchor"), "repeats-shared")
+    drop_stored(found)
+    equal = shared.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "start", "size", "anchor")).alias("one"))
+    equal = store_table(equal.select("content", "n", "one.*"), "repeats-contents")
+    differ = equal.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +198,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["anchor", "content", "bytes"])
 
-    wanted = equal.where("differ").select("one.row_key", F.struct("one.start", "one.size", "one.anchor", "content").alias("place"))
-    wanted = wanted.groupBy("row_key").agg(F.collect_list("place").alias("places"))  # those of one text
-    pieces = docs.dropDuplicates(["row_key"]).join(wanted, "row_key").select("text", "places").mapInArrow(cut, "anchor long, content long, bytes binary")
+    wanted = equal.join(differ, "anchor").groupBy("row_key").agg(
+        F.collect_list(F.struct("start", "size", "anchor", "content")).alias("places"))  # those of one text
+    # the whole of docs is read here, so that its shuffle serves the caller's join as well
+    pieces = docs.join(wanted, "row_key").select(*docs.columns, "places").mapInArrow(cut, "anchor long, content long, bytes binary")
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(compare_stretches, "content long, first int, last int")
-    wholly = equal.where("n > 1").select("content", F.lit(0).alias("first"), F.col("one.size").cast("int").alias("last"))
+    wholly = equal.where("n > 1").select("content", F.lit(0).alias("first"), F.col("size").cast("int").alias("last"))
     repeats = partly.union(wholly).groupBy("content").agg(F.collect_set(F.struct("first", "last")).alias("spans"))  # within one stretch
     placed = shared.join(repeats, "content").select("row_key", "start", F.explode("spans").alias("span"))
     return placed.select("row_key", (F.col("start") + F.col("span.first")).alias("start"), (F.col("start") + F.col("span.last")).alias("stop"))
@@ -202,7 +212,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and ``kept`` (the bytes left) for every row of ``doc_id, text``."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(keyed).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))  # those of one text
+    spans = repeated_spans(keyed).groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))  # those of one text
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,5 +233,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    joined = keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans")
+    joined = keyed.join(spans, "row_key", "left").select(*keyed.columns, "spans")
     return joined.mapInArrow(strip, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
