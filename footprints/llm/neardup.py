@@ -8,6 +8,9 @@
    one a star around the member that meets most others, so pairs grow with the rows.
 4. Candidates are compared on their full shingle sets; a hub's set is sent once for
    ``STAR_ROWS`` partners. Links are joined into connected components.
+5. A star can miss links between its rays. So in each large bucket that still holds several
+   components, the members outside the largest one are compared with all others. Texts of
+   the bucket pass by ``STRAYS`` such members at a time.
 
 A pair at the threshold 0.85 shares no bucket with a chance of about 4 in 10 million.
 
@@ -32,6 +35,7 @@ BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
 SMALL_BUCKET = 8
 STAR_ROWS = 500
+STRAYS = 200
 LIKENESS = 85  # percent of the union that two sets must share
 DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -70,11 +74,15 @@ def row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """``hub, node`` for classes (``node, buckets``) that share a bucket."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, size, node`` for classes (``node, buckets``) that meet others in a bucket."""
     dealt = classes.select("node", F.explode("buckets").alias("bucket"))
     sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = store_table(dealt.join(sizes, "bucket"), "neardup-buckets")
+    return dealt.join(sizes, "bucket").select("bucket", "size", "node")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """``hub, node``: all pairs of small buckets and a star in each large one."""
     small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
     pairs = small.select(F.explode(F.flatten(F.transform("nodes", lambda a, i: F.transform(
         F.slice("nodes", i + 2, F.lit(SMALL_BUCKET)), lambda b: F.struct(a.alias("hub"), b.alias("node")))))).alias("pair")).select("pair.*")
@@ -85,26 +93,54 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``hub, node``) whose full shingle sets are alike; ``docs`` has ``node, text``."""
+def star_groups(pairs: DataFrame) -> DataFrame:
+    """Comparisons of each hub with its partners, as ``confirmed_links`` takes them."""
     parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / STAR_ROWS).cast("int").alias("parts"))
-    spread = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node")
-    heads = parts.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node"))
-    rows = docs.join(spread.union(heads), "node").withColumn("other", F.col("hub") != F.col("node"))
-    rows = rows.select("hub", "part", "other", "node", "text").repartition("hub", "part").sortWithinPartitions("hub", "part", "other")
+    partners = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), "parts").cast("int"), F.lit(True), "node", "node")
+    hubs = parts.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(False), "hub", "hub")
+    return partners.union(hubs).toDF("group", "part", "other", "node", "root")
+
+
+def stray_groups(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Comparisons of a bucket's members outside its largest component with all its members."""
+    placed = large.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    counts = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
+    parts = F.ceil((F.col("size") - F.col("most")) / STRAYS).cast("int")
+    placed = placed.join(mixed.where("size > most").select("bucket", "main", parts.alias("parts")), "bucket")
+    strays = placed.where("root <> main").select("bucket", F.pmod(F.xxhash64("node"), "parts").cast("int"), F.lit(False), "node", "root")
+    passing = placed.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(True), "node", "root")
+    return strays.union(passing).toDF("group", "part", "other", "node", "root")
+
+
+def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links ``a, b`` whose full shingle sets are alike.
+
+    In each (``group, part``) the nodes with ``other`` unset are held, and the others pass
+    by them one at a time; nodes with the same ``root`` are linked already. ``docs`` has
+    ``node, text``.
+    """
+    rows = docs.join(groups, "node").select("group", "part", "other", "node", "root", "text")
+    rows = rows.repartition("group", "part").sortWithinPartitions("group", "part", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, np.empty(0, "u8")
+        current, held = None, {}
         for batch in batches:
-            hubs, nodes = batch["hub"].to_pylist(), batch["node"].to_pylist()
             found = []
-            for hub, node, hashes in zip(hubs, nodes, shingle_sets(batch["text"]), strict=True):
-                if hub == node:
-                    current, held = hub, hashes
-                elif hub == current:
-                    both = len(np.intersect1d(held, hashes, assume_unique=True))
-                    if 100 * both >= LIKENESS * (len(held) + len(hashes) - both):
-                        found.append((hub, node))
+            values = (batch[c].to_pylist() for c in ("group", "part", "other", "node", "root"))
+            for group, part, other, node, root, hashes in zip(*values, shingle_sets(batch["text"]), strict=True):
+                if current != (group, part):
+                    current, held = (group, part), {}
+                if not other:
+                    held[node] = root, hashes
+                    continue
+                for head, (its_root, its_hashes) in held.items():
+                    sizes = sorted((len(its_hashes), len(hashes)))
+                    if its_root == root or 100 * sizes[0] < LIKENESS * sizes[1]:
+                        continue
+                    both = len(np.intersect1d(its_hashes, hashes, assume_unique=True))
+                    if 100 * both >= LIKENESS * (sum(sizes) - both):
+                        found.append((head, node))
             columns = np.array(found, "i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["a", "b"])
 
@@ -132,9 +168,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.min("row_key").alias("node"), F.min("doc_id").alias("least"), F.first("buckets").alias("buckets")
     )
     classes = store_table(classes, "neardup-classes")
-    pairs = store_table(candidate_pairs(classes.select("node", "buckets")), "neardup-pairs")
+    shared = store_table(shared_buckets(classes.select("node", "buckets")), "neardup-buckets")
     texts = keyed.select(F.col("row_key").alias("node"), "text")
-    roots = connected_components(confirmed_links(texts, pairs))
+    links = store_table(confirmed_links(texts, star_groups(store_table(candidate_pairs(shared), "neardup-pairs"))), "neardup-links")
+    roots = connected_components(links)
+    strays = store_table(stray_groups(shared.where(F.col("size") > SMALL_BUCKET), roots), "neardup-strays")
+    if not strays.isEmpty():
+        roots = connected_components(links.union(confirmed_links(texts, strays)))
     rooted = classes.join(roots, "node", "left").select("set_a", "set_b", "least", F.coalesce("root", "node").alias("root"))
     names = rooted.groupBy("root").agg(F.min("least").alias("component"))
     named = rooted.join(names, "root").select("set_a", "set_b", "component")
