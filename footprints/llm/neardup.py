@@ -35,7 +35,8 @@ BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
 SMALL_BUCKET = 8
 STAR_ROWS = 500
-STRAYS = 200
+STRAYS = 500
+LEAST_MATCH = 0.7  # share of equal bins, almost five standard errors below the threshold, that a comparison needs
 LIKENESS = 85  # percent of the union that two sets must share
 DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -121,26 +122,30 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     ``node, text``.
     """
     rows = docs.join(groups, "node").select("group", "part", "other", "node", "root", "text")
-    rows = rows.repartition("group", "part").sortWithinPartitions("group", "part", "other")
+    # a fixed number of tasks: comparing takes long for the few bytes that it reads
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "group", "part").sortWithinPartitions("group", "part", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, {}
+        current, held, sketches = None, [], None
         for batch in batches:
             found = []
             values = (batch[c].to_pylist() for c in ("group", "part", "other", "node", "root"))
             for group, part, other, node, root, hashes in zip(*values, shingle_sets(batch["text"]), strict=True):
                 if current != (group, part):
-                    current, held = (group, part), {}
+                    current, held, sketches = (group, part), [], None
                 if not other:
-                    held[node] = root, hashes
+                    held.append((node, root, hashes))
                     continue
-                for head, (its_root, its_hashes) in held.items():
-                    sizes = sorted((len(its_hashes), len(hashes)))
-                    if its_root == root or 100 * sizes[0] < LIKENESS * sizes[1]:
-                        continue
-                    both = len(np.intersect1d(its_hashes, hashes, assume_unique=True))
-                    if 100 * both >= LIKENESS * (sum(sizes) - both):
-                        found.append((head, node))
+                near = held
+                if len(held) > 2:  # one look at all sketches spares most comparisons of sets
+                    sketches = np.stack([signature(h[2]) for h in held]) if sketches is None else sketches
+                    near = [held[i] for i in np.flatnonzero((sketches == signature(hashes)).mean(axis=1) >= LEAST_MATCH)]
+                for head, its_root, its_hashes in near:
+                    if its_root != root:
+                        both = len(np.intersect1d(its_hashes, hashes, assume_unique=True))
+                        if 100 * both >= LIKENESS * (len(its_hashes) + len(hashes) - both):
+                            found.append((head, node))
             columns = np.array(found, "i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["a", "b"])
 
