@@ -35,7 +35,7 @@ BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
 SMALL_BUCKET = 8
 STAR_ROWS = 500
-STRAYS = 500
+STRAYS = 100
 LEAST_MATCH = 0.7  # share of equal bins, almost five standard errors below the threshold, that a comparison needs
 LIKENESS = 85  # percent of the union that two sets must share
 DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -103,15 +103,20 @@ def star_groups(pairs: DataFrame) -> DataFrame:
 
 
 def stray_groups(large: DataFrame, roots: DataFrame) -> DataFrame:
-    """Comparisons of a bucket's members outside its largest component with all its members."""
+    """Comparisons of members outside their bucket's largest component with all its members.
+
+    Buckets with the same largest component are taken together, so that a pair which
+    meets in many of them is compared once.
+    """
     placed = large.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     counts = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
-    parts = F.ceil((F.col("size") - F.col("most")) / STRAYS).cast("int")
-    placed = placed.join(mixed.where("size > most").select("bucket", "main", parts.alias("parts")), "bucket")
-    strays = placed.where("root <> main").select("bucket", F.pmod(F.xxhash64("node"), "parts").cast("int"), F.lit(False), "node", "root")
-    passing = placed.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(True), "node", "root")
-    return strays.union(passing).toDF("group", "part", "other", "node", "root")
+    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    members = placed.join(mixed.select("bucket", "main"), "bucket").select("main", "node", "root").distinct()
+    strays = members.where("root <> main")
+    parts = strays.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / STRAYS).cast("int").alias("parts"))
+    held = strays.join(parts, "main").select("main", F.pmod(F.xxhash64("node"), "parts").cast("int"), F.lit(False), "node", "root")
+    passing = members.join(parts, "main").select("main", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(True), "node", "root")
+    return held.union(passing).toDF("group", "part", "other", "node", "root")
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:

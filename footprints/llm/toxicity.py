@@ -154,12 +154,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
 
         seen = chosen.mapInPandas(measure, "words long, best double, toxic int").toPandas()
         clean = seen[(seen.toxic == 0) & (seen.words > 0) & (seen.best > 0)]
-        # a clean text's best score, less log(length) / rate, follows a Gumbel law
-        scale = 1.0
-        for _ in range(20):
-            rest = clean.best - scale * np.log(clean.words)
-            scale = float(np.clip(rest.std() * math.sqrt(6) / math.pi, 0.2, 5.0)) if len(clean) > 10 else 1.0
-        location = float((clean.best - scale * np.log(clean.words)).mean() - np.euler_gamma * scale) if len(clean) > 10 else 0.0
+        if len(clean) > 10:
+            # a clean text's best score, less log(length) * scale, follows a Gumbel law
+            scale = 1.0
+            for _ in range(20):
+                rest = clean.best - scale * np.log(clean.words)
+                scale = float(np.clip(rest.std() * math.sqrt(6) / math.pi, 0.2, 5.0))
+            location = float((clean.best - scale * np.log(clean.words)).mean() - np.euler_gamma * scale)
+        else:  # hardly any passage scores in all the clean texts together
+            scale, location = 1.0, -math.log(max(1, seen.words[seen.toxic == 0].sum()))
         second = ToxicityModel(scores, scale, location)
 
         def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
