@@ -9,6 +9,8 @@ turns into a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -224,7 +226,7 @@ def latest_copy_per_id_with_time(comments: DataFrame) -> DataFrame:
 
 
 def thread_depth(
-    comments: DataFrame, work_dir: str | None = None, max_rounds: int = 64, hot_rows: int = 1_000_000
+    comments: DataFrame, work_dir: str | None = None, hot_rows: int = 1_000_000
 ) -> DataFrame:
     """Depth in its reply thread and top-level ancestor of every comment.
 
@@ -263,7 +265,7 @@ def thread_depth(
         )
     )
     state, open_count = _materialize(state, f"{work_dir}/step-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if open_count == 0:
             break
         settled = state.where(F.col("status") != "open")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footprints.plans.weblog import agent_rules, ip_prefixes
-from footprints.session import new_run_dir
+from footprints.session import is_folder, new_run_dir
 from footprints.sources.access_log import LOG_COLUMNS
-from footprints.sources.tables import read_table
+from footprints.sources.tables import read_table, table_path
 from footprints.streaming import relay, weblog
 
 LOG_SCHEMA = (
@@ -24,10 +24,16 @@ LOG_SCHEMA = (
 )
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, which is a single file or a folder of part files."""
+    path = table_path(data_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def message_relay_report(spark: SparkSession, data_dir: str, sink: str = "parquet") -> DataFrame:
     """Relay the feed to its topics; returns the relayed records (file sink)."""
     run = new_run_dir(spark, "message_relay")
-    messages = relay.feed_stream(spark, data_dir, "feed_messages.parquet")
+    messages = relay.feed_stream(spark, *table_files(spark, data_dir, "feed_messages"))
     records = relay.relay_records(messages, read_table(spark, data_dir, "channel_topics"))
     query = relay.start_relay(records, sink, f"{run}/checkpoint", path=f"{run}/out")
     query.awaitTermination()
@@ -42,7 +48,7 @@ def dropped_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str = relay.ALLOWED_LATENESS) -> DataFrame:
     """Relayed messages per topic and minute of publication, counted by a watermarked stream."""
     run = new_run_dir(spark, "relay_topic_volume")
-    messages = relay.feed_stream(spark, data_dir, "feed_messages.parquet")
+    messages = relay.feed_stream(spark, *table_files(spark, data_dir, "feed_messages"))
     query, log = relay.start_topic_volume(
         messages, read_table(spark, data_dir, "channel_topics"), f"{run}/out", f"{run}/checkpoint", lateness
     )
@@ -53,7 +59,7 @@ def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str
 def stream_access_log_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log lines as a stream into a Parquet log table, exactly once; returns the table."""
     run = new_run_dir(spark, "stream_access_log")
-    lines = weblog.log_line_stream(spark, data_dir, "weblog_lines.parquet")
+    lines = weblog.log_line_stream(spark, *table_files(spark, data_dir, "weblog_lines"))
     weblog.start_log_load(lines, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(LOG_SCHEMA).parquet(f"{run}/out").select(*LOG_COLUMNS)
 
@@ -61,7 +67,7 @@ def stream_access_log_load_report(spark: SparkSession, data_dir: str) -> DataFra
 def stream_hourly_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched requests per UTC hour kept up to date by a stream; returns the final counts."""
     run = new_run_dir(spark, "stream_hourly_requests")
-    lines = weblog.log_line_stream(spark, data_dir, "weblog_lines.parquet")
+    lines = weblog.log_line_stream(spark, *table_files(spark, data_dir, "weblog_lines"))
     query, log = weblog.start_hourly_requests(
         lines, ip_prefixes(spark, data_dir), agent_rules(spark, data_dir), f"{run}/out", f"{run}/checkpoint"
     )

@@ -93,6 +93,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in its file system."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
     return df.limit(bound + 1).count() <= bound

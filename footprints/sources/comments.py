@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footprints.functions.json import is_one_json_value
 from footprints.functions.calendar import utc_year
 
 TEXT_FIELDS = ["id", "author", "subreddit", "body", "parent_id", "link_id"]
@@ -97,7 +98,7 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
             )
         )
     )
-    is_object = F.col("j").isNotNull() & F.col(f"j.{_MALFORMED}").isNull()
+    is_object = F.col("j").isNotNull() & F.col(f"j.{_MALFORMED}").isNull() & is_one_json_value(F.col("raw"))
     created = _epoch_seconds(F.col("j.created_utc"))
     typed = parsed.select(
         "record_id",

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 _SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
+def _strip(field: Column) -> Column:
+    """The field without white space of any kind around it."""
+    return F.regexp_replace(field, r"^\s+|\s+\z", "")
+
+
 def _unquote(field: Column) -> Column:
-    trimmed = F.trim(field)
+    trimmed = _strip(field)
     quoted = trimmed.rlike(r'^"[\s\S]*"\z') & (F.length(trimmed) >= 2)
     inner = F.regexp_replace(F.substring(trimmed, 2, F.length(trimmed) - 2), '""', '"')
-    return F.when(quoted, F.trim(inner)).otherwise(trimmed)
+    return F.when(quoted, _strip(inner)).otherwise(trimmed)
 
 
 @dataclass
@@ -45,7 +50,7 @@ def parse_country_lines(lines: DataFrame, line_no_col: str = "line_no", line_col
         F.coalesce(F.col(line_no_col) == header_no, F.lit(False)).alias("is_header"),
         F.split(F.col(line_col), _SPLIT_OUTSIDE_QUOTES, -1).alias("fields"),
     )
-    blank = F.trim(F.regexp_replace("line", r"\s", "")) == ""
+    blank = _strip(F.regexp_replace("line", r"\s", "")) == ""
     usable = ~F.col("is_header") & ~blank & (F.size("fields") == 3)
     rows = marked.where(usable).select(
         "line_no",

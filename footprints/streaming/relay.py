@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footprints.session import row_count_at_most
+from footprints.functions.json import is_one_json_value
+from footprints.session import bounded_broadcast
 from footprints.streaming.sinks import UpdateLog
 
 FEED_SCHEMA = "msg_id bigint, channel string, payload string, published_at timestamp, received_at timestamp"
@@ -27,7 +28,7 @@ VOLUME_SCHEMA = "topic string, window_start timestamp, messages bigint"
 # JSON texts of the values treated as an empty message.
 EMPTY_JSON = ["null", "{}", "[]", '""', "0", "false"]
 
-MAX_TOPICS = 100_000
+BROADCAST_TOPICS = 100_000
 
 
 def _parsed(payload: Column) -> Column:
@@ -44,7 +45,7 @@ def payload_state(payload: Column) -> Column:
     )
     return (
         F.when(payload.isNull(), F.lit("empty"))
-        .when(value.isNull(), F.lit("invalid_json"))
+        .when(value.isNull() | ~is_one_json_value(payload), F.lit("invalid_json"))
         .when(empty, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
@@ -61,10 +62,8 @@ def accept_duplicate_keys(df: DataFrame) -> DataFrame:
 
 
 def topic_table(topics: DataFrame) -> DataFrame:
-    """The channel-to-topic table, size-checked and marked for broadcast."""
-    if not row_count_at_most(topics, MAX_TOPICS):
-        raise ValueError(f"channel-topic table holds more than {MAX_TOPICS} rows")
-    return F.broadcast(topics.select("channel", "topic").dropDuplicates(["channel"]))
+    """The channel-to-topic table, marked for broadcast while it is small."""
+    return bounded_broadcast(topics.select("channel", "topic").dropDuplicates(["channel"]), BROADCAST_TOPICS)
 
 
 def relay_records(messages: DataFrame, topics: DataFrame) -> DataFrame:
