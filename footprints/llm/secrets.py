@@ -19,6 +19,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -49,20 +50,21 @@ def looks_random(value: str) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= 3.5
 
 
-def near(part: Span, others: list[Span], starts: list[int], longest: int) -> bool:
-    """Whether one of ``others`` (by start) lies in the scope of ``part`` without sharing text with it."""
-    i = bisect_left(starts, part[1] - SCOPE - longest)
-    while i < len(others) and others[i][1] <= part[2] + SCOPE:
-        if others[i][2] >= part[1] - SCOPE and (others[i][2] <= part[1] or others[i][1] >= part[2]):
-            return True
-        i += 1
-    return False
+def link_parts(parts: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``parts`` that have one of ``others`` in their scope, without sharing text with it."""
+    starts, stops = sorted(o[1] for o in others), sorted(o[2] for o in others)
 
+    def within(places: list[int], low: int, high: int) -> bool:
+        i = bisect_left(places, low)
+        return i < len(places) and places[i] <= high
 
-def link_parts(parts: list[Span], others: list[Span]) -> list[Span]:
-    """Those of ``parts`` that have one of ``others`` in their scope."""
-    starts, longest = [o[1] for o in others], max((o[2] - o[1] for o in others), default=0)
-    return [p for p in parts if near(p, others, starts, longest)]
+    return [p for p in parts if within(stops, p[1] - SCOPE, p[1]) or within(starts, p[2], p[2] + SCOPE)]
+
+
+def apart(parts: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``parts`` that share no text with any of ``others``, which are ordered by start."""
+    starts, reach = [o[1] for o in others], [0, *accumulate((o[2] for o in others), max)]
+    return [p for p in parts if reach[bisect_left(starts, p[2])] <= p[1]]
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -78,9 +80,7 @@ def find_secrets(text: str | None) -> list[Span]:
         by_start = sorted(found, key=lambda s: s[1])
         taken = [s for s in by_start if s[0] != "access"]
         random = [("secret", *m.span()) for m in RANDOM.finditer(text) if looks_random(m[0])]
-        random = [r for r in random if not any(r[1] < s[2] and s[1] < r[2] for s in by_start)]
-        secrets = sorted(taken + random, key=lambda s: s[1])
-        names = sorted(identifiers + keys, key=lambda s: s[1])
+        secrets, names = taken + apart(random, by_start), identifiers + keys
         linked_names, linked_secrets = link_parts(names, secrets), link_parts(secrets, names)
         endpoints = link_parts([("endpoint", *m.span()) for m in ENDPOINT.finditer(text)], linked_names)
         found += [s for s in linked_names + linked_secrets if s[0] not in CERTAIN] + link_parts(endpoints, linked_secrets)
