@@ -6,97 +6,35 @@ the agent (case-sensitive substring) wins, and no match gives ``Other``. Order
 matters because tokens overlap (Edge and Opera agents contain ``Chrome/``, Chrome
 agents contain ``Safari/``, Android agents contain ``Linux``).
 
-The rule table is configuration, so it is read once (after a size check) and
-compiled into one CASE expression per kind. The labels are then plain column
-expressions: they run inside whole-stage code generation on every row, with no
-join, no shuffle and no Python. Rule tables too large for a CASE chain are matched
-with an Aho-Corasick automaton per kind in Arrow batches, with the same result.
+The rules of a kind are one sorted array value, read by a scalar subquery when the
+query runs, so a replaced rule table takes effect at once. The labels are column
+expressions over it: no join, no shuffle of the agents and no Python.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from footprints.session import row_count_at_most
 
 OTHER = "Other"
-KINDS = ("browser", "os")
-
-# Rule tables up to this size compile into CASE chains; larger ones are matched with
-# an Aho-Corasick automaton in Arrow batches, which gives the same labels.
-MAX_CASE_RULES = 5000
-
-# Rules are configuration read to the driver; beyond this size the table is not one.
-MAX_RULES = 1_000_000
 
 
-def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Rules per kind as ``(token, family)`` pairs in the order they are tried."""
-    if not row_count_at_most(rules, MAX_RULES):
-        raise ValueError(f"agent rule table holds more than {MAX_RULES} rules")
-    ordered = rules.select("kind", "priority", "rule_id", "token", "family").orderBy("kind", "priority", "rule_id")
-    by_kind: dict[str, list[tuple[str, str]]] = {kind: [] for kind in KINDS}
-    for row in ordered.collect():
-        if row["token"] is None or row["family"] is None:
-            continue
-        by_kind.setdefault(row["kind"], []).append((row["token"], row["family"]))
-    return by_kind
+def ordered_rules(rules: DataFrame, kind: str) -> Column:
+    """The usable rules of a kind as one array, in the order in which they are tried."""
+    usable = rules.where((F.col("kind") == kind) & F.col("token").isNotNull() & F.col("family").isNotNull())
+    return usable.agg(F.sort_array(F.collect_list(F.struct("priority", "rule_id", "token", "family")))).scalar()
 
 
-def family_column(agent: Column, rules: list[tuple[str, str]]) -> Column:
-    """The family of the first rule whose token occurs in ``agent``, else 'Other'."""
-    unknown = agent.isNull() | (agent == "") | (agent == "-")
-    expr = F.when(unknown, F.lit(OTHER))
-    for token, family in rules:
-        expr = expr.when(agent.contains(F.lit(token)), F.lit(family))
-    return expr.otherwise(F.lit(OTHER))
+def family_column(agent: Column, rules: Column) -> Column:
+    """The family of the first of ``ordered_rules`` whose token occurs in ``agent``, else 'Other'."""
+    first = F.get(F.filter(rules, lambda rule: agent.contains(rule["token"])), 0)
+    return F.coalesce(F.when(~agent.isin("", "-"), first["family"]), F.lit(OTHER))
 
 
-def add_families(df: DataFrame, agent: Column, rules: dict[str, list[tuple[str, str]]]) -> DataFrame:
+def add_families(df: DataFrame, agent: Column, rules: DataFrame) -> DataFrame:
     """Add ``browser_family`` and ``os_family`` columns labelling ``agent``."""
-    if max(len(rules.get(kind, [])) for kind in KINDS) > MAX_CASE_RULES:
-        return _families_by_automaton(df, agent, rules)
-    return df.withColumn("browser_family", family_column(agent, rules.get("browser", []))).withColumn(
-        "os_family", family_column(agent, rules.get("os", []))
-    )
-
-
-def _families_by_automaton(df: DataFrame, agent: Column, rules: dict[str, list[tuple[str, str]]]) -> DataFrame:
-    """The same labels for very large rule tables, from one automaton per kind.
-
-    Each automaton finds every rule token occurring in an agent in one pass over
-    the text; the matching rule tried first (smallest priority) gives the family.
-    """
-    import pandas as pd
-
-    ordered = {kind: rules.get(kind, []) for kind in KINDS}
-    keyed = df.withColumn("_agent", agent)
-    schema = StructType(keyed.schema.fields + [StructField(f"{k}_family", StringType()) for k in KINDS])
-
-    def label(batches):
-        import ahocorasick
-
-        automata = {}
-        for kind, kind_rules in ordered.items():
-            automaton = ahocorasick.Automaton()
-            for order, (token, _) in enumerate(kind_rules):
-                if token and token not in automaton:
-                    automaton.add_word(token, order)
-            if len(automaton):
-                automaton.make_automaton()
-            automata[kind] = automaton
-
-        def family(text, kind):
-            if text is None or text in ("", "-") or not len(automata[kind]):
-                return OTHER
-            first = min((order for _, order in automata[kind].iter(text)), default=None)
-            return OTHER if first is None else ordered[kind][first][1]
-
-        for batch in batches:
-            for kind in KINDS:
-                batch[f"{kind}_family"] = [family(None if pd.isna(t) else t, kind) for t in batch["_agent"]]
-            yield batch
-
-    return keyed.mapInPandas(label, schema).drop("_agent")
+    kinds = ("browser", "os")
+    # higher-order functions take no subquery, so the rules become columns first
+    ruled = df.withColumns({f"_{kind}_rules": ordered_rules(rules, kind) for kind in kinds})
+    labelled = ruled.withColumns({f"{kind}_family": family_column(agent, F.col(f"_{kind}_rules")) for kind in kinds})
+    return labelled.drop(*(f"_{kind}_rules" for kind in kinds))

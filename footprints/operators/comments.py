@@ -241,8 +241,8 @@ def thread_depth(
     lost executor only costs the current round.
 
     A comment with millions of direct replies is a hot key on the pointer side of
-    the join. Ancestors pointed at by at least ``hot_rows`` comments are joined by
-    broadcasting their single state row, so no task receives a whole hot thread.
+    the join. The pointers to such an ancestor are dealt into parts of about ``hot_rows``,
+    so no task receives a whole hot thread.
     """
     spark = comments.sparkSession
     work_dir = work_dir or new_run_dir(spark, "thread_depth")
@@ -250,7 +250,8 @@ def thread_depth(
     parent = _parent_comment_id(F.col("parent_id"))
     known = unique.select(F.col("id").alias("anc"), F.lit(True).alias("anc_exists"))
     state = (
-        unique.withColumn("anc", parent)
+        # comments without a parent get a key each that matches nothing, so they spread over all tasks
+        unique.withColumn("anc", F.coalesce(parent, F.concat(F.lit("_"), "id")))
         .join(known, "anc", "left")
         .select(
             "id",

@@ -8,8 +8,8 @@ or when the size is unknown) and whether it must be copied at all:
 * ``skipped``: the store already holds the target with exactly the known size.
 
 The remaining files are copied on the executors with ``mapInPandas``. Small files
-are packed many to a task; large files are spread one per task so a multi-GB copy
-never queues behind others. The copy itself is an injected, picklable callable,
+are dealt out to tasks by size; each large file has a task of its own, so a multi-GB
+copy never queues behind others. The copy itself is an injected, picklable callable,
 which publishes atomically (temporary name, size check, rename) so a retried task
 or a rerun never exposes a partial file, and reports success or an error message.
 Every file gets one receipt row, failures included.
@@ -21,9 +21,10 @@ import os
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footprints.operators.archives import BYTES_PER_MB, LARGE_FILE_MB
@@ -38,13 +39,41 @@ class LocalCopier:
     """Copy ``<source_root>/<fname>`` to ``<store_root>/<target>`` on a shared file system.
 
     The bytes go to a hidden temporary name first and are renamed into place only
-    when the copy is complete and has the expected size.
+    when the copy is complete and has the expected size. Files of the large route are
+    copied in parts of ``part_bytes``, several at a time.
     """
 
-    def __init__(self, source_root: str, store_root: str, chunk_bytes: int = 8 << 20):
+    PARTS_AT_ONCE = 4
+
+    def __init__(self, source_root: str, store_root: str, chunk_bytes: int = 8 << 20, part_bytes: int = 256 << 20):
         self.source_root = source_root
         self.store_root = store_root
         self.chunk_bytes = chunk_bytes
+        self.part_bytes = part_bytes
+
+    def _copy_whole(self, source: str, temporary: str) -> None:
+        with open(source, "rb") as src, open(temporary, "wb") as dst:
+            shutil.copyfileobj(src, dst, self.chunk_bytes)
+
+    def _copy_in_parts(self, source: str, temporary: str) -> None:
+        size = os.path.getsize(source)
+        with open(temporary, "wb") as dst:
+            dst.truncate(size)
+
+        def copy_part(first: int) -> None:
+            left = min(self.part_bytes, size - first)
+            with open(source, "rb") as src, open(temporary, "r+b") as dst:
+                src.seek(first)
+                dst.seek(first)
+                while left:
+                    data = src.read(min(self.chunk_bytes, left))
+                    if not data:
+                        raise OSError(f"source ends {left} bytes early")
+                    dst.write(data)
+                    left -= len(data)
+
+        with ThreadPoolExecutor(self.PARTS_AT_ONCE) as pool:
+            list(pool.map(copy_part, range(0, size, self.part_bytes)))
 
     def __call__(self, fname: str, target: str, expected_size: int | None, route: str) -> str | None:
         source = os.path.join(self.source_root, fname)
@@ -53,8 +82,7 @@ class LocalCopier:
         temporary = os.path.join(folder, f".{os.path.basename(final)}.{uuid.uuid4().hex}.part")
         try:
             os.makedirs(folder, exist_ok=True)
-            with open(source, "rb") as src, open(temporary, "wb") as dst:
-                shutil.copyfileobj(src, dst, self.chunk_bytes)
+            (self._copy_in_parts if route == "large" else self._copy_whole)(source, temporary)
             written = os.path.getsize(temporary)
             if expected_size is not None and written != expected_size:
                 os.remove(temporary)
@@ -110,23 +138,34 @@ def _copy_batches(copier: Copier) -> Callable[[Iterator[pd.DataFrame]], Iterator
     return run
 
 
-def run_ingest(plan: DataFrame, copier: Copier, large_tasks: int | None = None) -> DataFrame:
-    """Copy the planned files and return one receipt per file (lazy; write it once).
+def deal_copies(pending: DataFrame, task_bytes: int = 4 << 30, piece_files: int = 10_000) -> DataFrame:
+    """Give each large file a task of its own and spread small ones evenly by size.
 
-    Small files share tasks; each large file is hashed onto its own slot among
-    ``large_tasks`` partitions (default: one per large file, up to 10,000).
+    Small files get as many tasks as there are slots, and more when a task would copy
+    over ``task_bytes``. They are ranked by size, in pieces of about ``piece_files``, and
+    dealt out in turn. The names of large files, a short list, are numbered as one piece.
     """
+    found = pending.groupBy("route").agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("fsize"), F.lit(0)).alias("bytes"))
+    totals = {r["route"]: (r["files"], r["bytes"]) for r in found.collect()}
+    files, size = totals.get("small", (0, 0))
+    slots = pending.sparkSession.sparkContext.defaultParallelism
+    small_tasks = min(files, max(slots, -(-size // task_bytes)))
+    large_tasks = totals.get("large", (0, 0))[0]
+    is_small = F.col("route") == "small"
+    piece = F.when(is_small, F.pmod(F.xxhash64("fname"), F.lit(files // piece_files + 1))).otherwise(0)
+    place = F.row_number().over(Window.partitionBy("route", "_piece").orderBy(F.desc("fsize"), "fname")) - 1
+    task = F.when(is_small, (F.col("_piece") + place) % max(small_tasks, 1)).otherwise(place + small_tasks)
+    placed = pending.withColumn("_piece", piece).withColumn("_task", task.cast("int"))
+    return placed.repartitionById(max(1, small_tasks + large_tasks), "_task").drop("_piece", "_task")
+
+
+def run_ingest(plan: DataFrame, copier: Copier) -> DataFrame:
+    """Copy the planned files and return one receipt per file (lazy; write it once)."""
     decided = plan.where(F.col("status").isNotNull()).select(
         "fname", "target", "route", "status", F.lit(None).cast("string").alias("error")
     )
     pending = plan.where(F.col("status").isNull()).select("fname", "target", "fsize", "route")
-    small = pending.where(F.col("route") == "small")
-    large = pending.where(F.col("route") == "large")
-    if large_tasks is None:
-        large_tasks = max(1, min(10_000, large.count()))
-    copied_small = small.mapInPandas(_copy_batches(copier), RECEIPT_SCHEMA)
-    copied_large = large.repartition(large_tasks, "fname").mapInPandas(_copy_batches(copier), RECEIPT_SCHEMA)
-    return decided.unionByName(copied_small).unionByName(copied_large)
+    return decided.unionByName(deal_copies(pending).mapInPandas(_copy_batches(copier), RECEIPT_SCHEMA))
 
 
 def copy_backlog(archives: DataFrame, store: DataFrame, threshold_mb: float = LARGE_FILE_MB) -> DataFrame:

@@ -5,35 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# More keys than this above the threshold means the threshold is too low for the data.
-MAX_HOT_KEYS = 10_000
 
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys with more than ``min_rows`` rows and the number of ``_parts`` of at most that many.
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
-    """Keys of ``df`` with at least ``min_rows`` rows (counted with map-side combining).
-
-    There are at most ``rows / min_rows`` such keys, so the list is small by
-    construction; it is capped at ``MAX_HOT_KEYS`` as a guard.
+    There are fewer than ``rows / min_rows`` such keys, counted with map-side combining.
     """
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counted.where(F.col("_rows") >= min_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()
-    if len(heavy) > MAX_HOT_KEYS:
-        raise ValueError(f"more than {MAX_HOT_KEYS} keys hold {min_rows} rows each; raise min_rows")
-    return [row[key] for row in heavy]
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count(F.lit(1)) / min_rows).alias("_parts"))
+    return counted.where("_parts > 1")
 
 
 def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, min_rows: int, how: str = "inner") -> DataFrame:
     """``big.join(lookup, key, how)`` where ``lookup`` has at most one row per key.
 
-    Rows of ``big`` whose key is hot (at least ``min_rows`` rows) are joined to the
-    few matching lookup rows by broadcast, map-side, so a key holding a third of
-    the rows never lands in one task; all other rows take the ordinary shuffle join.
+    The rows of a hot key are dealt into parts by a hash of the whole row, and its
+    lookup row is repeated for each part, so a key holding a third of the rows is
+    joined by many tasks. Rows without a key, which match nothing, are spread too.
     """
-    heavy = hot_keys(big, key, min_rows)
-    if not heavy:
-        return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(heavy)
-    hot_lookup = F.broadcast(lookup.where(is_hot))
-    hot_part = big.where(is_hot).join(hot_lookup, key, how)
-    rest = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(rest)
+    parts = F.broadcast(hot_keys(big, key, min_rows))  # one row for each min_rows rows, at most
+    row = F.xxhash64(*big.columns)
+    dealt = big.join(parts, key, "left").withColumn(
+        "_part", F.when(F.col(key).isNull(), row).otherwise(F.pmod(row, F.coalesce("_parts", F.lit(1))))
+    )
+    last = F.coalesce("_parts", F.lit(1)) - 1
+    repeated = lookup.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [key, "_part"], how).drop("_part")

@@ -2,7 +2,7 @@
 
 The enriched request table is built without joining the fact rows to anything
 large: the country comes from a broadcast prefix lookup (see ``operators.geo``),
-the agent labels from compiled rule expressions (``operators.agents``) and the
+the agent labels from rule expressions (``operators.agents``) and the
 visitor id and UTC time are column expressions. The only shuffles in the reports
 are their own aggregations, which Spark combines map-side first, so a crawler that
 sends a third of all requests adds no hot partition.
@@ -59,7 +59,7 @@ def ip_country_names(ips: DataFrame, prefixes: RangeLookup, ip_col: str = "ip")
     )
 
 
-def classify_agents(agents: DataFrame, rules: dict) -> DataFrame:
+def classify_agents(agents: DataFrame, rules: DataFrame) -> DataFrame:
     """``agent, browser_family, os_family`` for each agent row."""
     return add_families(agents.select("agent"), F.col("agent"), rules)
 
@@ -78,7 +78,7 @@ def visitor_ids(parsed: DataFrame) -> DataFrame:
 
 # --- the enriched request table ----------------------------------------------------
 
-def _resolved_requests(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
+def _resolved_requests(parsed: DataFrame, prefixes: RangeLookup, rules: DataFrame) -> DataFrame:
     """Parsed requests with a known agent and a client address in a known country.
 
     Lines that failed the grammar have no address and find no range, so the one
@@ -90,7 +90,7 @@ def _resolved_requests(parsed: DataFrame, prefixes: RangeLookup, rules: dict) ->
     return add_families(kept, F.col("agent"), rules)
 
 
-def request_dimensions(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
+def request_dimensions(parsed: DataFrame, prefixes: RangeLookup, rules: DataFrame) -> DataFrame:
     """Requests joined to their agent labels and country, keeping the logged user."""
     return _resolved_requests(parsed, prefixes, rules).select(
         "line_id",
@@ -107,7 +107,7 @@ def request_dimensions(parsed: DataFrame, prefixes: RangeLookup, rules: dict) ->
     )
 
 
-def enrich_requests(parsed: DataFrame, prefixes: RangeLookup, rules: dict) -> DataFrame:
+def enrich_requests(parsed: DataFrame, prefixes: RangeLookup, rules: DataFrame) -> DataFrame:
     """The enriched request table (``ENRICHED_COLUMNS``), one row per kept line."""
     return _resolved_requests(parsed, prefixes, rules).select(
         "line_id",
@@ -195,68 +195,31 @@ def preview(enriched: DataFrame, n: int = 10) -> DataFrame:
     return enriched.limit(n)
 
 
-def visitor_sessions(
-    enriched: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10, carry: tuple[str, ...] = ()
-) -> DataFrame:
+def visitor_sessions(enriched: DataFrame, gap_minutes: int = 30, carry: tuple[str, ...] = ()) -> DataFrame:
     """Split each visitor's requests into sessions at gaps longer than ``gap_minutes``.
 
-    A plain window over each visitor would sort a crawler's whole history in one
-    task. Instead requests are shuffled once by (visitor, time bucket) and ordered
-    inside those partitions; only one summary row per non-empty bucket crosses to a
-    per-visitor window. A request starts a session when the previous request of
-    its visitor is more than the gap before it (a gap of exactly ``gap_minutes``
-    stays inside, equal times share a session). Its session is the latest start at
-    or before it, which is the greatest of: the latest start inside its bucket so
-    far, the bucket's first request if that one starts a session, and the latest
-    start carried from earlier buckets.
-
-    ``bucket_minutes`` bounds the work per task: a crawler sending a third of all
-    requests is split into one partition per ten minutes of its traffic, while the
-    per-visitor step sees at most one row per non-empty bucket. ``carry`` names
-    columns that are constant per visitor (such as its browser family); they are
-    kept in the output.
+    Time is cut into buckets as long as the gap, so requests of one bucket always share
+    a session. They are summed up first, before any shuffle; what reaches the window over
+    a visitor is one row for each bucket with requests, however many a crawler sends. A
+    bucket starts a session when its first request comes more than the gap after the last
+    one before it (a gap of exactly ``gap_minutes`` stays inside).
+
+    ``carry`` names columns that are constant per visitor (such as its browser family);
+    they are kept in the output.
     """
     gap = gap_minutes * 60 * 1_000_000
-    bucket = bucket_minutes * 60 * 1_000_000
-    rows = enriched.where(F.col("event_time").isNotNull()).select(
-        "visitor_id", *carry, F.unix_micros("event_time").alias("t")
-    ).withColumn("b", F.floor(F.col("t") / F.lit(bucket)))
-
-    in_bucket = Window.partitionBy("visitor_id", "b").orderBy("t")
-    prev = F.lag("t").over(in_bucket)
-    rows = rows.withColumn("inner_start", F.when(prev.isNotNull() & ((F.col("t") - prev) > gap), F.col("t")))
-    # a range frame includes rows with an equal time, so tied requests agree
-    rows = rows.withColumn(
-        "latest_inner",
-        F.max("inner_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
-    per_visitor = Window.partitionBy("visitor_id").orderBy("b")
-    buckets = rows.groupBy("visitor_id", "b").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner")
-    )
-    prev_last = F.lag("last_t").over(per_visitor)
-    buckets = buckets.withColumn(
-        "first_start", F.when(prev_last.isNull() | ((F.col("first_t") - prev_last) > gap), F.col("first_t"))
-    )
-    buckets = buckets.withColumn(
-        "carried",
-        F.max(F.coalesce("last_inner", "first_start")).over(per_visitor.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-
-    rows = rows.join(buckets.select("visitor_id", "b", "first_start", "carried"), ["visitor_id", "b"])
-    rows = rows.withColumn("session", F.greatest("latest_inner", "first_start", "carried"))
-
-    sessions = rows.groupBy("visitor_id", *carry, "session").agg(
-        F.min("t").alias("start_us"), F.max("t").alias("end_us"), F.count(F.lit(1)).alias("requests")
-    )
-    return sessions.select(
-        "visitor_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        "requests",
-        *carry,
-    )
+    time = F.unix_micros("event_time")
+    buckets = enriched.where(F.col("event_time").isNotNull()).groupBy(
+        "visitor_id", *carry, F.floor(time / F.lit(max(gap, 1))).alias("bucket")
+    ).agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("visitor_id").orderBy("bucket")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(by_time) > gap, F.lit(True))
+    numbered = buckets.withColumn("starts", starts.cast("long")).withColumn("session", F.sum("starts").over(by_time))
+    return numbered.groupBy("visitor_id", *carry, "session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("n").alias("requests"),
+    ).drop("session").select("visitor_id", "session_start", "session_end", "requests", *carry)
 
 
 def session_summary(enriched: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -13,7 +13,6 @@ Jobs that store tables write below ``footprints.session.shared_dir``.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,9 +21,8 @@ from pyspark.sql import functions as F
 from footprints import sinks
 from footprints.functions.weblog import parse_log_time
 from footprints.operators import weblog as ops
-from footprints.operators.agents import load_rules
 from footprints.operators.geo import RangeLookup, broadcast_if_bounded, lookup_range, prefix_table
-from footprints.session import local_path, new_run_dir, spread_small_input
+from footprints.session import file_versions, new_run_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
 from footprints.sources.tables import read_table, table_path
@@ -41,24 +39,15 @@ def country_codes(spark: SparkSession, data_dir: str):
     return parse_country_lines(read_table(spark, data_dir, "country_lines"))
 
 
-# Lookup tables are configuration-sized and reused by every report of a session:
-# they are built, size-checked and cached once per session and input version.
-_LOOKUPS: dict[tuple, object] = {}
-
-
-def _version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
-    """A cache key for input tables: application, folder, names and local file times."""
-    stamps = []
-    for name in names:
-        path = table_path(data_dir, name)
-        local = local_path(path)
-        stamps.append(os.stat(local).st_mtime_ns if local and os.path.exists(local) else None)
-    return (spark.sparkContext.applicationId, data_dir, names, tuple(stamps))
+# The range lookup is reused by every report of a session: it is built, size-checked and
+# cached once for each version of its input files.
+_LOOKUPS: dict[tuple, RangeLookup] = {}
 
 
 def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True) -> RangeLookup:
     """The broadcastable block lookup built from the range and country tables."""
-    key = ("prefixes", with_countries) + _version(spark, data_dir, "ip_ranges", "country_lines")
+    versions = (file_versions(spark, table_path(data_dir, name)) for name in ("ip_ranges", "country_lines"))
+    key = (spark.sparkContext.applicationId, data_dir, with_countries, *versions)
     if key not in _LOOKUPS:
         countries = first_country_per_code(country_codes(spark, data_dir).rows) if with_countries else None
         tables = prefix_table(read_table(spark, data_dir, "ip_ranges"), countries).cache()
@@ -66,12 +55,9 @@ def ip_prefixes(spark: SparkSession, data_dir: str, with_countries: bool = True)
     return _LOOKUPS[key]
 
 
-def agent_rules(spark: SparkSession, data_dir: str) -> dict:
-    """The agent rule table loaded once per session and input version."""
-    key = ("rules",) + _version(spark, data_dir, "agent_rules")
-    if key not in _LOOKUPS:
-        _LOOKUPS[key] = load_rules(read_table(spark, data_dir, "agent_rules"))
-    return _LOOKUPS[key]
+def agent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent rule table."""
+    return read_table(spark, data_dir, "agent_rules")
 
 
 def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:

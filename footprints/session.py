@@ -78,13 +78,10 @@ def drop_stored(table: DataFrame) -> None:
     fs.delete(hpath, True)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def file_versions(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files of a table, on any file system."""
+    fs, hpath = _file_system(spark, path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footprints.operators import archives as ops
-from footprints.operators.ingest import LocalCopier, ingest_plan
+from footprints.operators.ingest import LocalCopier, ingest_plan, run_ingest
 from footprints.plans import archives as jobs
 from footprints.sources.files import dataset_bytes_at, list_files
 
@@ -191,6 +191,27 @@ def test_ingest_plan_routes_threshold(spark):
     assert dict(rows_of(ingest_plan(archives, empty), ["fname", "route"])) == {"a": "small", "b": "large", "c": "large"}
 
 
+def test_copies_are_spread_over_tasks(spark):
+    from pyspark import TaskContext
+
+    # made-up archives; the copier reports its task as an error message
+    sizes = [(f"s{i}", 1000 + i, "small") for i in range(40)] + [(f"l{i}", None, "large") for i in range(9)]
+    plan = spark.createDataFrame([(n, n, s, r, None) for n, s, r in sizes], "fname string, target string, fsize bigint, route string, status string")
+    receipts = run_ingest(plan, lambda *_: str(TaskContext.get().partitionId())).collect()
+    tasks = {route: [r["error"] for r in receipts if r["route"] == route] for route in ("small", "large")}
+    assert len(receipts) == 49 and len(set(tasks["large"])) == 9 and not set(tasks["large"]) & set(tasks["small"])
+    counts = [tasks["small"].count(t) for t in set(tasks["small"])]
+    assert len(counts) == min(40, spark.sparkContext.defaultParallelism) and max(counts) - min(counts) <= 1
+
+
+def test_large_files_are_copied_in_parts(tmp_path):
+    data = bytes(range(256)) * 5
+    (tmp_path / "a").write_bytes(data)
+    copier = LocalCopier(str(tmp_path), str(tmp_path), chunk_bytes=7, part_bytes=100)
+    assert copier("a", "raw/a", len(data), "large") is None and (tmp_path / "raw/a").read_bytes() == data
+    assert "size mismatch" in copier("a", "raw/b", 1, "large") and not (tmp_path / "raw/b").exists()
+
+
 def test_copy_backlog_states(spark, odd_dir, odd_entries):
     best = {}
     for c in _classified(odd_entries):

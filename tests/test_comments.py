@@ -425,7 +425,7 @@ def test_hot_key_join_matches_plain_join(spark):
     # made-up rows: key "a" holds most of them, one NULL key, one key without a match
     big = spark.createDataFrame([(i, "a") for i in range(50)] + [(100, "b"), (101, None), (102, "z")], "n int, k string")
     lookup = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    assert hot_keys(big, "k", 10) == ["a"]
+    assert rows_of(hot_keys(big, "k", 10)) == [("a", 5)]
     for how in ("inner", "left"):
         plain = rows_of(big.join(lookup, "k", how), ["n", "k", "v"])
         split = rows_of(join_splitting_hot_keys(big, lookup, "k", 10, how), ["n", "k", "v"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footprints.functions.weblog import ipv4_number, parse_log_time, visitor_id
 from footprints.operators import weblog as ops
-from footprints.operators.agents import family_column
+from footprints.operators.agents import add_families
 from footprints.operators.geo import lookup_range, prefix_table
 from footprints.plans import weblog as jobs
 from footprints.sources.access_log import LOG_COLUMNS, parse_access_log
@@ -180,12 +180,15 @@ def test_ip_country_names_first_line_wins(spark, odd_dir):
 
 
 def test_agent_rules_order_and_unknowns(spark):
-    rules = [("Edg/", "Edge"), ("Chrome/", "Chrome"), ("Safari/", "Safari")]
+    rules = spark.createDataFrame(
+        [(3, "browser", 3, "Safari/", "Safari"), (1, "browser", 1, "Edg/", "Edge"), (2, "browser", 2, "Chrome/", "Chrome"),
+         (4, "os", 0, "Mozilla", "No browser"), (5, "browser", 0, None, "No token")],
+        "rule_id bigint, kind string, priority int, token string, family string")
     agents = spark.createDataFrame(
         [("Mozilla Chrome/1 Safari/2 Edg/3",), ("Mozilla Chrome/1 Safari/2",), ("x Safari/1",), ("",), ("-",), (None,), ("edg/",)],
         "agent string",
     )
-    got = dict(rows_of(agents.select("agent", family_column(F.col("agent"), rules).alias("f"))))
+    got = dict(rows_of(add_families(agents, F.col("agent"), rules).select("agent", "browser_family")))
     assert got == {"Mozilla Chrome/1 Safari/2 Edg/3": "Edge", "Mozilla Chrome/1 Safari/2": "Chrome",
                    "x Safari/1": "Safari", "": "Other", "-": "Other", None: "Other", "edg/": "Other"}
 
@@ -326,17 +329,16 @@ def test_visitor_sessions_brute_force(spark, odd_dir, expected_enriched):
     assert got == _sessions(expected_enriched, timedelta(minutes=30))
 
 
-def test_sessions_gap_edges_and_small_buckets(spark):
+def test_sessions_gap_edges(spark):
     base = datetime(2024, 3, 1, 0, 0, 0)
     # made-up requests: exact 30-minute gap stays, 30 min + 1 s splits, equal times share a session
     times = [base, base + timedelta(minutes=30), base + timedelta(minutes=60, seconds=1),
              base + timedelta(minutes=60, seconds=1), base + timedelta(hours=5)]
     df = spark.createDataFrame([(7, t) for t in times], "visitor_id bigint, event_time timestamp")
-    for bucket in (1, 7, 60, 600):
-        got = rows_of(ops.visitor_sessions(df, 30, bucket_minutes=bucket), ["session_start", "session_end", "requests"])
-        assert got == [(base, base + timedelta(minutes=30), 2),
-                       (base + timedelta(minutes=60, seconds=1), base + timedelta(minutes=60, seconds=1), 2),
-                       (base + timedelta(hours=5), base + timedelta(hours=5), 1)]
+    got = rows_of(ops.visitor_sessions(df, 30), ["session_start", "session_end", "requests"])
+    assert got == [(base, base + timedelta(minutes=30), 2),
+                   (base + timedelta(minutes=60, seconds=1), base + timedelta(minutes=60, seconds=1), 2),
+                   (base + timedelta(hours=5), base + timedelta(hours=5), 1)]
 
 
 def test_request_dimensions_keep_logged_user(spark, odd_dir, expected_enriched):
@@ -409,13 +411,21 @@ def test_lookup_without_broadcast_matches_broadcast(spark, odd_dir, expected_enr
         assert rows_of(split) == broadcast
 
 
-def test_large_rule_tables_use_the_automaton_with_the_same_labels(spark, odd_dir, monkeypatch):
-    from footprints.operators import agents
-
+def test_large_rule_tables_give_the_same_labels(spark, odd_dir):
     rules = jobs.agent_rules(spark, odd_dir)
-    agents_df = ops.distinct_agents(jobs.parsed_log(spark, odd_dir))
-    by_case = rows_of(ops.classify_agents(agents_df, rules))
-    monkeypatch.setattr(agents, "MAX_CASE_RULES", 0)
-    by_automaton = ops.classify_agents(agents_df, rules)
-    assert "MapInPandas" in plan_text(by_automaton)
-    assert rows_of(by_automaton) == by_case
+    agents = ops.distinct_agents(jobs.parsed_log(spark, odd_dir))
+    unused = spark.range(10_000).select(
+        (F.col("id") + 1_000).alias("rule_id"), F.lit("browser").alias("kind"), (-F.col("id")).cast("int").alias("priority"),
+        F.concat(F.lit("no agent has this "), "id").alias("token"), F.lit("None").alias("family"))
+    assert rows_of(ops.classify_agents(agents, rules.unionByName(unused))) == rows_of(ops.classify_agents(agents, rules))
+
+
+def test_replaced_rules_and_ranges_take_effect(spark, odd_dir, tmp_path):
+    for name in ("agent_rules", "ip_ranges", "country_lines", "weblog_lines"):
+        jobs.read_table(spark, odd_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = jobs.classify_agents_report(spark, str(tmp_path)).where("browser_family <> 'Other'").count()
+    located = jobs.geolocate_ips_report(spark, str(tmp_path)).where("cca2 is not null").count()
+    for name in ("agent_rules", "ip_ranges"):
+        jobs.read_table(spark, odd_dir, name).limit(0).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+    assert before and jobs.classify_agents_report(spark, str(tmp_path)).where("browser_family <> 'Other'").isEmpty()
+    assert located and jobs.geolocate_ips_report(spark, str(tmp_path)).where("cca2 is not null").isEmpty()
