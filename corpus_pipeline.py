@@ -15,6 +15,8 @@ from footprints.llm.reports import vocabulary_path
 from footprints.session import store_table
 from footprints.sources.tables import read_table
 
+NEAR_COPY = 80  # percent of their shingles that near copies share
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by the labels of the data folder."""
@@ -24,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies; of repeated rows, one."""
-    kept = neardup.near_duplicates(docs).where("kept").select("row_key").distinct()
+    kept = neardup.near_duplicates(docs, likeness=NEAR_COPY).where("kept").select("row_key").distinct()
     packed = docs.select(neardup.row_key("doc_id", "text").alias("row_key"), F.struct("*").alias("doc"))
     return packed.join(kept, "row_key").dropDuplicates(["row_key"]).select("doc.*")
 

@@ -1,8 +1,8 @@
 """Group documents whose texts are nearly the same, by MinHash and an exact check.
 
 1. One-permutation hashing: one pass over a text's shingle hashes keeps the least one in
-   each of ``BINS`` bins; an empty bin borrows from the first filled one in its own random
-   order (optimal densification). ``BANDS`` groups of ``ROWS`` bins are the bucket keys.
+   each bin; an empty bin borrows from the first filled one in its own random order
+   (optimal densification). Groups of ``ROWS`` bins, the bands, are the bucket keys.
 2. Texts with the same set of shingles form a class; only one of each class goes on.
 3. Classes that share a bucket are candidates. A small bucket gives all its pairs; a large
    one a star around the member that meets most others, so pairs grow with the rows.
@@ -12,7 +12,8 @@
    components, the members outside the largest one are compared with all others. Texts of
    the bucket pass by ``STRAYS`` such members at a time.
 
-A pair at the threshold 0.85 shares no bucket with a chance of about 4 in 10 million.
+The number of bands follows from the likeness that links two texts: a pair exactly that
+much alike shares no bucket with a chance of at most ``MISSED``.
 
 Defined results: texts without words are alone; rows that repeat a document are in one
 group; a NULL ``doc_id`` is never the name of a group that has others.
@@ -20,7 +21,9 @@ group; a NULL ``doc_id`` is never the name of a group that has others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,38 +34,52 @@ from footprints.llm.components import connected_components
 from footprints.llm.shingles import WEIGHTS, scramble, shingle_sets
 from footprints.session import store_table
 
-BANDS, ROWS = 25, 5
-BINS = BANDS * ROWS
+ROWS = 5
+MISSED = 5e-7
 SMALL_BUCKET = 8
 STAR_ROWS = 500
 STRAYS = 100
-LEAST_MATCH = 0.7  # share of equal bins, almost five standard errors below the threshold, that a comparison needs
-LIKENESS = 85  # percent of the union that two sets must share
-DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """The densified one-permutation sketch of a sorted, non-empty set of hashes."""
-    bins = (hashes % np.uint64(BINS)).astype(int)
-    least, filled = np.zeros(BINS, "u8"), np.zeros(BINS, bool)
+def bands_for(likeness: int) -> int:
+    """Bands with which sets that share ``likeness`` percent of their union meet, but for ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((likeness / 100) ** ROWS)))
+
+
+def least_match(likeness: int) -> float:
+    """Share of equal bins, five standard errors below the likeness, that a comparison needs."""
+    share = likeness / 100
+    return share - 5 * math.sqrt(share * (1 - share) / (bands_for(likeness) * ROWS))
+
+
+@cache
+def donors_of(size: int) -> np.ndarray:
+    """For each of ``size`` bins the order in which it asks the others for a value."""
+    return np.array([np.random.default_rng(i).permutation(size) for i in range(size)])
+
+
+def signature(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The densified one-permutation sketch, of ``size`` bins, of a sorted, non-empty set of hashes."""
+    bins = (hashes % np.uint64(size)).astype(int)
+    least, filled = np.zeros(size, "u8"), np.zeros(size, bool)
     least[bins[::-1]] = hashes[::-1]  # the smallest of a bin is written last
     filled[bins] = True
     if not filled.all():
         empty = np.flatnonzero(~filled)
-        donors = DONORS[empty]
+        donors = donors_of(size)[empty]
         least[empty] = least[donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]]
     return least
 
 
-def sketch(texts: pa.Array) -> list[pa.Array]:
+def sketch(texts: pa.Array, bands: int) -> list[pa.Array]:
     """Per text: size of its set, two sums that name the set, and the bucket keys."""
     sizes, names, buckets = [], [], []
-    order = np.arange(BANDS, dtype="u8")
+    order = np.arange(bands, dtype="u8")
     for hashes in shingle_sets(texts):
         sizes.append(len(hashes))
         names.append((int(hashes.sum(dtype="u8")), int(scramble(hashes).sum(dtype="u8"))))
         if len(hashes):
-            keys = scramble((signature(hashes).reshape(BANDS, ROWS) * WEIGHTS[:ROWS]).sum(axis=1, dtype="u8") + order)
+            keys = scramble((signature(hashes, bands * ROWS).reshape(bands, ROWS) * WEIGHTS[:ROWS]).sum(axis=1, dtype="u8") + order)
             buckets.append(keys.view("i8"))
         else:
             buckets.append(None)
@@ -119,14 +136,15 @@ def stray_groups(large: DataFrame, roots: DataFrame) -> DataFrame:
     return held.union(passing).toDF("group", "part", "other", "node", "root")
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links ``a, b`` whose full shingle sets are alike.
+def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: int) -> DataFrame:
+    """Links ``a, b`` whose full shingle sets share ``likeness`` percent of their union.
 
     In each (``group, part``) the nodes with ``other`` unset are held, and the others pass
     by them one at a time; nodes with the same ``root`` are linked already. ``docs`` has
     ``node, text``.
     """
     rows = docs.join(groups, "node").select("group", "part", "other", "node", "root", "text")
+    size, enough = bands_for(likeness) * ROWS, least_match(likeness)
     # a fixed number of tasks: comparing takes long for the few bytes that it reads
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartition(tasks, "group", "part").sortWithinPartitions("group", "part", "other")
@@ -144,12 +162,12 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
                     continue
                 near = held
                 if len(held) > 2:  # one look at all sketches spares most comparisons of sets
-                    sketches = np.stack([signature(h[2]) for h in held]) if sketches is None else sketches
-                    near = [held[i] for i in np.flatnonzero((sketches == signature(hashes)).mean(axis=1) >= LEAST_MATCH)]
+                    sketches = np.stack([signature(h[2], size) for h in held]) if sketches is None else sketches
+                    near = [held[i] for i in np.flatnonzero((sketches == signature(hashes, size)).mean(axis=1) >= enough)]
                 for head, its_root, its_hashes in near:
                     if its_root != root:
                         both = len(np.intersect1d(its_hashes, hashes, assume_unique=True))
-                        if 100 * both >= LIKENESS * (len(its_hashes) + len(hashes) - both):
+                        if 100 * both >= likeness * (len(its_hashes) + len(hashes) - both):
                             found.append((head, node))
             columns = np.array(found, "i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["a", "b"])
@@ -157,18 +175,20 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", likeness: int = 85) -> DataFrame:
     """``row_key, doc_id, n_shingles, component_id, kept``: one row for each row of ``docs``.
 
+    Texts are linked when their shingle sets share ``likeness`` percent of their union.
     ``component_id`` is the least ``doc_id`` of the documents that links lead to, and
     ``kept`` marks the document that has it.
     """
+    bands = bands_for(likeness)
     keyed = docs.select(row_key(doc_id, text).alias("row_key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch["row_key"], batch["doc_id"], *sketch(batch["text"])], names=["row_key", "doc_id", "n_shingles", "set_a", "set_b", "buckets"]
+                [batch["row_key"], batch["doc_id"], *sketch(batch["text"], bands)], names=["row_key", "doc_id", "n_shingles", "set_a", "set_b", "buckets"]
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -180,11 +200,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = store_table(classes, "neardup-classes")
     shared = store_table(shared_buckets(classes.select("node", "buckets")), "neardup-buckets")
     texts = keyed.select(F.col("row_key").alias("node"), "text")
-    links = store_table(confirmed_links(texts, star_groups(store_table(candidate_pairs(shared), "neardup-pairs"))), "neardup-links")
+    links = store_table(confirmed_links(texts, star_groups(store_table(candidate_pairs(shared), "neardup-pairs")), likeness), "neardup-links")
     roots = connected_components(links)
     strays = store_table(stray_groups(shared.where(F.col("size") > SMALL_BUCKET), roots), "neardup-strays")
     if not strays.isEmpty():
-        roots = connected_components(links.union(confirmed_links(texts, strays)))
+        roots = connected_components(links.union(confirmed_links(texts, strays, likeness)))
     rooted = classes.join(roots, "node", "left").select("set_a", "set_b", "least", F.coalesce("root", "node").alias("root"))
     names = rooted.groupBy("root").agg(F.min("least").alias("component"))
     named = rooted.join(names, "root").select("set_a", "set_b", "component")

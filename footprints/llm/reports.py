@@ -92,7 +92,7 @@ def _count(kind: str) -> Column:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it stands for it."""
-    found = neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+    found = neardup.near_duplicates(read_table(spark, data_dir, "documents"), likeness=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 

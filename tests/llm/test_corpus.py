@@ -151,6 +151,18 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {r.doc_id: r.component_id for r in found} == names and len(found) == len(known)
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(204)]  # 200 shingles; four changed words far apart spoil 20, five spoil 25
+    texts = [" ".join("changed" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words)) for n in (0, 4, 5)]
+    assert neardup.bands_for(85) == 25 and (1 - 0.8**5) ** neardup.bands_for(80) <= neardup.MISSED
+    for other, left in ((1, 1), (2, 2)):
+        table = spark.createDataFrame([(0, texts[0]), (1, texts[other])], "doc_id long, text string")
+        assert neardup.near_duplicates(table).where("kept").count() == 2
+        assert corpus_pipeline.drop_near_copies(spark, table, "").count() == left
+
+
 def test_fingerprints_estimate_resemblance(docs):
     found = fingerprints.fingerprint_documents(docs)
     pair = found.alias("a").join(found.alias("b"), F.expr("a.doc_id = 4 and b.doc_id = 7")).limit(1)
