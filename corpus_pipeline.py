@@ -2,12 +2,14 @@
 
 Every stage gets what the one before it kept: toxic documents go, one document of each
 group of near copies stays, secrets are cut out of the texts, sources are interleaved at
-their target weights, and texts become token ids.
+their target weights, and texts become token ids. The order of the mix is the order of the rows in
+the stored files; as readers may take files in any order, the last stage writes it out as a
+column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footprints.llm import bpe, mixing, neardup, secrets, toxicity
@@ -42,9 +44,21 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return mixing.mix_sources(docs).orderBy("place").select("doc.*")
 
 
+def stored_place(docs: DataFrame) -> DataFrame:
+    """Add ``place``: 0, 1, 2 ... in the order in which the rows of a Parquet table were written."""
+    name = F.col("_metadata.file_name")
+    files = docs.groupBy(name.alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    # numbers of the writing task and of its file; the name between them is random
+    written = [F.regexp_extract("_file", p, 1).try_cast("long") for p in (r"^part-(\d+)", r"-c(\d+)\.")]
+    before = Window.orderBy(*written, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))  # a row for each file
+    found = docs.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row")).join(F.broadcast(starts), "_file")
+    return found.withColumn("place", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_texts(docs.select("doc_id", "source", "text"), vocabulary_path()).drop("text")
+    """Token ids of every document, with its ``place`` in the order for training."""
+    return bpe.encode_texts(stored_place(docs).select("place", "doc_id", "source", "text"), vocabulary_path()).drop("text")
 
 
 STAGES = [

@@ -179,3 +179,15 @@ def test_pipeline_keeps_document_columns(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[1:4]:
         assert stage(spark, docs, folder).columns == docs.columns, name
+
+
+def test_token_table_holds_the_order_of_the_mix(spark, scratch):
+    import corpus_pipeline
+
+    # the later a file, the larger it is, so that it is read first
+    table = spark.range(600).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.repeat(F.sha2(F.col("id").cast("string"), 256), (F.col("id") / 20).cast("int")).alias("text"))
+    table.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 50).parquet(f"{scratch}/mixed")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), "").select("place", "doc_id").collect()
+    assert [r.doc_id for r in found] != list(range(600))
+    assert sorted((r.place, r.doc_id) for r in found) == [(i, i) for i in range(600)]
