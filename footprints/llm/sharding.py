@@ -1,13 +1,10 @@
 """Deal documents into shards of even size that keep linked documents together.
 
-Balanced label propagation: documents start in random shards; in each round every group
-of linked documents looks where its members are, prefers the shard that holds most of
-them and has room, and moves there as far as the shards' quotas allow. Documents without
-links fill what is left, so that counts differ by one at most.
-
-A group is one row per shard in each round, however many documents it has. Groups larger
-than half a shard are cut into pieces that each stay together. Rounds are stored in the
-shared folder.
+Groups of linked documents are packed whole, the largest first, each into the shard where
+it leaves the least room. Only a group that no shard can hold is cut, into as few pieces
+as the room allows. Small groups follow in one line that is dealt out by the room left.
+Documents without links fill the rest, so that counts differ by one at most; where they
+are too few for that, up to one small group a shard is cut as well.
 
 Defined results: a NULL text counts as an empty one, and equal texts are linked; rows
 that repeat a document get a place each; shards of an empty table are empty.
@@ -15,38 +12,38 @@ that repeat a document get a place each; shards of an empty table are empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footprints.llm.ranks import number_rows
 from footprints.session import store_table
 
-ROUNDS = 4
-PIECE_SHARE = 2  # a group is cut into pieces of at most half a shard
+LARGE_SHARE = 64  # a group of at least this part of a shard is packed by itself; there are at most so many a shard
+
 
+def pack_groups(sizes: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Pieces ``link, first, stop, shard`` of groups ``link, size``; takes what they need from ``room``."""
+    pieces = []
+    for link, size in sorted(sizes, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < size:
+            fitting = [s for s, free in enumerate(room) if free >= size - first]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            stop = min(size, first + room[shard])
+            pieces.append((link, first, stop, shard))
+            room[shard] -= stop - first
+            first = stop
+    return pieces
 
-def part_of(value: Column, parts: Column | int, seed: int) -> Column:
-    """An even number below ``parts`` that follows from a value and a seed."""
-    return F.pmod(F.xxhash64(value, F.lit(seed)), parts if isinstance(parts, Column) else F.lit(parts))
 
+def shares_of_line(room: list[int], length: int, largest: int) -> list[int]:
+    """Where each shard's share of a line of ``length`` rows ends, if groups go where they start.
 
-def propagate(members: DataFrame, shards: int, quota: int) -> DataFrame:
-    """Move groups towards their members: ``members`` (link, id, shard) with better shards."""
-    for turn in range(ROUNDS):
-        held = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        # one row for each shard, at most
-        loads = held.groupBy("shard").agg(F.sum("n").alias("load"))
-        room = F.greatest(F.lit(0.0), 1 - F.col("load") / max(1, quota))
-        wishes = held.join(F.broadcast(loads), "shard").groupBy("link").agg(
-            F.max(F.struct((F.col("n") * (0.01 + room)).alias("gain"), F.xxhash64("link", "shard"), "shard", "n", "load")).alias("to"),
-            F.sum("n").alias("size"),
-        ).select("link", F.col("to.shard").alias("target"), (F.col("size") - F.col("to.n")).alias("moving"), F.col("to.load").alias("load"))
-        wanted = wishes.groupBy("target").agg(F.sum("moving").alias("wanted"))
-        share = F.greatest(F.lit(0), quota - F.col("load")) / F.greatest(F.col("wanted"), F.lit(1))
-        moves = wishes.join(F.broadcast(wanted), "target").where(part_of(F.col("link"), 1 << 20, turn) < share * (1 << 20))
-        moved = members.join(moves.select("link", "target"), "link", "left")
-        members = store_table(moved.select("link", "id", F.coalesce("target", "shard").alias("shard"), "doc"), "sharding-round")
-    return members
+    Shares leave room for the rest of a group of ``largest`` rows as long as that is possible.
+    """
+    spare = [max(0, free - largest + 1) for free in room]
+    spare = spare if sum(spare) >= length else room
+    return [sum(spare[: s + 1]) * length // max(1, sum(spare)) for s in range(len(room))]
 
 
 def shard_documents(docs: DataFrame, link: Column, shards: int, doc_id: str = "doc_id") -> DataFrame:
@@ -58,14 +55,23 @@ def shard_documents(docs: DataFrame, link: Column, shards: int, doc_id: str = "d
     rows = store_table(docs.select(link.alias("link"), F.col(doc_id).alias("id"), F.struct("*").alias("doc")), "sharding-documents")
     total = rows.count()
     quota, extra = divmod(total, shards)
+    quotas = [quota + (s < extra) for s in range(shards)]
     groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    pieces = F.ceil(F.col("size") / max(1, quota // PIECE_SHARE))
+    groups = store_table(groups, "sharding-groups")
     dealt = rows.join(groups, "link", "left").withColumn("linked", F.col("size").isNotNull())
-    start = part_of(F.col("id"), shards, -1).cast("int")
-    linked = dealt.where("linked").select(F.xxhash64("link", part_of(F.col("id"), pieces, -2)).alias("link"), "id", start.alias("shard"), "doc")
-    linked = number_rows(propagate(linked, shards, quota), F.col("shard"), F.col("link"), "slot", total)
-    linked = store_table(linked, "sharding-linked")
-    quotas = [quota + (s < extra) for s in range(shards)]
+    large = F.col("size") >= max(2, quota // LARGE_SHARE)
+    room = list(quotas)
+    pieces = pack_groups([(g["link"], g["size"]) for g in groups.where(large).collect()], room)
+    pieces = rows.sparkSession.createDataFrame(pieces, f"link {rows.schema['link'].dataType.simpleString()}, first long, stop long, shard int")
+    numbered = number_rows(dealt.where(large), F.col("link"), F.col("id"), "number", total)
+    packed = numbered.join(F.broadcast(pieces), "link").where("number >= first and number < stop").select("link", "id", "shard", "doc")
+    line = groups.where(~large).agg(F.sum("size").alias("length"), F.max("size").alias("largest")).head()
+    ends = shares_of_line(room, line["length"] or 0, line["largest"] or 0)
+    numbered = number_rows(dealt.where(~large), F.lit(0), F.col("link"), "number", total)
+    start = F.min("number").over(Window.partitionBy("link"))  # of a small group
+    small = numbered.withColumn("start", start).withColumn("shard", F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("start"))))
+    linked = packed.union(small.select("link", "id", "shard", "doc"))
+    linked = store_table(number_rows(linked, F.col("shard"), F.col("link"), "slot", total), "sharding-linked")
     held = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
     kept = [min(held.get(s, 0), q) for s, q in enumerate(quotas)]
     limit = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)

@@ -57,6 +57,18 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert sharding.shard_equal_texts(docs.limit(0), 3).count() == 0
 
 
+def test_shards_cut_only_groups_that_no_shard_holds(spark):
+    # of 4 shards with 100 rows each, one text fills more than one and three fill more than half of one
+    copies = [130, 90, 70, 55, *[3] * 5]
+    texts = [f"copied {g}" for g, n in enumerate(copies) for _ in range(n)]
+    texts += [f"single {i}" for i in range(400 - len(texts))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = sharding.shard_equal_texts(table, 4).collect()
+    assert Counter(r.shard for r in placed) == dict.fromkeys(range(4), 100)
+    homes = Counter(text for text, _ in {(texts[r.doc_id], r.shard) for r in placed})
+    assert homes.pop("copied 0") == 2 and set(homes.values()) == {1}
+
+
 def test_mix_stays_within_one_block_of_the_weights(spark):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").otherwise("small").alias("source"))
     placed = mixing.mix_sources(many, {"big": 1.0, "small": 1.0}, block_rows=10).toPandas()
