@@ -35,6 +35,7 @@ STEM = 6
 PRIOR = 500.0  # pseudo-counts that the Dirichlet prior spreads over all stems by frequency
 EACH = 0.5  # and those that it gives to each stem
 LEAST_Z = 4.0  # stems whose log-odds are fewer standard errors from 0 carry no score
+REACH = 100  # words within which a repetition adds nothing
 DRIFT = -0.05  # score of a word that carries none: passages end where toxic words do
 SIGNIFICANT = 0.05  # chance in a clean text below which a passage counts
 WORD = re.compile(r"[^\W\d_]+")
@@ -76,14 +77,17 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def passages(text: str | None, model: ToxicityModel) -> tuple[int, list[tuple[int, int, float]]]:
     """Number of words and the segments of a text, as word positions.
 
-    A repeated word scores once, so that a loop of one phrase is no mass of evidence.
+    A word scores wherever it was not used in the ``REACH`` words before. So a loop of one
+    phrase is no mass of evidence, while a passage counts in full when its words also
+    occur far ahead of it.
     """
     words = WORD.findall((text or "").lower())
-    known, seen, scores = model.scores, set(), np.full(len(words), DRIFT)
+    known, used, scores = model.scores, {}, np.full(len(words), DRIFT)
     for i, word in enumerate(words):
-        if (score := known.get(word[:STEM])) is not None and word not in seen:
-            seen.add(word)
-            scores[i] = score
+        if (score := known.get(word[:STEM])) is not None:
+            if i - used.get(word, -REACH - 1) > REACH:
+                scores[i] = score
+            used[word] = i
     return len(words), segments(scores)
 
 

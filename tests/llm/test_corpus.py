@@ -127,6 +127,16 @@ def test_segments_equal_all_maximal_ones():
     assert toxicity.segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_toxic_passage_counts_after_single_uses_of_its_words():
+    # made-up insults
+    insults = [f"zgrumpf{c}" for c in "abcdefgh"]
+    model = toxicity.ToxicityModel({"zgrump": 2.0})
+    apart = " ".join(f"{w} {prose(i, 150)}" for i, w in enumerate(insults))
+    assert max(s for *_, s in toxicity.passages(apart, model)[1]) == 2
+    assert max(s for *_, s in toxicity.passages(f"{apart} {' '.join(insults)}", model)[1]) == 16
+    assert max(s for *_, s in toxicity.passages(" ".join(insults * 50), model)[1]) == 16
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults among made-up words
     texts = [(i, prose(i, 80) + (" zgrumpf vlarsch" if i % 4 == 0 else "") + " " + prose(i + 999, 40)) for i in range(400)]
