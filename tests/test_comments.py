@@ -430,3 +430,15 @@ def test_hot_key_join_matches_plain_join(spark):
         plain = rows_of(big.join(lookup, "k", how), ["n", "k", "v"])
         split = rows_of(join_splitting_hot_keys(big, lookup, "k", 10, how), ["n", "k", "v"])
         assert split == plain
+
+
+def test_topics_learn_from_every_comment_and_word(spark):
+    from footprints.operators.topics import fit_topics, numbered
+
+    # 6,000 words, each in two comments of its own
+    table = spark.range(1200).selectExpr(
+        "'c' as subreddit", "concat('a', id) as author", "array_join(transform(sequence(0, 9), i -> concat('word', id % 600 * 10 + i)), ' ') as body")
+    fitted = fit_topics(table, k=2, max_iter=1)
+    assert fitted.model.stages[3].getSubsamplingRate() == 1.0
+    assert len(fitted.model.stages[2].vocabulary) == 6000 and fitted.scored.count() == 1200
+    assert sorted(r.user for r in numbered(table, "author", "user").collect()) == list(range(1200))
