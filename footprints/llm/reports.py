@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footprints.llm import bpe, fingerprints, neardup, quality, repeats, secrets, sharding, toxicity
+from footprints.llm import bpe, centroids, fingerprints, neardup, quality, repeats, secrets, sharding, spellings, toxicity, web_archives
 from footprints.llm.mixing import mix_sources
 from footprints.sources.tables import read_table
 
@@ -99,3 +99,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_resemblance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page into web archives and read all records back."""
+    records = web_archives.read_records(web_archives.write_archives(read_table(spark, data_dir, "pages")), with_payload=False)
+    return records.select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"), "record_id"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid and the spread of the clusters."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", centroids.centroid_digest(F.col("centroid"))).drop("centroid")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word it may be a variant of."""
+    return spellings.spelling_forms(spellings.frequent_words(spellings.words_with_typos(read_table(spark, data_dir, "documents"))))
