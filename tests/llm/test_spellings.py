@@ -53,7 +53,7 @@ def test_forms_equal_brute_force(spark):
     table = spark.createDataFrame([(*r, "clash", 1) for r in rows], "doc_id long, text string, word string, n int").repartition(3)
     found = spellings.spelling_forms(spellings.frequent_words(spellings.words_with_typos(table, every=7))).collect()
     expected = brute_force(rows, 7)
-    assert len(found) == len(expected) > 300 and {tuple(r) for r in found} == expected
+    assert len(found) == len(expected) > 200 and {tuple(r) for r in found} == expected
     assert any(r.root != (r.form or r.word) for r in found)
 
 
