@@ -1,20 +1,18 @@
 """Resolve IPv4 addresses to countries through an IP range table.
 
-A range join written as ``ip BETWEEN start AND end`` plans as a nested loop. Here
-each usable range is copied onto the address blocks it covers and the copies of
-one block are gathered into one array sorted by (width, range_id). An address
-then needs an equi-join on its block and a scan of that block's short array: the
-first range that contains it is the narrowest one, ties going to the smallest
-range_id.
-
-Two block sizes keep every array short. Ranges narrower than a /16 are keyed by
-the /24 blocks they touch (at most 257 copies each; a /24 block rarely meets more
-than a few ranges). Wider ranges are keyed by /16 block (at most 65,536 keys; such
-ranges are few). Every narrow range is narrower than every wide one, so a match
-at the /24 level always wins. The tables are broadcast once their size is
-checked, and the lookup is then map-side. Beyond the bound, distinct addresses are
-looked up with shuffle joins and the answers joined back with hot addresses split
-into a broadcast join. The fact rows are never multiplied.
+A range join written as ``ip BETWEEN start AND end`` plans as a nested loop. Here the
+ranges are kept by address block, so that an address needs an equi-join on its block and a
+scan of that block's short array, sorted by (width, range_id): the first range that contains
+it is the narrowest one, ties going to the smallest range_id.
+
+Of the ranges that cover a block whole only the narrowest can win there, so a block keeps
+that one and the ranges that start or end inside it. A range thus adds at most two entries,
+however wide it is, and a table of all IPv4 addresses stays small enough to be broadcast.
+Blocks are /16; one that holds the ends of more than ``CROWDED`` ranges keeps them by /24
+block in a second table, treated in the same way. The tables are broadcast once their size
+is checked, and the lookup is then map-side. Beyond the bound, distinct addresses are looked
+up with shuffle joins and the answers joined back with hot addresses split into a broadcast
+join. The fact rows are never multiplied.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 
 from footprints.functions.weblog import ipv4_number
 from footprints.operators.skew import join_splitting_hot_keys
-from footprints.session import bounded_broadcast, row_count_at_most
+from footprints.session import bounded_broadcast
 
 # Largest lookup table (in range entries, summed over blocks) that is broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
@@ -36,15 +34,15 @@ MAX_BROADCAST_ENTRIES = 2_000_000
 # Largest country table (one row per code) that is broadcast to the range rows.
 MAX_COUNTRY_ROWS = 100_000
 
-# Ranges at least this wide are keyed by /16 block, narrower ones by /24 block.
-WIDE_RANGE = 1 << 16
+# Ends of ranges in a /16 block beyond which they are kept by /24 block.
+CROWDED = 32
 
 RANGE_FIELDS = ["width", "range_id", "ip_start", "ip_end", "cca2", "cca3", "cn", "known_country"]
 
 
 @dataclass
 class RangeLookup:
-    """Block-keyed range arrays: ``narrow`` by /24 block, ``wide`` by /16 block.
+    """Block-keyed range arrays: ``wide`` by /16 block, ``narrow`` by /24 block where many ranges end.
 
     ``broadcast`` is true when both tables passed the size check and are marked for
     broadcast.
@@ -68,12 +66,21 @@ def usable_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(ranges: DataFrame, shift: int) -> DataFrame:
-    exploded = ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_start", shift), F.shiftright("ip_end", shift))).alias("block"),
+def _blocks(ranges: DataFrame, bits: int, start: str = "ip_start", end: str = "ip_end") -> DataFrame:
+    """``block, whole, ends``: per block of ``2 ** bits`` addresses the narrowest range that covers it, and those that end in it."""
+    first, last = F.col("block") * (1 << bits), (F.col("block") + 1) * (1 << bits) - 1
+    cut = ranges.select(
+        F.explode(F.sequence(F.shiftright(start, bits), F.shiftright(end, bits))).alias("block"),
         F.struct(*RANGE_FIELDS).alias("r"),
     )
-    return exploded.groupBy("block").agg(F.array_sort(F.collect_list("r")).alias("ranges"))
+    whole = (F.col("r.ip_start") <= first) & (F.col("r.ip_end") >= last)
+    return cut.groupBy("block").agg(
+        F.min(F.when(whole, F.col("r"))).alias("whole"), F.collect_list(F.when(~whole, F.col("r"))).alias("ends")
+    )
+
+
+def _sorted_ranges(ends: Column) -> Column:
+    return F.array_sort(F.array_compact(F.concat(ends, F.array("whole")))).alias("ranges")
 
 
 def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> RangeLookup:
@@ -99,19 +106,24 @@ def prefix_table(ranges: DataFrame, countries: DataFrame | None = None) -> Range
             .withColumn("cn", F.lit(None).cast("string"))
             .withColumn("known_country", F.lit(None).cast("boolean"))
         )
-    narrow = _blocks(ranges.where(F.col("width") < WIDE_RANGE), 8)
-    wide = _blocks(ranges.where(F.col("width") >= WIDE_RANGE), 16)
+    blocks = _blocks(ranges, 16)
+    crowded = F.size("ends") > CROWDED
+    wide = blocks.select("block", _sorted_ranges(F.when(crowded, F.array()).otherwise(F.col("ends")))).where(F.size("ranges") > 0)
+    # the parts of ranges that lie in a crowded block
+    parts = blocks.where(crowded).select("block", F.explode("ends").alias("r")).select(
+        "r.*", F.greatest("r.ip_start", F.col("block") * 65536).alias("part_start"), F.least("r.ip_end", F.col("block") * 65536 + 65535).alias("part_end")
+    )
+    narrow = _blocks(parts, 8, "part_start", "part_end").select("block", _sorted_ranges(F.col("ends")))
     return RangeLookup(narrow=narrow, wide=wide)
 
 
-def _fits(table: DataFrame, max_entries: int, max_rows: int) -> bool:
-    entries = table.select(F.coalesce(F.sum(F.size("ranges")), F.lit(0)).alias("n")).first()["n"]
-    return entries <= max_entries and row_count_at_most(table, max_rows)
+def _entries(table: DataFrame) -> int:
+    return table.select(F.coalesce(F.sum(F.size("ranges")), F.lit(0)).alias("n")).first()["n"]
 
 
 def broadcast_if_bounded(lookup: RangeLookup, max_entries: int = MAX_BROADCAST_ENTRIES) -> RangeLookup:
-    """Mark both tables for broadcast when each holds at most ``max_entries`` entries."""
-    if _fits(lookup.narrow, max_entries, max_entries) and _fits(lookup.wide, max_entries, 65536):
+    """Mark both tables for broadcast when each holds at most ``max_entries`` entries (a block has one or more)."""
+    if max(_entries(lookup.narrow), _entries(lookup.wide)) <= max_entries:
         return RangeLookup(F.broadcast(lookup.narrow), F.broadcast(lookup.wide), broadcast=True)
     return RangeLookup(lookup.narrow, lookup.wide, broadcast=False)
 
@@ -154,7 +166,8 @@ def _lookup_rows(df: DataFrame, ip: Column, lookup: RangeLookup, out: str) -> Da
         hits = F.filter(arrays, lambda r: (r["ip_start"] <= F.col("_ipnum")) & (F.col("_ipnum") <= r["ip_end"]))
         return F.get(hits, 0)
 
-    return joined.withColumn(out, F.coalesce(first_containing("_narrow"), first_containing("_wide"))).drop(
+    # ranges compare by width and range_id first; a missing one never wins
+    return joined.withColumn(out, F.least(first_containing("_narrow"), first_containing("_wide"))).drop(
         "_ipnum", "_b24", "_b16", "_narrow", "_wide"
     )
 

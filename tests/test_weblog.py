@@ -429,3 +429,31 @@ def test_replaced_rules_and_ranges_take_effect(spark, odd_dir, tmp_path):
         jobs.read_table(spark, odd_dir, name).limit(0).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
     assert before and jobs.classify_agents_report(spark, str(tmp_path)).where("browser_family <> 'Other'").isEmpty()
     assert located and jobs.geolocate_ips_report(spark, str(tmp_path)).where("cca2 is not null").isEmpty()
+
+
+def test_ranges_of_all_addresses_are_broadcast(spark):
+    # made-up table: 300,000 ranges side by side that cover IPv4, wider ones over them, crowded blocks of single addresses
+    import bisect
+    import random
+
+    from footprints.operators.geo import broadcast_if_bounded
+
+    pick = random.Random(4)
+    cuts = [0, *sorted(pick.sample(range(1, 1 << 32), 299_999)), 1 << 32]
+    side_by_side = [(i, a, b - 1, f"c{i % 50}") for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    nested = [(400_000 + i, i << 28, (i + 2) << 28, f"w{i}") for i in range(15)]  # the last one ends beyond IPv4
+    nested.append((500_000, 0, (1 << 32) - 1, "all"))
+    nested += [(600_000 + i, (9 << 24) + i, (9 << 24) + i + i % 3, f"s{i % 7}") for i in range(3000)]
+    table = spark.createDataFrame(side_by_side + nested, "range_id bigint, ip_start bigint, ip_end bigint, cca2 string")
+    lookup = broadcast_if_bounded(prefix_table(table).cache())
+    assert lookup.broadcast
+
+    numbers = [pick.randrange(1 << 32) for _ in range(3000)] + [(9 << 24) + i for i in range(0, 3100, 3)] + [c - 1 for c in cuts[1:200]]
+    ips = {".".join(str(n >> shift & 255) for shift in (24, 16, 8, 0)): n for n in numbers}
+    got = dict(rows_of(ops.geolocate(spark.createDataFrame([(ip,) for ip in ips], "ip string"), lookup)))
+
+    def narrowest(n):
+        hits = [r for r in nested if r[1] <= n <= r[2]] + [side_by_side[bisect.bisect_right(cuts, n) - 1]]
+        return min(hits, key=lambda r: (r[2] - r[1], r[0]))[3]
+
+    assert got == {ip: narrowest(n) for ip, n in ips.items()}
