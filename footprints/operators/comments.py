@@ -141,26 +141,15 @@ def top_communities_by_year(comments: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("year", F.col("rank").cast("int").alias("rank"), "subreddit", "num_comments")
 
 
-def latest_copy_per_id(comments: DataFrame) -> DataFrame:
-    """One row per non-null id: the copy with the greatest ``retrieved_on``, then ``record_id``."""
-    best = (
-        comments.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.max(
-                F.struct("retrieved_on", "record_id", "parent_id", "controversiality")
-            ).alias("c")
-        )
-    )
-    return best.select(
-        "id",
-        F.col("c.parent_id").alias("parent_id"),
-        F.col("c.controversiality").alias("controversiality"),
-        F.col("c.record_id").alias("record_id"),
-    )
+def latest_rows(comments: DataFrame, columns: list[str]) -> DataFrame:
+    """``id`` and ``columns``, one row per non-null id: the copy with the greatest ``retrieved_on``, then ``record_id``."""
+    copies = comments.where(F.col("id").isNotNull()).groupBy("id")
+    best = copies.agg(F.max(F.struct("retrieved_on", "record_id", F.struct(*columns).alias("row"))).alias("c"))
+    return best.select("id", "c.row.*")
 
 
-def _parent_comment_id(parent_id: Column) -> Column:
+def parent_comment_id(parent_id: Column) -> Column:
+    """The id of the comment that a reply answers; NULL for comments on a post."""
     return F.when(parent_id.startswith("t1_"), F.substring(parent_id, 4, 1 << 30))
 
 
@@ -170,9 +159,9 @@ def reply_rate_by_controversy(comments: DataFrame) -> DataFrame:
     Replies are first counted per parent (map-side combined, so a thread with a
     million replies is one counter per task), then joined to the comments on id.
     """
-    unique = latest_copy_per_id(comments)
+    unique = latest_rows(comments, ["parent_id", "controversiality"])
     replies = (
-        unique.select(_parent_comment_id(F.col("parent_id")).alias("id"))
+        unique.select(parent_comment_id(F.col("parent_id")).alias("id"))
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("replies"))
@@ -199,9 +188,9 @@ def reply_latency(comments: DataFrame, accuracy: int = 10000) -> DataFrame:
     parent first (map-side combined, so a hot thread is one value per task) and then
     joined to the parents. Replies timed before their parent count with latency 0.
     """
-    unique = latest_copy_per_id_with_time(comments)
+    unique = latest_rows(comments, ["parent_id", "created_utc", "year", "subreddit"])
     first_reply = (
-        unique.select(_parent_comment_id(F.col("parent_id")).alias("id"), "created_utc")
+        unique.select(parent_comment_id(F.col("parent_id")).alias("id"), "created_utc")
         .where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
         .groupBy("id")
         .agg(F.min("created_utc").alias("first_reply_utc"))
@@ -215,16 +204,6 @@ def reply_latency(comments: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def latest_copy_per_id_with_time(comments: DataFrame) -> DataFrame:
-    """Like ``latest_copy_per_id`` with the comment's time, year and community."""
-    best = (
-        comments.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(F.struct("retrieved_on", "record_id", "parent_id", "created_utc", "year", "subreddit")).alias("c"))
-    )
-    return best.select("id", *[F.col(f"c.{n}").alias(n) for n in ["parent_id", "created_utc", "year", "subreddit"]])
-
-
 def thread_depth(
     comments: DataFrame, work_dir: str | None = None, hot_rows: int = 1_000_000
 ) -> DataFrame:
@@ -246,8 +225,8 @@ def thread_depth(
     """
     spark = comments.sparkSession
     work_dir = work_dir or new_run_dir(spark, "thread_depth")
-    unique = latest_copy_per_id(comments).select("id", "parent_id")
-    parent = _parent_comment_id(F.col("parent_id"))
+    unique = latest_rows(comments, ["parent_id"])
+    parent = parent_comment_id(F.col("parent_id"))
     known = unique.select(F.col("id").alias("anc"), F.lit(True).alias("anc_exists"))
     state = (
         # comments without a parent get a key each that matches nothing, so they spread over all tasks
@@ -304,6 +283,22 @@ def thread_depth(
     )
 
 
+def conversation_summary(comments: DataFrame) -> DataFrame:
+    """Size, authors, depth and duration of the conversation under each post.
+
+    Repeated comments count once, in their latest copy. Comments of unknown depth, such as
+    answers to missing ones, count in everything but the depth.
+    """
+    placed = latest_rows(comments, ["link_id", "author", "created_utc"]).where(F.col("link_id").isNotNull()).join(thread_depth(comments), "id")
+    return placed.groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct(F.when(F.col("author") != "[deleted]", F.col("author"))).alias("authors"),
+        F.count_if(F.col("depth") == 1).alias("top_level"),
+        F.max("depth").alias("max_depth"),
+        (F.max("created_utc") - F.min("created_utc")).alias("duration_seconds"),
+    )
+
+
 _STATE_SCHEMA = "id string, status string, anc string, dist int, root_id string, depth int"
 
 

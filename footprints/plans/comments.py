@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 
 from footprints import sinks
 from footprints.operators import comments as ops
-from footprints.operators import reshape, topics
-from footprints.session import new_run_dir, shared_dir, spread_small_input
+from footprints.operators import networks, reshape, topics
+from footprints.session import drop_stored, file_versions, new_run_dir, path_exists, shared_dir, spread_small_input, store_table
+from footprints.sinks.versions import VersionedDataset, merge_rows
 from footprints.sources import partitioned
-from footprints.sources.comments import COMMENT_COLUMNS, COMMENT_SCHEMA_DDL, CommentScan, scan_comment_json
-from footprints.sources.files import dataset_bytes_at
+from footprints.sources.comments import (
+    COMMENT_COLUMNS,
+    COMMENT_SCHEMA_DDL,
+    CommentScan,
+    comment_lines_from_files,
+    scan_comment_json,
+    split_scan,
+)
+from footprints.sources.files import dataset_bytes_at, list_files
 from footprints.sources.tables import read_table, table_path
 
 
@@ -86,21 +94,79 @@ def comment_json_to_parquet_report(spark: SparkSession, data_dir: str, target: s
     return spark.read.schema(COMMENT_SCHEMA_DDL).parquet(target).select(*COMMENT_COLUMNS)
 
 
+@dataclass
+class FolderConversion:
+    """Result of converting a folder: a receipt for each file, and the bytes before and after."""
+
+    receipts: DataFrame
+    input_bytes: int
+    output_bytes: int
+
+
+def convert_archive_folder(spark: SparkSession, folder: str, target: str, quarantine_path: str) -> FolderConversion:
+    """Convert all JSON archives of a folder, such as bzip2 files, into gzip Parquet at ``target``.
+
+    ``target`` must not exist. Lines that are not one JSON object go to ``quarantine_path``
+    (archive, raw). The archives are unpacked and parsed once: the typed lines are stored in
+    the shared folder, from which the dataset, the quarantine and the receipts (``archive,
+    lines, comments, quarantined``) are made. Archives without lines have a receipt too.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"target already exists: {target}")
+    # the archive takes the place of the record id, which lines of a file don't have
+    parsed = store_table(scan_comment_json(comment_lines_from_files(spark, folder), id_col="archive").parsed, "archive-lines")
+    scan = split_scan(parsed)
+    sinks.write_new_parquet(scan.rows.drop("record_id"), target, compression="gzip")
+    scan.quarantine.withColumnRenamed("record_id", "archive").write.parquet(quarantine_path)
+    counts = parsed.groupBy(F.col("record_id").alias("archive")).agg(F.count(F.lit(1)).alias("lines"), F.count_if("_is_object").alias("comments"))
+    files = list_files(spark, folder).select(F.col("name").alias("archive"))
+    receipts = files.join(counts, "archive", "left").na.fill(0).withColumn("quarantined", F.col("lines") - F.col("comments"))
+    receipts = store_table(receipts, "archive-receipts")
+    drop_stored(parsed)
+    return FolderConversion(receipts, dataset_bytes_at(spark, folder), dataset_bytes_at(spark, target))
+
+
+def merge_archives(spark: SparkSession, records: DataFrame, root: str) -> VersionedDataset:
+    """Merge delivered archive lines (``record_id, archive, raw``) into the comments stored by year at ``root``.
+
+    Each comment id is kept once, in its latest crawl; see ``sinks.versions.merge_rows``.
+    """
+    stored = VersionedDataset(spark, root, "year", COMMENT_SCHEMA_DDL)
+    merge_rows(stored, scan_comment_json(spread_small_input(records)).rows, "id", F.struct("retrieved_on", "record_id"))
+    return stored
+
+
+def comment_archive_merge_report(spark: SparkSession, data_dir: str, deliveries: int = 2, root: str | None = None) -> DataFrame:
+    """Deliver the archives in several parts, merge each into the stored comments and return these."""
+    root = root or f"{new_run_dir(spark, 'merged_comments')}/data"
+    records = read_table(spark, data_dir, "comment_records")
+    for part in range(deliveries):
+        stored = merge_archives(spark, records.where(F.crc32("archive") % deliveries == part), root)
+    return stored.read().select(*COMMENT_COLUMNS)
+
+
 def write_by_year(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write the comments as one ``year=YYYY`` directory per UTC year at ``root``."""
     sinks.write_partitioned(comments(spark, data_dir), root, "year")
 
 
 def partitioned_copy(spark: SparkSession, data_dir: str) -> str:
-    """Write the comments to a fresh year-partitioned dataset and return its root."""
-    root = f"{new_run_dir(spark, 'comments_by_year')}/data"
-    write_by_year(spark, data_dir, root)
+    """Root of the year-partitioned comments of a folder, written when its files have changed.
+
+    The copy lies in the shared folder under a name made from the versions of the input
+    files, so later reads, also by other applications, open only the years they ask for.
+    """
+    versions = file_versions(spark, table_path(data_dir, "comment_records"))
+    root = f"{shared_dir(spark)}/footprints/comments_by_year/{hashlib.sha1(repr(versions).encode()).hexdigest()}"
+    if not path_exists(spark, f"{root}/_SUCCESS"):
+        write_by_year(spark, data_dir, root)
     return root
 
 
 def comment_year_partitioning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one directory per UTC year and return the dataset read back."""
-    root = partitioned_copy(spark, data_dir)
+    root = f"{new_run_dir(spark, 'comments_by_year')}/data"
+    write_by_year(spark, data_dir, root)
     return partitioned.read_partitioned(spark, root, COMMENT_SCHEMA_DDL).select(*COMMENT_COLUMNS)
 
 
@@ -126,9 +192,17 @@ def comment_years_union_report(
 
 # --- reports ----------------------------------------------------------------------------
 
-def comment_json_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed comments of the archive, one row per JSON object line."""
-    return comments(spark, data_dir)
+def comment_json_scan_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Typed comments of the archive, one row per JSON object line.
+
+    The scan is stored at ``path``, by default in a new folder: comments in the directory
+    ``accepted=true``, and lines that are not JSON objects (record_id, raw) in
+    ``accepted=false``. The archive is parsed once for both.
+    """
+    path = path or f"{new_run_dir(spark, 'comment_scan')}/data"
+    parsed = comment_scan(spark, data_dir).parsed
+    parsed.withColumnsRenamed({"_is_object": "accepted", "_rejected_raw": "raw"}).write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(f"{COMMENT_SCHEMA_DDL}, accepted boolean").parquet(path).where("accepted").select(*COMMENT_COLUMNS)
 
 
 def comments_per_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +288,21 @@ def comment_thread_depth_report(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.thread_depth(comments(spark, data_dir))
 
 
+def conversation_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, authors, depth and duration of the conversation under each post."""
+    return ops.conversation_summary(comments(spark, data_dir))
+
+
+def author_influence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of every author in the network of who replies to whom."""
+    return networks.author_influence(networks.reply_network(comments(spark, data_dir)))
+
+
+def community_overlap_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The communities whose authors overlap most with those of each community."""
+    return networks.community_overlap(comments(spark, data_dir), k)
+
+
 def approx_comment_length_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile body length per community."""
     return ops.approx_length_quantiles(comments(spark, data_dir))

@@ -15,7 +15,7 @@ from footprints.plans.weblog import agent_rules, ip_prefixes
 from footprints.session import is_folder, new_run_dir
 from footprints.sources.access_log import LOG_COLUMNS
 from footprints.sources.tables import read_table, table_path
-from footprints.streaming import relay, weblog
+from footprints.streaming import landing, relay, weblog
 
 LOG_SCHEMA = (
     "line_id bigint, ipaddress string, clientidentd string, userid string, datetime string, method string, "
@@ -45,6 +45,15 @@ def dropped_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return relay.dropped_messages(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "channel_topics"))
 
 
+def feed_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the relayed messages by topic as they stream in, each once; returns the stored messages."""
+    run = new_run_dir(spark, "feed_landing")
+    messages = relay.feed_stream(spark, *table_files(spark, data_dir, "feed_messages"))
+    query, stored = landing.start_landing(messages, read_table(spark, data_dir, "channel_topics"), f"{run}/messages", f"{run}/checkpoint")
+    query.awaitTermination()
+    return stored.read().select("msg_id", "topic", "payload", "published_at", "received_at")
+
+
 def relay_topic_volume_report(spark: SparkSession, data_dir: str, lateness: str = relay.ALLOWED_LATENESS) -> DataFrame:
     """Relayed messages per topic and minute of publication, counted by a watermarked stream."""
     run = new_run_dir(spark, "relay_topic_volume")

@@ -3,6 +3,7 @@
 Inputs (Parquet tables in ``data_dir``):
 
 * ``weblog_lines(line_id, log_file, line)``: raw log lines
+* ``shop_log_lines``: the same for the log of an online shop
 * ``ip_ranges(range_id, ip_start, ip_end, cca2)``: IPv4 ranges with a country code
 * ``country_lines(line_no, line)``: the lines of a country CSV file
 * ``agent_rules(rule_id, kind, priority, token, family)``: agent labelling rules
@@ -20,17 +21,18 @@ from pyspark.sql import functions as F
 
 from footprints import sinks
 from footprints.functions.weblog import parse_log_time
+from footprints.operators import traffic, visits
 from footprints.operators import weblog as ops
 from footprints.operators.geo import RangeLookup, broadcast_if_bounded, lookup_range, prefix_table
-from footprints.session import file_versions, new_run_dir, spread_small_input
+from footprints.session import file_versions, new_run_dir, shared_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
 from footprints.sources.tables import read_table, table_path
 
 
-def parsed_log(spark: SparkSession, data_dir: str, keep_rejected: bool = False) -> DataFrame:
+def parsed_log(spark: SparkSession, data_dir: str, keep_rejected: bool = False, table: str = "weblog_lines") -> DataFrame:
     """Every raw log line parsed with the strict grammar (lazy)."""
-    lines = spread_small_input(read_table(spark, data_dir, "weblog_lines"))
+    lines = spread_small_input(read_table(spark, data_dir, table))
     return parse_access_log(lines, keep_rejected=keep_rejected)
 
 
@@ -60,9 +62,10 @@ def agent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_rules")
 
 
-def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_requests(spark: SparkSession, data_dir: str, table: str = "weblog_lines") -> DataFrame:
     """The enriched request table as a lazy plan (nothing stored)."""
-    return ops.enrich_requests(parsed_log(spark, data_dir), ip_prefixes(spark, data_dir), agent_rules(spark, data_dir))
+    parsed = parsed_log(spark, data_dir, table=table)
+    return ops.enrich_requests(parsed, ip_prefixes(spark, data_dir), agent_rules(spark, data_dir))
 
 
 # --- stored tables -----------------------------------------------------------------
@@ -211,12 +214,15 @@ def os_audience_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def os_audience_export_report(
-    spark: SparkSession, data_dir: str, path: str | None = None, k: int = 100
+    spark: SparkSession, data_dir: str, path: str | None = None, k: int = 100, table: str = "os_audience_export"
 ) -> DataFrame:
-    """Write the top ``k`` OS families as headerless CSV at ``path``; return what was written."""
-    path = path or new_run_dir(spark, "os_audience_export")
-    sinks.export_csv(ops.os_users_top(enriched_requests(spark, data_dir), k), path)
-    return sinks.read_csv(spark, path, "os_family string, users int")
+    """Write the top ``k`` OS families as the headerless CSV table ``table``; return what was written.
+
+    The table's files lie at ``path``, by default one place in the shared folder, and take
+    the place of an earlier export there.
+    """
+    path = path or f"{shared_dir(spark)}/footprints/{table}"
+    return sinks.export_csv(ops.os_users_top(enriched_requests(spark, data_dir), k), path, table)
 
 
 def country_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +260,41 @@ def session_summary_report(spark: SparkSession, data_dir: str, gap_minutes: int
     return ops.session_summary(enriched_requests(spark, data_dir), gap_minutes)
 
 
+def visitor_funnel_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visitors of the shop per day, and how many reach product, cart and checkout pages in one session."""
+    return visits.visitor_funnel(enriched_requests(spark, data_dir, "shop_log_lines"), gap_minutes)
+
+
+def referrer_conversion_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of the shop by the site that sent the visitor, and the share that reaches checkout."""
+    return visits.referrer_conversion(enriched_requests(spark, data_dir, "shop_log_lines"), gap_minutes)
+
+
+def visitor_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's new visitors who come back in each later week."""
+    return visits.visitor_retention(enriched_requests(spark, data_dir))
+
+
+def deliver_log_files(spark: SparkSession, lines: DataFrame, data_dir: str, root: str) -> DataFrame:
+    """Add whole log files (``line_id, log_file, line``) to the daily traffic stored at ``root``; return it.
+
+    ``data_dir`` holds the lookup tables.
+    """
+    # the parser carries the line's id along, and with it the file
+    named = spread_small_input(lines).select(F.struct("line_id", "log_file").alias("line_id"), "line")
+    requests = ops.enrich_requests(parse_access_log(named), ip_prefixes(spark, data_dir), agent_rules(spark, data_dir))
+    return traffic.add_requests(requests.withColumn("log_file", F.col("line_id.log_file")), root)
+
+
+def daily_traffic_report(spark: SparkSession, data_dir: str, deliveries: int = 2, root: str | None = None) -> DataFrame:
+    """Deliver the log files in several parts and return the daily traffic table after the last."""
+    root = root or f"{new_run_dir(spark, 'daily_traffic')}/data"
+    lines = read_table(spark, data_dir, "weblog_lines")
+    for part in range(deliveries):
+        table = deliver_log_files(spark, lines.where(F.crc32("log_file") % deliveries == part), data_dir, root)
+    return table
+
+
 # --- cross-check SQL (DuckDB) over the same tables, registered as views by name ---------
 
 def _sql_fields() -> str:

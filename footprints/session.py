@@ -47,7 +47,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/footprints/{label}/{uuid.uuid4().hex}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of ``path`` and the path as Hadoop names it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -65,7 +65,7 @@ def store_table(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.deleteOnExit(hpath)
     stored = spark.read.schema(df.schema).parquet(path)
     _stored[stored] = path
@@ -74,25 +74,25 @@ def store_table(df: DataFrame, label: str) -> DataFrame:
 
 def drop_stored(table: DataFrame) -> None:
     """Remove the folder of a table that ``store_table`` returned and nothing reads any more."""
-    fs, hpath = _file_system(table.sparkSession, _stored.pop(table))
+    fs, hpath = file_system(table.sparkSession, _stored.pop(table))
     fs.delete(hpath, True)
 
 
 def file_versions(spark: SparkSession, path: str) -> tuple:
     """Names, sizes and modification times of the files of a table, on any file system."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system of that path."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in its file system."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 

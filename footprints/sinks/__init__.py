@@ -50,11 +50,10 @@ def write_partitioned(df: DataFrame, path: str, column: str, compression: str =
     )
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headerless comma-separated files holding ``df``."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+def export_csv(df: DataFrame, path: str, table: str) -> DataFrame:
+    """Store ``df`` as headerless comma-separated files at ``path``, replacing earlier ones there.
 
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headerless comma-separated files with a given schema."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    The files make up the table ``table``, which is returned.
+    """
+    df.write.mode("overwrite").format("csv").option("header", "false").option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)

@@ -111,9 +111,14 @@ def scan_comment_json(records: DataFrame, raw_col: str = "raw", id_col: str = "r
         is_object.alias("_is_object"),
         F.when(~is_object, F.col("raw")).alias("_rejected_raw"),
     ).withColumn("year", utc_year(F.col("created_utc")))
-    rows = typed.where(F.col("_is_object")).select(*COMMENT_COLUMNS)
-    quarantine = typed.where(~F.col("_is_object")).select("record_id", F.col("_rejected_raw").alias("raw"))
-    return CommentScan(rows=rows, quarantine=quarantine, parsed=typed)
+    return split_scan(typed)
+
+
+def split_scan(parsed: DataFrame) -> CommentScan:
+    """Comments and quarantine of a scan's ``parsed`` lines, which may have been stored in between."""
+    rows = parsed.where(F.col("_is_object")).select(*COMMENT_COLUMNS)
+    quarantine = parsed.where(~F.col("_is_object")).select("record_id", F.col("_rejected_raw").alias("raw"))
+    return CommentScan(rows=rows, quarantine=quarantine, parsed=parsed)
 
 
 def comment_lines_from_files(spark, path: str) -> DataFrame:

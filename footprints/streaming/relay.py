@@ -66,11 +66,15 @@ def topic_table(topics: DataFrame) -> DataFrame:
     return bounded_broadcast(topics.select("channel", "topic").dropDuplicates(["channel"]), BROADCAST_TOPICS)
 
 
+def relayed_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
+    """The messages that are relayed, with their topic (batch or stream)."""
+    routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
+    return routed.where(payload_state(F.col("payload")) == "ok")
+
+
 def relay_records(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """``msg_id, topic, value`` for every relayed message (batch or stream)."""
-    routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
-    kept = routed.where(payload_state(F.col("payload")) == "ok")
-    return kept.select("msg_id", "topic", F.encode(F.col("payload"), "UTF-8").alias("value"))
+    return relayed_messages(messages, topics).select("msg_id", "topic", F.encode(F.col("payload"), "UTF-8").alias("value"))
 
 
 def dropped_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
@@ -154,8 +158,7 @@ def topic_volume(records_with_time: DataFrame, lateness: str = ALLOWED_LATENESS)
 
 def relayed_with_time(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Topic and publication time of every relayed message (batch or stream)."""
-    routed = accept_duplicate_keys(messages).join(topic_table(topics), "channel")
-    return routed.where(payload_state(F.col("payload")) == "ok").select("topic", "published_at")
+    return relayed_messages(messages, topics).select("topic", "published_at")
 
 
 def start_topic_volume(

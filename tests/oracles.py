@@ -131,9 +131,9 @@ def visitor_id(ip: str, agent: str) -> int:
     return int(hashlib.md5(f"{ip}|{agent}".encode()).hexdigest()[:15], 16)
 
 
-def enriched(data_dir: str) -> list[dict]:
-    lines = table(data_dir, "weblog_lines")
-    parsed = [{"line_id": r["line_id"], **parse_line(r["line"])} for r in lines]
+def enriched(data_dir: str, log: str = "weblog_lines") -> list[dict]:
+    lines = table(data_dir, log)
+    parsed = [{"line_id": r["line_id"], "log_file": r["log_file"], **parse_line(r["line"])} for r in lines]
     ips = sorted({p["ip1"] for p in parsed if p["ip1"] is not None})
     codes = geolocate(ips, table(data_dir, "ip_ranges"))
     countries = first_country(country_rows(table(data_dir, "country_lines")))
@@ -147,6 +147,7 @@ def enriched(data_dir: str) -> list[dict]:
             continue
         out.append({
             "line_id": p["line_id"],
+            "log_file": p["log_file"],
             "visitor_id": visitor_id(p["ip1"], p["agent"]),
             "cca3": countries[code][0],
             "event_time": parse_time(p["datetime"]),
