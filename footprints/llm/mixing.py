@@ -1,16 +1,15 @@
 """Interleave the documents of several sources at target weights.
 
 Each source's documents are dealt into blocks, and blocks are scheduled as in Pfair
-scheduling: block ``k`` of a source with share ``w`` may start in slot ``floor(k / w)``
-and is due by slot ``ceil((k + 1) / w)``; every slot takes, among the blocks that may
-start, the one due first. At any point of the mix a source is then less than one block
-away from its share.
+scheduling: block ``k`` of a source with share ``w`` is released at time ``k / w`` and due at
+``(k + 1) / w``; every slot takes, among the released blocks, the one due first. At any point
+of the mix a source is then less than one block away from its share. When a source has no
+blocks left, time runs faster for the others, so that they go on in proportion.
 
-Shares are whole numbers of blocks in a period of about ``PERIOD`` slots, so the same
-order of sources repeats from period to period. One period is scheduled for each set of
-sources that are still left, and a block's slot follows from its number. That needs a
-plan with one row for each source; documents never meet in one task. When a source has
-no blocks left, the others go on in proportion.
+The schedule has at most ``SLOTS`` slots, and one more for each source, at any size of the
+table: it is made by Spark's driver from the sizes of the sources, and blocks of large tables
+are larger. So that sources stay mixed within large blocks, the blocks of ``TOGETHER``
+neighbouring slots take turns, ``BLOCK_ROWS`` documents at a time.
 
 Defined results: every row is kept once; a NULL source counts as the empty name; an
 empty table gives an empty mix; within a source the order is that of a hash of the id.
@@ -18,83 +17,55 @@ empty table gives an empty mix; within a source the order is that of a hash of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from heapq import heapify, heappop, heappush
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprints.operators.ranks import number_rows
 
-PERIOD = 100
 BLOCK_ROWS = 8
+SLOTS = 1 << 16
+TOGETHER = 256
+ROUNDING = 1e-9  # times closer than this, relative to them, are equal
 
 
-def mixing_units(sizes: DataFrame, weights: dict[str, float] | None, exponent: float) -> DataFrame:
-    """``sizes`` (source, rows) with ``units``: the source's blocks in one period.
+def target_weights(sizes: dict[str, int], weights: dict[str, float] | None, exponent: float) -> dict[str, float]:
+    """The weight of every source, in no particular unit.
 
-    Without ``weights`` a source's weight is its number of rows to the power of
-    ``exponent``, which lifts small sources; sources missing in ``weights`` get the
-    least share, one block a period.
+    Without ``weights`` it is the number of rows to the power of ``exponent``, which lifts
+    small sources; sources missing in ``weights``, or at zero, get the least weight given.
     """
     if weights is None:
-        weight = F.pow(F.col("rows").cast("double"), F.lit(exponent))
-    else:
-        given = F.create_map(*(F.lit(x) for pair in (weights or {"": 0.0}).items() for x in pair))
-        weight = F.coalesce(F.try_element_at(given, F.col("source")).cast("double"), F.lit(0.0))
-    total = sizes.select(F.greatest(F.sum(weight), F.lit(1e-300)).alias("total"))
-    share = F.round(weight / total.scalar() * PERIOD).cast("long")
-    return sizes.withColumn("units", F.greatest(share, F.lit(1)))
-
-
-def earliest_deadline_first(units: Column) -> Column:
-    """The source of each slot of a period in which source ``i`` has ``units[i]`` blocks."""
-    slots = F.aggregate(units, F.lit(0).cast("long"), lambda a, u: a + u)
-
-    def pick(done: Column, slot: Column) -> Column:
-        due = F.transform(units, lambda u, i: F.when(
-            (done[i] < u) & (F.floor(done[i] * slots / u) <= slot),
-            F.struct(F.ceil((done[i] + 1) * slots / u).alias("due"), i.alias("source")),
-        ))
-        return F.array_min(due)["source"]
-
-    def step(state: Column, slot: Column) -> Column:
-        chosen = F.array(pick(state["done"], slot))
-        return F.aggregate(chosen, state, lambda s, c: F.struct(
-            F.transform(s["done"], lambda d, i: d + (i == c).cast("long")).alias("done"),
-            F.concat(s["plan"], F.array(c)).alias("plan"),
-        ))
-
-    start = F.struct(F.transform(units, lambda u: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("plan"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, lambda s: s["plan"])
-
-
-def schedule(units: DataFrame, block_rows: int) -> DataFrame:
-    """For each source the phases of the mix: ``source, units, phases``.
-
-    A phase is a run of equal periods: ``period`` (its first one), ``first_slot``,
-    ``length`` (slots in a period) and ``slots`` (those that the source has).
-    """
-    blocks = units.withColumn("blocks", F.ceil(F.col("rows") / block_rows))
-    listed = blocks.agg(F.array_sort(F.collect_list(F.struct("source", "units", "blocks"))).alias("all"))
-    # the set of sources changes where one of them has less than a whole period left, and one period later
-    last = F.transform("all", lambda s: F.floor(s["blocks"] / s["units"]))
-    starts = F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), last, F.transform(last, lambda p: p + 1)))
-    phases = listed.select("all", F.explode(starts).alias("period"))
-    left = F.transform("all", lambda s: F.greatest(F.lit(0), F.least(s["units"], s["blocks"] - F.col("period") * s["units"])))
-    before = F.aggregate(
-        F.transform("all", lambda s: F.least(s["blocks"], F.col("period") * s["units"])), F.lit(0).cast("long"), lambda a, x: a + x
-    )
-    phases = phases.withColumns({"left": left, "first_slot": before})
-    phases = phases.where(F.exists("left", lambda u: u > 0)).withColumn("plan", earliest_deadline_first(F.col("left")))
-    own = F.transform("all", lambda s, i: F.struct(
-        s["source"].alias("source"), s["units"].alias("units"),
-        F.filter(F.transform("plan", lambda c, slot: F.when(c == i, slot)), lambda slot: slot.isNotNull()).alias("slots"),
-    ))
-    each = phases.select("period", "first_slot", F.size("plan").alias("length"), F.explode(own).alias("own"))
-    each = each.select("own.source", "own.units", F.struct("period", "first_slot", "length", "own.slots").alias("phase"))
-    return each.groupBy("source", "units").agg(F.array_sort(F.collect_list("phase")).alias("phases"))
+        return {source: float(rows) ** exponent for source, rows in sizes.items()}
+    least = min((w for w in weights.values() if w > 0), default=1.0)
+    return {source: max(weights.get(source, 0.0), least) for source in sizes}
+
+
+def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[int]]:
+    """The slots of each source's blocks."""
+    slots = {source: [] for source in blocks}
+    waiting = [(0.0, source) for source, n in sorted(blocks.items()) if n]  # by release
+    heapify(waiting)
+    released, time = [], 0.0  # by deadline
+    rest = sum(weights[source] for _, source in waiting)
+    for slot in range(sum(blocks.values())):
+        time += 1 / rest
+        # at least one block must go, also where rounding leaves none
+        while waiting and (waiting[0][0] < time * (1 - ROUNDING) or not released):
+            source = heappop(waiting)[1]
+            heappush(released, ((len(slots[source]) + 1) / weights[source], source))
+        source = heappop(released)[1]
+        slots[source].append(slot)
+        if len(slots[source]) < blocks[source]:
+            heappush(waiting, (len(slots[source]) / weights[source], source))
+        elif waiting or released:
+            rest = max(rest - weights[source], min(weights[s] for _, s in (waiting or released)[:1]))
+    return slots
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, *, exponent: float = 0.7, block_rows: int = BLOCK_ROWS,
+    docs: DataFrame, weights: dict[str, float] | None = None, *, exponent: float = 0.7, slots: int = SLOTS,
     source: str = "source", doc_id: str = "doc_id", keep: list[str] | None = None,
 ) -> DataFrame:
     """Give every document its place in the mix.
@@ -106,17 +77,15 @@ def mix_sources(
     rows = docs.select(
         F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(doc_id).alias("id"), F.struct(*(keep or docs.columns)).alias("doc")
     )
-    sizes = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    counted = sizes.agg(F.sum("rows")).head()[0] or 0
-    plan = schedule(mixing_units(sizes, weights, exponent), block_rows)
-    placed = number_rows(rows, F.col("source"), F.col("id"), "source_row", counted)
-    # one row for each source, with about PERIOD numbers for each time that a source ends
-    placed = placed.join(F.broadcast(plan), "source").withColumn("block", F.floor(F.col("source_row") / block_rows))
-    period = F.floor(F.col("block") / F.col("units"))
-    phase = F.element_at(F.filter("phases", lambda p: p["period"] <= F.floor(F.col("block") / F.col("units"))), -1)
-    placed = placed.withColumn("_phase", phase)
-    slot = F.col("_phase.first_slot") + (period - F.col("_phase.period")) * F.col("_phase.length")
-    slot += F.get("_phase.slots", (F.col("block") % F.col("units")).cast("int"))
-    placed = placed.withColumn("slot", slot)
-    place = F.col("slot") * block_rows + F.col("source_row") % block_rows
-    return placed.select("doc", "source", "source_row", "block", "slot", place.alias("place"))
+    sizes = {r["source"]: r["rows"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).collect()}  # one row for each source
+    total = sum(sizes.values())
+    turns = max(1, -(-total // (slots * BLOCK_ROWS)))  # that a block takes
+    block_rows = turns * BLOCK_ROWS
+    plan = earliest_deadline_first({s: -(-n // block_rows) for s, n in sizes.items()}, target_weights(sizes, weights, exponent))
+    plan = docs.sparkSession.createDataFrame(list(plan.items()), "source string, slots array<long>")
+    placed = number_rows(rows, F.col("source"), F.col("id"), "source_row", total)
+    placed = placed.withColumn("block", F.floor(F.col("source_row") / block_rows)).join(F.broadcast(plan), "source")
+    placed = placed.withColumn("slot", F.get("slots", F.col("block").cast("int")))
+    turn = F.floor(F.col("source_row") % block_rows / BLOCK_ROWS)
+    place = (F.floor(F.col("slot") / TOGETHER) * turns + turn) * TOGETHER + F.col("slot") % TOGETHER
+    return placed.select("doc", "source", "source_row", "block", "slot", (place * BLOCK_ROWS + F.col("source_row") % BLOCK_ROWS).alias("place"))

@@ -69,13 +69,34 @@ def test_shards_cut_only_groups_that_no_shard_holds(spark):
     assert homes.pop("copied 0") == 2 and set(homes.values()) == {1}
 
 
-def test_mix_stays_within_one_block_of_the_weights(spark):
-    many = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").otherwise("small").alias("source"))
-    placed = mixing.mix_sources(many, {"big": 1.0, "small": 1.0}, block_rows=10).toPandas()
-    assert len(placed) == 3000 and placed.place.is_unique
-    order = placed.drop_duplicates(["source", "block"]).sort_values("slot").source.to_numpy()
-    ahead = np.cumsum(order == "big")[:100] - np.arange(1, 101) / 2
-    assert np.abs(ahead).max() < 1
+def most_ahead_or_behind(order: list[str], weights: dict[str, float]) -> float:
+    """The largest distance of a source from its share over all beginnings of an order."""
+    places, total = {source: [] for source in weights}, sum(weights.values())
+    for i, source in enumerate(order):
+        places[source].append(i)
+    worst = 0.0
+    for source, at in places.items():
+        share, at, n = weights[source] / total, np.array(at), np.arange(len(at))
+        worst = max([worst, share * len(order) - len(at), *(share * at - n), *(n + 1 - share * (at + 1))])
+    return worst
+
+
+@pytest.mark.parametrize("weights", [{"a": 0.999, "b": 0.001}, {f"s{i}": 1.0 for i in range(5000)}, {"big": 0.5} | {f"s{i}": 1e-4 * (1 + i % 7) for i in range(900)}])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    n, total = 20_000, sum(weights.values())
+    slots = mixing.earliest_deadline_first({s: int(n * w / total) + 2 for s, w in weights.items()}, weights)
+    order = dict((slot, source) for source, own in slots.items() for slot in own)
+    assert sorted(order) == list(range(len(order)))
+    assert most_ahead_or_behind([order[i] for i in range(n)], weights) < 1
+
+
+@pytest.mark.parametrize(("slots", "block_rows"), [(1 << 16, 8), (16, 192)])
+def test_mix_places_every_document_near_its_share(spark, slots, block_rows):
+    made = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").alias("source"), F.lit(1).alias("slot"))
+    placed = mixing.mix_sources(made, {"big": 3.0, "": 1.0}, slots=slots).select("doc.doc_id", "source", "place").toPandas().sort_values("place")
+    assert sorted(placed.doc_id) == list(range(3000)) and placed.place.is_unique
+    assert most_ahead_or_behind(list(placed[:2000].source), {"big": 3.0, "": 1.0}) < 2 * block_rows  # both last that long
+    assert mixing.mix_sources(made.limit(0)).count() == 0
 
 
 def test_chat_round_trip_and_layouts(spark):
