@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprints.sources.files import is_data_file
@@ -34,29 +34,21 @@ def size_classes(entries: DataFrame, threshold_mb: float = LARGE_FILE_MB) -> Dat
     )
 
 
+def _path_parts(target_prefix: str) -> list[Column]:
+    """Year (second path segment), flat file name and target path of an archive's ``fname``."""
+    file_name = F.substring_index("fname", "/", -1)
+    year = F.when(F.col("fname").contains("/"), F.get(F.split("fname", "/", -1), 1))
+    return [year.alias("year"), file_name.alias("file_name"), F.concat(F.lit(target_prefix), file_name).alias("target")]
+
+
 def archive_paths(classified: DataFrame, target_prefix: str = "raw/") -> DataFrame:
-    """Year (second path segment), flat file name and target path of each archive."""
-    segments = F.split(F.col("fname"), "/", -1)
-    file_name = F.substring_index(F.col("fname"), "/", -1)
-    return classified.select(
-        "manifest_id",
-        "position",
-        "fname",
-        F.when(F.col("fname").contains("/"), F.get(segments, 1)).alias("year"),
-        file_name.alias("file_name"),
-        F.concat(F.lit(target_prefix), file_name).alias("target"),
-    )
+    """Year, flat file name and target path of each listed archive."""
+    return classified.select("manifest_id", "position", "fname", *_path_parts(target_prefix))
 
 
-def distinct_archives(paths: DataFrame, classified: DataFrame) -> DataFrame:
+def distinct_archives(classified: DataFrame, target_prefix: str = "raw/") -> DataFrame:
     """One row per distinct ``fname`` with its largest known size, year and target."""
-    sized = paths.join(classified.select("manifest_id", "position", "fsize"), ["manifest_id", "position"])
-    return sized.groupBy("fname").agg(
-        F.max("fsize").alias("fsize"),
-        F.first("year").alias("year"),
-        F.first("file_name").alias("file_name"),
-        F.first("target").alias("target"),
-    )
+    return classified.groupBy("fname").agg(F.max("fsize").alias("fsize")).select("fname", "fsize", *_path_parts(target_prefix))
 
 
 def manifest_by_year(archives: DataFrame, large_bytes: int = LARGE_FILE_MB * BYTES_PER_MB) -> DataFrame:

@@ -214,7 +214,7 @@ def thread_depth(
     pointer, doubling the distance covered. A chain of length L resolves in about
     log2(L) rounds of one join each. A comment on a post (``t3_`` parent) has depth 1
     and is its own root; a chain ending at a missing, NULL or foreign parent, or
-    running into a loop, gives NULL. Each round's state is written as a Parquet
+    running into a loop, gives NULL. The comments that a round moves are written as a Parquet
     table below ``work_dir`` (default: a fresh folder in the shared checkpoint
     folder) and read back, so the plan never grows with the number of rounds and a
     lost executor only costs the current round.
@@ -225,30 +225,23 @@ def thread_depth(
     """
     spark = comments.sparkSession
     work_dir = work_dir or new_run_dir(spark, "thread_depth")
-    unique = latest_rows(comments, ["parent_id"])
-    parent = parent_comment_id(F.col("parent_id"))
-    known = unique.select(F.col("id").alias("anc"), F.lit(True).alias("anc_exists"))
-    state = (
-        # comments without a parent get a key each that matches nothing, so they spread over all tasks
-        unique.withColumn("anc", F.coalesce(parent, F.concat(F.lit("_"), "id")))
-        .join(known, "anc", "left")
-        .select(
-            "id",
-            F.when(F.col("parent_id").startswith("t3_"), F.lit("done"))
-            .when(F.col("anc_exists"), F.lit("open"))
-            .otherwise(F.lit("broken"))
-            .alias("status"),
-            F.when(F.col("anc_exists"), F.col("anc")).alias("anc"),
-            F.lit(1).alias("dist"),
-            F.when(F.col("parent_id").startswith("t3_"), F.col("id")).alias("root_id"),
-            F.when(F.col("parent_id").startswith("t3_"), F.lit(1)).alias("depth"),
-        )
+    on_post, parent = F.col("parent_id").startswith("t3_"), parent_comment_id(F.col("parent_id"))
+    state = latest_rows(comments, ["parent_id"]).select(
+        "id",
+        F.when(on_post, F.lit("done")).when(parent.isNotNull(), F.lit("open")).otherwise(F.lit("broken")).alias("status"),
+        parent.alias("anc"),
+        F.lit(1).alias("dist"),
+        F.when(on_post, F.col("id")).alias("root_id"),
+        F.when(on_post, F.lit(1)).alias("depth"),
     )
-    state, open_count = _materialize(state, f"{work_dir}/step-0")
+    paths = [f"{work_dir}/step-0"]
+    pointers, open_count = _materialize(state, paths[0])
     for round_no in count(1):
+        # a comment is written once more in every round that moves it; where it is not open, that is its last row
+        settled = spark.read.schema(_STATE_SCHEMA).parquet(*paths).where(F.col("status") != "open")
+        state = settled.unionByName(pointers)
         if open_count == 0:
             break
-        settled = state.where(F.col("status") != "open")
         ahead = state.select(
             F.col("id").alias("anc"),
             F.col("status").alias("a_status"),
@@ -257,21 +250,21 @@ def thread_depth(
             F.col("root_id").alias("a_root"),
             F.col("depth").alias("a_depth"),
         )
-        pointers = state.where(F.col("status") == "open")
         # no ancestor can be hot while fewer than hot_rows pointers remain
         if open_count >= hot_rows:
-            linked = join_splitting_hot_keys(pointers, ahead, "anc", hot_rows)
+            linked = join_splitting_hot_keys(pointers, ahead, "anc", hot_rows, "left")
         else:
-            linked = pointers.join(ahead, "anc")
+            linked = pointers.join(ahead, "anc", "left")
         moved = linked.select(
             "id",
-            F.col("a_status").alias("status"),
+            F.coalesce("a_status", F.lit("broken")).alias("status"),  # the ancestor may be missing
             F.when(F.col("a_status") == "open", F.col("a_anc")).alias("anc"),
             F.when(F.col("a_status") == "open", F.col("dist") + F.col("a_dist")).alias("dist"),
             F.when(F.col("a_status") == "done", F.col("a_root")).alias("root_id"),
             F.when(F.col("a_status") == "done", F.col("dist") + F.col("a_depth")).alias("depth"),
         )
-        state, still_open = _materialize(settled.unionByName(moved), f"{work_dir}/step-{round_no}")
+        paths.append(f"{work_dir}/step-{round_no}")
+        pointers, still_open = _materialize(moved, paths[-1])
         if still_open == open_count:
             break  # no comment resolved this round: the rest lead into loops
         open_count = still_open
@@ -303,14 +296,14 @@ _STATE_SCHEMA = "id string, status string, anc string, dist int, root_id string,
 
 
 def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write one round's state and read it back, cutting the lineage.
+    """Write the comments that a round moved, cutting the lineage; return those still open.
 
-    The number of unresolved comments is observed while writing, so it costs no
-    extra pass over the state.
+    Their number is observed while writing, so it costs no extra pass.
     """
     observed = Observation()
     df.observe(observed, F.count_if(F.col("status") == "open").alias("open")).write.parquet(path)
-    return df.sparkSession.read.schema(_STATE_SCHEMA).parquet(path), int(observed.get["open"])
+    written = df.sparkSession.read.schema(_STATE_SCHEMA).parquet(path)
+    return written.where(F.col("status") == "open"), int(observed.get["open"])
 
 
 def approx_length_quantiles(comments: DataFrame, accuracy: int = 10000) -> DataFrame:

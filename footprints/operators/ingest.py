@@ -174,12 +174,15 @@ def copy_backlog(archives: DataFrame, store: DataFrame, threshold_mb: float = LA
     ``state`` is ``complete`` when the store holds the target with the known size,
     ``incomplete`` when it holds a file of another size (an interrupted copy),
     ``missing`` when it holds none, and ``unknown_size`` when the manifests give no
-    size to check against. Only the store's files whose names are targets take
-    part in the join.
+    size to check against. A store may hold a name several times, in different folders:
+    one file of the known size is enough, and otherwise the largest counts.
     """
-    stored = store.groupBy(F.col("name").alias("file_name")).agg(F.max("size").alias("stored_size"))
+    known = archives.select("file_name", F.col("fsize").alias("_known")).distinct()
+    files = store.select(F.col("name").alias("file_name"), "size").join(known, "file_name")
+    stored = files.groupBy("file_name", "_known").agg(F.coalesce(F.max(F.when(F.col("size") == F.col("_known"), F.col("size"))), F.max("size")).alias("stored_size"))
     large = F.col("fsize").isNull() | (F.col("fsize") >= F.lit(int(threshold_mb * BYTES_PER_MB)))
-    joined = archives.join(stored, "file_name", "left")
+    same = (archives["file_name"] == stored["file_name"]) & archives["fsize"].eqNullSafe(stored["_known"])
+    joined = archives.join(stored.select("file_name", "_known", "stored_size"), same, "left")
     return joined.select(
         "fname",
         "target",

@@ -41,8 +41,7 @@ def archive_paths_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct archive name with its largest known size."""
-    classified = manifest_size_classes_report(spark, data_dir)
-    return ops.distinct_archives(ops.archive_paths(classified), classified)
+    return ops.distinct_archives(manifest_size_classes_report(spark, data_dir))
 
 
 def manifest_by_year_report(spark: SparkSession, data_dir: str) -> DataFrame:

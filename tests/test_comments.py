@@ -354,6 +354,7 @@ def test_recommendations_cover_active_authors(spark, odd_dir, odd_comments):
         by_author[r["author"]].append(r["rank"])
     assert set(by_author) == authors
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in by_author.values())
+    assert not {(r["author"], r["subreddit"]) for r in recs} & {(c["author"], c["subreddit"]) for c in odd_comments}
 
 
 def test_reply_latency(spark, odd_dir, odd_comments):
@@ -394,7 +395,7 @@ def test_recommendations_beat_random_on_held_out_communities(spark, sf001):
     held_df = spark.createDataFrame(list(held.items()), "author string, subreddit string")
     training = comments.join(held_df, ["author", "subreddit"], "left_anti")
     k = 10
-    recs = topics.community_recommendations(training, k=k, max_iter=5).where(~F.col("already_active")).collect()
+    recs = topics.community_recommendations(training, k=k, max_iter=5).collect()
     hits = sum(1 for r in recs if held.get(r["author"]) == r["subreddit"])
     communities = len({s for _, s in pairs})
     random_rate = sum(min(1.0, k / max(1, communities - (len(by_author[a]) - 1))) for a in held) / len(held)
