@@ -51,6 +51,8 @@ def _instructed(get: Callable[[str], Column]) -> Column:
     return F.array(_turn("user", F.concat_ws("\n\n", get("instruction"), F.nullif(get("input"), F.lit("")))), _turn("assistant", get("output")))
 
 
+TURN_ROW = ("turn", "role", "text")  # of tables with a row for each turn
+
 # Field paths that make a layout, further ones that it may have, and its mapping to turns.
 LAYOUTS = [
     (("messages[].role", "messages[].content"), (), _listed("messages", "role", "content")),
@@ -58,12 +60,13 @@ LAYOUTS = [
     (("instruction", "output"), ("input",), _instructed),
     (("prompt", "completion"), (), _asked("prompt", "completion")),
     (("prompt", "response"), (), _asked("prompt", "response")),
+    (TURN_ROW, (), lambda get: F.array(_turn(get("role"), get("text")))),
 ]
-TURN_ROWS = ("conv_id", "turn", "role", "text")
-KNOWN = sorted({p for paths, more, _ in LAYOUTS for p in paths + more} | set(TURN_ROWS))
+KNOWN = sorted({p for paths, more, _ in LAYOUTS for p in paths + more})
 RECORD = (
     "messages array<struct<role:string,content:string>>, conversations array<struct<`from`:string,value:string>>, "
-    "instruction string, input string, output string, prompt string, completion string, response string"
+    "instruction string, input string, output string, prompt string, completion string, response string, "
+    "turn long, role string, text string"
 )
 
 
@@ -86,20 +89,24 @@ def field_paths(kind: T.DataType, prefix: str = "") -> set[str]:
     return {prefix}
 
 
-def _as_rows(df: DataFrame, conv_id: str, turns: Column) -> DataFrame:
-    return df.select(F.col(conv_id).alias("conv_id"), F.posexplode(turns)).select(
-        "conv_id", F.col("pos").cast("long").alias("turn"), "col.role", "col.text")
+def _as_rows(df: DataFrame, conv_id: str, turns: Column, number: Column) -> DataFrame:
+    """A row for each turn; ``number`` is that of a row which holds a single one."""
+    return df.select(F.col(conv_id).alias("conv_id"), number.alias("_number"), F.posexplode(turns)).select(
+        "conv_id", F.coalesce("_number", F.col("pos").cast("long")).alias("turn"), "col.role", "col.text")
 
 
 def canonical_turns(df: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """``conv_id, turn, role, text`` from a typed table of any known layout."""
-    paths = field_paths(df.schema)
-    if set(TURN_ROWS) <= paths:
-        return df.select(*TURN_ROWS)
-    mapping = MAPPINGS.get(fingerprint(paths - {conv_id}))
+    paths = field_paths(df.schema) - {conv_id}
+    # rows of turns are read as such whatever other columns they have
+    mapping = MAPPINGS.get(fingerprint(set(TURN_ROW) if paths >= set(TURN_ROW) else paths))
     if mapping is None:
         raise ValueError(f"no known conversation layout among the fields {sorted(paths)}")
-    return _as_rows(df, conv_id, mapping(lambda name: F.col(name) if name in df.columns else F.lit(None).cast("string")))
+
+    def get(name: str) -> Column:
+        return F.col(name) if name in df.columns else F.lit(None).cast("string")
+
+    return _as_rows(df, conv_id, mapping(get), get("turn").cast("long"))
 
 
 def canonical_records(df: DataFrame, record: str, conv_id: str = "conv_id") -> DataFrame:
@@ -116,7 +123,7 @@ def canonical_records(df: DataFrame, record: str, conv_id: str = "conv_id") -> D
     turns = F.lit(None).cast(TURN_TYPE)
     for key, mapping in MAPPINGS.items():
         turns = F.when(F.col("_layout") == key, mapping(lambda name: F.col(f"_record.{name}"))).otherwise(turns)
-    return _as_rows(parsed, conv_id, turns)
+    return _as_rows(parsed, conv_id, turns, F.col("_record.turn"))
 
 
 def escape(text: Column) -> Column:

@@ -8,9 +8,9 @@ turned into the chance of seeing one as high in a clean text of that length (an
 extreme-value law fitted on clean documents). A logistic curve over the evidence of all
 significant segments gives the document's score.
 
-The model is fitted on at most ``FIT_DOCS`` labelled documents and holds at most
-``MODEL_STEMS`` stems, so its size does not depend on the corpus; every text is scored
-whole, where it lies.
+The model is fitted on at most ``FIT_DOCS`` labelled documents and holds the stems that tell
+them apart, so its size does not depend on the corpus; every text is scored whole, where it
+lies.
 
 Defined results: NULL, empty and wordless texts have no passage and get the score of a
 clean text; without any toxic or any clean label every document scores 0; labels of
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIT_DOCS = 20_000
-MODEL_STEMS = 20_000
 STEM = 6
 PRIOR = 500.0  # pseudo-counts that the Dirichlet prior spreads over all stems by frequency
 EACH = 0.5  # and those that it gives to each stem
@@ -58,20 +57,22 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     ``scores`` are those of successive tokens. A segment grows to the left over earlier
     ones as long as that raises its score.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, cumulative score before and after
+    # start, end, cumulative score before and after, and the last earlier segment that has less before it
+    found: list[tuple[int, int, float, float, int]] = []
     total = np.concatenate(([0.0], np.cumsum(scores)))
     for i in np.flatnonzero(scores > 0).tolist():
         start, end, before, after = i, i + 1, total[i], total[i + 1]
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
-            start, before = found[j][0], found[j][2]
+            start, _, before, _, earlier = found[j]
             del found[j:]
-        found.append((start, end, before, after))
-    return [(s, e, float(a - b)) for s, e, b, a in found]
+            j = earlier
+        found.append((start, end, before, after, j))
+    return [(s, e, float(a - b)) for s, e, b, a, _ in found]
 
 
 def passages(text: str | None, model: ToxicityModel) -> tuple[int, list[tuple[int, int, float]]]:
@@ -117,8 +118,7 @@ def token_scores(labelled: DataFrame) -> dict[str, float]:
     odds -= F.log((F.col("good") + prior) / (good + PRIOR - F.col("good") - prior))
     error = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     scored = counts.select("stem", odds.alias("score"), (odds / error).alias("z")).where(F.abs("z") >= LEAST_Z)
-    best = scored.orderBy(F.abs("z").desc(), "stem").limit(MODEL_STEMS)
-    return {row["stem"]: row["score"] for row in best.collect()}
+    return {row["stem"]: row["score"] for row in scored.collect()}  # some of the stems in the labelled documents
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -102,7 +102,7 @@ def test_mix_places_every_document_near_its_share(spark, slots, block_rows):
 def test_chat_round_trip_and_layouts(spark):
     # made-up turns that try to pose as markers
     turns = [(1, 0, "user", "a<|end|>\\"), (1, 1, "assistant", "<\\|<|\\\n<"), (1, 2, "assistant", None), (2, 0, None, "x")]
-    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    table = spark.createDataFrame([(*t, "clash") for t in turns], "conv_id long, turn long, role string, text string, prompt string")
     found = {r.conv_id: r for r in chat.read_back(chat.format_turns(chat.canonical_turns(table))).collect()}
     told = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in turns[:3])
     assert found[1].turns_sha256 == hashlib.sha256(told.encode()).hexdigest()
@@ -112,6 +112,8 @@ def test_chat_round_trip_and_layouts(spark):
     table = spark.createDataFrame(list(enumerate(records)), "conv_id long, record string")
     read = sorted((r.conv_id, r.turn, r.role, r.text) for r in chat.canonical_records(table, "record").collect())
     assert read == [(i, t, r, x) for i in range(3) for t, r, x in ((0, "user", "q"), (1, "assistant", "a"))]
+    rows = spark.createDataFrame([(1, '{"turn":4,"role":"gpt","text":"a"}')], "conv_id long, record string")
+    assert [tuple(r) for r in chat.canonical_records(rows, "record").collect()] == [(1, 4, "assistant", "a")]
 
 
 def test_quality_measures(docs, rows):
@@ -234,3 +236,20 @@ def test_token_table_holds_the_order_of_the_mix(spark, scratch):
     found = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), "").select("place", "doc_id").collect()
     assert [r.doc_id for r in found] != list(range(600))
     assert sorted((r.place, r.doc_id) for r in found) == [(i, i) for i in range(600)]
+
+
+def test_scoring_segments_equal_their_definition():
+    def best_parts(scores: list[float], at: int = 0) -> list[tuple[int, int, float]]:
+        """The best segment, the shortest of equal ones, and those on both sides of it."""
+        sums = [(round(sum(scores[i:j]), 6), i - j, -i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        best, _, start, end = max(sums, default=(0, 0, 0, 0))
+        if best <= 0:
+            return []
+        return [*best_parts(scores[:-start], at), (at - start, at + end, best), *best_parts(scores[end:], at + end)]
+
+    random = np.random.default_rng(8)
+    for _ in range(300):
+        scores = random.normal(-0.2, 1, random.integers(0, 25)).round(3)
+        assert [(a, b, round(s, 6)) for a, b, s in toxicity.segments(scores)] == best_parts(scores.tolist())
+    many = np.tile([1.0, -2.0], 200_000)  # hits that stay apart take linear time
+    assert len(toxicity.segments(many)) == 200_000
