@@ -38,6 +38,7 @@ CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
 # Bits that hold a token id and a place in a chunk.
 ID, PLACE = 20, 40
+BATCH_ROWS = 1000  # texts whose ids are held at once
 
 
 def printable_bytes() -> dict[int, str]:
@@ -153,7 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", diges
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         encoder = Encoder(vocabulary)
-        for batch in batches:
+        for batch in (whole.slice(first, BATCH_ROWS) for whole in batches for first in range(0, whole.num_rows, BATCH_ROWS)):
             counts, first, second = [], [], []
             for value in batch.column(batch.schema.names.index(text)):
                 packed = encoder.encode(value.as_py() or "")
