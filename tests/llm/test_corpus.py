@@ -69,6 +69,21 @@ def test_shards_cut_only_groups_that_no_shard_holds(spark):
     assert homes.pop("copied 0") == 2 and set(homes.values()) == {1}
 
 
+@pytest.mark.parametrize("large_share", [sharding.LARGE_SHARE, 1])
+def test_shards_of_linked_documents_alone(spark, monkeypatch, large_share):
+    # groups of 2 to 13 rows fill 5 shards without a single document to spare; 1 lets them in by hash pieces
+    monkeypatch.setattr(sharding, "LARGE_SHARE", large_share)
+    copies = [2 + i % 12 for i in range(120)]
+    texts = [f"copied {g}" for g, n in enumerate(copies) for _ in range(n)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = sharding.shard_equal_texts(table, 5).collect()
+    sizes = Counter(r.shard for r in placed)
+    assert sum(sizes.values()) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert all(sorted(r.slot for r in placed if r.shard == s) == list(range(n)) for s, n in sizes.items())
+    homes = Counter(text for text, _ in {(texts[r.doc_id], r.shard) for r in placed})
+    assert sum(n > 1 for n in homes.values()) <= 5
+
+
 def most_ahead_or_behind(order: list[str], weights: dict[str, float]) -> float:
     """The largest distance of a source from its share over all beginnings of an order."""
     places, total = {source: [] for source in weights}, sum(weights.values())
@@ -217,6 +232,17 @@ def test_fingerprints_estimate_resemblance(docs):
     assert edits.count() == 15 and edits.where("near_edited < 0 or near_edited > 1").isEmpty()
 
 
+def test_each_document_meets_the_next_one_wherever_ids_lie(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "NEIGHBOUR_ROWS", 50)
+    ids = [*range(990), *range(10**15, 10**15 + 9), -(10**17)]
+    table = spark.createDataFrame([(i, f"{i}") for i in ids], "doc_id long, text string").repartition(4)
+    rows, window = fingerprints.with_next(table, "doc_id", "text")
+    found = rows.withColumn("next", F.lead("text").over(window)).where("not _guest").collect()
+    order = sorted(ids, reverse=True)
+    assert {r.doc_id: int(r.next) for r in found} == dict(zip(order, [*order[1:], order[0]], strict=True)) and len(found) == len(ids)
+    assert max(Counter(r._part for r in found).values()) <= 2 * 50
+
+
 def test_pipeline_keeps_document_columns(spark):
     import corpus_pipeline
 
