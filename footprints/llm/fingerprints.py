@@ -20,7 +20,7 @@ K = 128
 SHINGLE = 5
 SPACE = r"[\x20\x09-\x0D]+"
 NEIGHBOUR_ROWS = 4_000
-NEIGHBOUR_PARTS = 50_000
+NEIGHBOUR_PARTS = 10_000
 
 
 def least(hashes: Column) -> Column:
@@ -68,17 +68,31 @@ def written(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def part_between(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` lie below a value, found by way of every ``step``-th of them."""
+    if not cuts:
+        return F.lit(0)
+    step = max(1, round(len(cuts) ** 0.5))
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda cut: cut < value))
+
+    passed = below(F.array(*map(F.lit, cuts[step - 1 :: step]))) * step
+    return passed + below(F.slice(F.array(*map(F.lit, cuts)), passed + 1, F.lit(step)))
+
+
 def with_next(df: DataFrame, order: str, ties: str) -> tuple[DataFrame, Window]:
     """Deal rows into parts in descending ``order`` so that each part also holds the next part's first row.
 
     Returns the rows with ``_guest`` (true for such a copy) and the window in which
     ``lead`` gives the next row of the whole table; the last row's next is the first.
     """
-    low, high, rows = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).head()
+    low, rows = df.agg(F.min(order), F.count(F.lit(1))).head()
     parts = max(1, min(NEIGHBOUR_PARTS, rows // NEIGHBOUR_ROWS))
-    value = F.coalesce(F.col(order), F.lit(low))
-    part = F.lit(0) if low is None or low == high else F.floor((value.cast("double") - low) / (float(high) - low + 1) * parts)
-    dealt = df.withColumn("_part", part.cast("int"))
+    shares = [i / parts for i in range(1, parts)]
+    # parts hold like numbers of rows, however the values lie
+    cuts = df.agg(F.percentile_approx(order, shares, 20 * parts)).head()[0] if shares else None
+    dealt = df.withColumn("_part", part_between(F.coalesce(F.col(order), F.lit(low)), sorted(set(cuts or []))))
     # at most NEIGHBOUR_PARTS rows: each part's first row and the part that goes before it
     first = dealt.groupBy("_part").agg(F.max(order).alias(order))
     above = Window.orderBy(F.desc("_part"))
