@@ -81,6 +81,25 @@ def referrer_conversion(requests: DataFrame, gap_minutes: int = 30) -> DataFrame
     )
 
 
+def page_flow(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``page, next_page, moves, visitors, share``: where sessions go next from each page, NULL where they end.
+
+    Requests for one page in a row are one view of it. Of requests at the same time, those for
+    pages that come first in the alphabet count as earlier.
+    """
+    seen = requests.where(F.col("event_time").isNotNull()).select(
+        "visitor_id", F.unix_micros("event_time").alias("time"), F.coalesce(page_of(F.col("endpoint")), F.lit("")).alias("page")
+    ).distinct()
+    in_order = Window.partitionBy("visitor_id").orderBy("time", "page")
+    starts = F.coalesce(F.col("time") - F.lag("time").over(in_order) > gap_minutes * 60_000_000, F.lit(True))
+    views = seen.withColumns({"starts": starts, "before": F.lag("page").over(in_order)}).where("starts or page <> before")
+    following = F.when(~F.lead("starts").over(in_order), F.lead("page").over(in_order))
+    moves = views.withColumn("next_page", following).groupBy("page", "next_page").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("visitor_id").alias("visitors")
+    )
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("page")))
+
+
 def visitor_retention(requests: DataFrame) -> DataFrame:
     """Share of each week's new visitors who come back in each later week.
 

@@ -24,6 +24,8 @@ from footprints.functions.weblog import parse_log_time
 from footprints.operators import traffic, visits
 from footprints.operators import weblog as ops
 from footprints.operators.geo import RangeLookup, broadcast_if_bounded, lookup_range, prefix_table
+from footprints.operators.identities import visitor_identities
+from footprints.operators.latency import response_times
 from footprints.session import file_versions, new_run_dir, shared_dir, spread_small_input
 from footprints.sources.access_log import LOG_COLUMNS, LOG_FIELDS, STRICT_PATTERN, parse_access_log
 from footprints.sources.country_file import first_country_per_code, parse_country_lines
@@ -275,6 +277,21 @@ def visitor_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visitor_retention(enriched_requests(spark, data_dir))
 
 
+def page_flow_report(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Where visitors of the shop go next from each page, and where they leave."""
+    return visits.page_flow(enriched_requests(spark, data_dir, "shop_log_lines"), gap_minutes)
+
+
+def response_times_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and worst response times of each route."""
+    return response_times(parsed_log(spark, data_dir))
+
+
+def visitor_identities_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each visitor id, through the member names used to log in."""
+    return visitor_identities(parsed_log(spark, data_dir))
+
+
 def deliver_log_files(spark: SparkSession, lines: DataFrame, data_dir: str, root: str) -> DataFrame:
     """Add whole log files (``line_id, log_file, line``) to the daily traffic stored at ``root``; return it.
 
