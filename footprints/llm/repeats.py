@@ -86,7 +86,7 @@ def stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         number += len(offsets) - 1
 
 
-def suffix_order(data: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def suffix_ranks(data: np.ndarray) -> list[np.ndarray]:
     """Ranks of all suffixes by their first 1, 2, 4 ... 256 values."""
     ranks = [np.unique(data, return_inverse=True)[1].astype("i8")]
     for level in range(8):
@@ -94,7 +94,7 @@ def suffix_order(data: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         after = np.full(len(last), -1, "i8")
         after[:-step] = last[step:]
         ranks.append(np.unique(last * (len(last) + 1) + after + 1, return_inverse=True)[1].astype("i8"))
-    return ranks, ranks[-1]
+    return ranks
 
 
 def common_prefixes(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,10 +117,11 @@ def maximal_repeats(parts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.nd
     solid = np.ones(len(data), bool)
     solid[begins[1:] - 1] = False
     data[solid] = np.frombuffer(b"".join(parts), "u1")
-    ranks, order = suffix_order(data)
+    ranks = suffix_ranks(data)
     owner = np.repeat(np.arange(len(parts)), sizes + 1)
     starts = np.flatnonzero(begins[owner + 1] - 1 - np.arange(len(data)) >= LENGTH)
-    suffixes = starts[np.argsort(order[starts], kind="stable")]
+    # suffixes that share 256 values are told apart by the next 256, more than a stretch has left
+    suffixes = starts[np.lexsort((ranks[-1][np.minimum(starts + 256, len(data) - 1)], ranks[-1][starts]))]
     shared = common_prefixes(ranks, suffixes[:-1], suffixes[1:])
     # what stands to the left; the first byte of a part may follow anything
     left = np.where(suffixes == begins[owner[suffixes]], -1 - suffixes, data[suffixes - 1]).tolist()

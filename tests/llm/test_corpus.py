@@ -161,6 +161,13 @@ def test_repeats_equal_brute_force(docs, rows):
     assert Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()) == expected
 
 
+def test_repeats_are_told_apart_after_256_shared_bytes():
+    shared = prose(6, 100).encode()
+    found = repeats.maximal_repeats([shared[:330] + b"1", shared[:280] + b"2", shared[:330] + b"3"])
+    assert sorted((size, sorted(zip(parts.tolist(), starts.tolist(), strict=True))) for size, parts, starts in found) == [
+        (280, [(0, 0), (1, 0), (2, 0)]), (330, [(0, 0), (2, 0)])]
+
+
 def test_segments_equal_all_maximal_ones():
     assert toxicity.segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
