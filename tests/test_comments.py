@@ -357,6 +357,20 @@ def test_recommendations_cover_active_authors(spark, odd_dir, odd_comments):
     assert not {(r["author"], r["subreddit"]) for r in recs} & {(c["author"], c["subreddit"]) for c in odd_comments}
 
 
+def test_candidates_are_put_together_for_each_author(spark):
+    from footprints.operators import topics
+
+    own = {user: {user % 7, user % 5, 6} for user in range(40)}
+    near = {item: [(item + 1) % 9, (item + 3) % 9] for item in range(6)}  # nothing is near 6
+    indexed = spark.createDataFrame([(u, i, f"c{i}") for u, items in own.items() for i in items], "user int, item int, subreddit string")
+    table = spark.createDataFrame([(f"c{i}", n) for i, n in near.items()], "subreddit string, near array<int>")
+    found = topics.candidates(indexed, table, [0, 8], 4)
+    expected = [(u, i) for u, items in own.items() for i in {0, 8}.union(*(near.get(o, []) for o in items)) - items]
+    assert sorted((r.user, r.item) for r in found.collect()) == sorted(expected)
+    # candidates are never deduplicated as rows, which would hold those of many authors in one task
+    assert "keys=[user#" in plan_text(found) and not re.search(r"keys=\[user#\d+, item#", plan_text(found))
+
+
 def test_reply_latency(spark, odd_dir, odd_comments):
     unique = _latest(odd_comments)
     first = {}
